@@ -195,3 +195,35 @@ def dq_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
         ("school_id", d["dim_school"], "school_id"),
         ("test_id", d["dim_test"], "test_id"),
         (LEVEL_ID, d["dim_grading_group"], LEVEL_ID)])
+
+
+# Workbook sheets -----------------------------------------------------------
+
+def _sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.sources.tables import read_table
+    return read_table(spark, source_dir, "sheet_rows")
+
+
+def workbook_all_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.sources import workbooks
+    return workbooks.all_sheet_cells(_sheet_rows(spark, source_dir))
+
+
+def workbook_first_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.sources import workbooks
+    return workbooks.first_sheet_cells(_sheet_rows(spark, source_dir))
+
+
+def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.sources import workbooks
+    return workbooks.header_names(_sheet_rows(spark, source_dir))
+
+
+def route_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.sources import workbooks
+    return workbooks.route_sheets(_sheet_rows(spark, source_dir))
+
+
+def sheet_tests_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.sources import workbooks
+    return workbooks.extract_tests(_sheet_rows(spark, source_dir))

@@ -242,3 +242,124 @@ FROM f WHERE f.{fc} IS NOT NULL AND f.{fc} NOT IN (SELECT {dc} FROM {dim})"""
                         ("school_id", "s_schools", "school_id"),
                         ("test_id", "s_details", "assessment_type"),
                         ("assessement_level_id", "s_groups", "assessement_level_id")]))
+
+
+_MARKERS = ", ".join("'" + m + "'" for m in
+                     ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null",
+                      "None", "NaN", "nan", "-NaN", "-nan"))
+
+
+def _value(x: str) -> str:
+    return f"CASE WHEN {x} IN ({_MARKERS}) THEN NULL ELSE {x} END"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _sheet_ctes(src: str) -> str:
+    """Per-sheet header and last non-blank data row, and the data rows up to it."""
+    return SHEET_CTES.replace("FROM sheet_rows", "FROM " + src)
+
+
+SHEET_CTES = f"""
+h AS (SELECT source_file, sheet_index, cells AS header FROM sheet_rows WHERE row_index = 0),
+lr AS (
+  SELECT source_file, sheet_index,
+         MAX(row_index) FILTER (WHERE row_index > 0 AND
+             len(list_filter(cells, lambda c: NOT (c IS NULL OR c IN ({_MARKERS})))) > 0) AS last_row
+  FROM sheet_rows GROUP BY source_file, sheet_index),
+body AS (
+  SELECT r.*, h.header FROM sheet_rows r
+  JOIN lr ON r.source_file = lr.source_file AND r.sheet_index = lr.sheet_index
+  JOIN h ON r.source_file = h.source_file AND r.sheet_index = h.sheet_index
+  WHERE r.row_index > 0 AND r.row_index <= lr.last_row),
+cells AS (
+  SELECT source_file, sheet_index, sheet_name, row_index, header, cells,
+         UNNEST(range(len(header))) AS position FROM body)
+"""
+
+WORKBOOK_ALL_SHEETS = "WITH " + SHEET_CTES + f"""
+SELECT source_file, sheet_index, sheet_name, row_index, CAST(position AS INTEGER) AS position,
+       header[position + 1] AS header, {_value('cells[position + 1]')} AS value
+FROM cells"""
+
+WORKBOOK_FIRST_SHEET = "WITH " + SHEET_CTES + f"""
+SELECT source_file, row_index, CAST(position AS INTEGER) AS position,
+       CASE WHEN header[position + 1] IS NULL OR {_strip('header[position + 1]')} = ''
+            THEN 'unnamed: ' || CAST(position AS VARCHAR)
+            ELSE lower({_strip('header[position + 1]')}) END AS column_name,
+       {_value('cells[position + 1]')} AS value
+FROM cells WHERE sheet_index = 0"""
+
+NORMALIZE_HEADERS = f"""
+WITH hc AS (
+  SELECT source_file, sheet_index, UNNEST(range(len(cells))) AS position, cells FROM sheet_rows
+  WHERE row_index = 0),
+t AS (
+  SELECT source_file, sheet_index, position, cells[position + 1] AS raw_header,
+         CASE WHEN cells[position + 1] IS NULL OR {_strip('cells[position + 1]')} = ''
+              THEN 'Unnamed: ' || CAST(position AS VARCHAR) ELSE cells[position + 1] END AS txt
+  FROM hc),
+s AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY source_file, sheet_index, txt ORDER BY position) - 1 AS occ
+  FROM t),
+n AS (
+  SELECT source_file, sheet_index, CAST(position AS INTEGER) AS position, raw_header,
+         replace(lower({_strip("CASE WHEN occ > 0 THEN txt || '.' || CAST(occ AS VARCHAR) ELSE txt END")}),
+                 ' ', '_') AS column_name
+  FROM s)
+SELECT *, COUNT(*) OVER (PARTITION BY source_file, sheet_index, column_name) > 1 AS collides FROM n"""
+
+_ALIASES = ("('student', 'students'), ('students', 'students'), ('teacher', 'teachers'), "
+            "('teachers', 'teachers'), ('school', 'schools'), ('schools', 'schools'), "
+            "('test', 'tests'), ('tests', 'tests'), ('test details', 'test_details'), "
+            "('test_details', 'test_details'), ('grading group', 'grading_groups'), "
+            "('grading groups', 'grading_groups'), ('grading_groups', 'grading_groups')")
+
+ROUTE_SHEETS = f"""
+WITH s AS (
+  SELECT source_file, sheet_index, first(sheet_name) AS sheet_name,
+         COUNT(*) FILTER (WHERE row_index > 0) AS data_rows
+  FROM sheet_rows GROUP BY source_file, sheet_index),
+a AS (SELECT * FROM (VALUES {_ALIASES}) AS a(k, entity)),
+m AS (SELECT s.*, a.entity FROM s LEFT JOIN a ON lower({_strip('s.sheet_name')}) = a.k)
+SELECT source_file, sheet_index, sheet_name, entity, data_rows,
+       entity IS NOT NULL AND sheet_index = MAX(sheet_index) OVER (PARTITION BY source_file, entity) AS used
+FROM m"""
+
+BRONZE_INGEST = "WITH " + SHEET_CTES + """
+, s AS (SELECT source_file, sheet_index, first(sheet_name) AS sheet_name FROM sheet_rows GROUP BY ALL),
+c AS (SELECT source_file, sheet_index, COUNT(*) AS n FROM body GROUP BY ALL)
+SELECT s.source_file, s.sheet_index, s.sheet_name, COALESCE(c.n, 0) AS data_rows,
+       CAST(len(h.header) AS INTEGER) AS columns
+FROM s LEFT JOIN c ON s.source_file = c.source_file AND s.sheet_index = c.sheet_index
+LEFT JOIN h ON s.source_file = h.source_file AND s.sheet_index = h.sheet_index"""
+
+SHEET_TESTS_EXTRACT = "WITH rs AS (" + ROUTE_SHEETS + "), nh0 AS (" + NORMALIZE_HEADERS + """),
+tsr AS (
+  SELECT * FROM sheet_rows WHERE (source_file, sheet_index) IN
+    (SELECT source_file, sheet_index FROM rs WHERE entity = 'tests' AND used)),
+nh AS (
+  SELECT * FROM nh0 WHERE (source_file, sheet_index) IN (SELECT source_file, sheet_index FROM tsr)),
+""" + _sheet_ctes("tsr") + f"""
+, pos AS (
+  SELECT source_file, sheet_index,
+         MIN(position) FILTER (WHERE column_name = 'student_id') AS p_student_id,
+         MIN(position) FILTER (WHERE column_name = 'teacher_id') AS p_teacher_id,
+         MIN(position) FILTER (WHERE column_name = 'school_id') AS p_school_id,
+         MIN(position) FILTER (WHERE column_name = 'assessment_type') AS p_assessment_type,
+         COALESCE(MIN(position) FILTER (WHERE column_name = 'assessement_level_id'),
+                  MIN(position) FILTER (WHERE column_name = 'assessment_level_id')) AS p_level,
+         MIN(position) FILTER (WHERE column_name = 'assessment_date') AS p_assessment_date,
+         MIN(position) FILTER (WHERE column_name = 'standard_score') AS p_standard_score
+  FROM nh GROUP BY ALL)
+SELECT b.source_file, b.sheet_index, b.row_index,
+       {_value('cells[p_student_id + 1]')} AS student_id,
+       {_value('cells[p_teacher_id + 1]')} AS teacher_id,
+       {_value('cells[p_school_id + 1]')} AS school_id,
+       {_value('cells[p_assessment_type + 1]')} AS assessment_type,
+       {_value('cells[p_level + 1]')} AS assessment_level_id,
+       {_value('cells[p_assessment_date + 1]')} AS assessment_date,
+       TRY_CAST({_value('cells[p_standard_score + 1]')} AS DOUBLE) AS standard_score
+FROM body b LEFT JOIN pos ON b.source_file = pos.source_file AND b.sheet_index = pos.sheet_index"""
