@@ -288,3 +288,32 @@ def foreign_key_report(fact: DataFrame, checks: list[tuple[str, DataFrame, str]]
                                 F.count(F.lit(1)).alias("orphan_ids"))
                      .select(F.lit(fact_col).alias("column_name"), "orphan_rows", "orphan_ids"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def orphan_ids(tests: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Ids used by test rows that match no row of their reference entity, with row counts.
+
+    Test rows are first counted per id (map-side combined), so only distinct ids
+    meet the reference ids in the anti join.
+    """
+    parts = []
+    for col, ref, ref_col in references:
+        used = (tests.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("id_value"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+        known = ref.select(F.col(ref_col).alias("id_value")).filter(F.col("id_value").isNotNull())
+        parts.append(used.join(known, "id_value", "left_anti")
+                     .select(F.lit(col).alias("column_name"), "id_value", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def id_variants(tests: DataFrame, students: DataFrame, col: str = "student_id") -> DataFrame:
+    """Test-row ids that miss an exact match only through case or surrounding white space."""
+    from gradeflow.functions.columns import strip
+
+    known = students.select(col).filter(F.col(col).isNotNull()).distinct()
+    candidates = (tests.filter(F.col(col).isNotNull()).groupBy(col)
+                  .agg(F.count(F.lit(1)).alias("rows")).join(known, col, "left_anti"))
+    folded = known.select(F.col(col).alias("student_id_match"), F.lower(strip(col)).alias("_fold"))
+    return (candidates.withColumn("_fold", F.lower(strip(col))).join(folded, "_fold")
+            .select(F.col(col).alias("test_student_id"), F.col("student_id_match").alias("student_id"),
+                    "rows"))

@@ -217,3 +217,16 @@ def score_outliers(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
             .filter(F.col("_sd").isNotNull() & (F.col("_sd") > 0))
             .withColumn("z", z).filter(flag(F.abs(F.col("z")) > F.lit(threshold)))
             .select("test_id", "student_id", "exam_date", "score", "z"))
+
+
+def teacher_load(teachers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per teacher of Silver teachers: assignments, schools, results and distinct students."""
+    assignments = teachers.groupBy("teacher_id").agg(
+        F.count(F.lit(1)).alias("assignments"), F.count_distinct("school_id").alias("schools"))
+    results = (fact.filter(F.col("teacher_id").isNotNull()).groupBy("teacher_id")
+               .agg(F.count(F.lit(1)).alias("results"),
+                    F.count_distinct("student_id").alias("students")))
+    return (assignments.join(results, "teacher_id", "left").select(
+        "teacher_id", "assignments", "schools",
+        F.coalesce("results", F.lit(0)).alias("results"),
+        F.coalesce("students", F.lit(0)).alias("students")))

@@ -227,3 +227,52 @@ def route_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
 def sheet_tests_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.sources import workbooks
     return workbooks.extract_tests(_sheet_rows(spark, source_dir))
+
+
+# History and arrivals ------------------------------------------------------
+
+def resume_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import history
+    from gradeflow.sources.tables import read_table
+    return history.resume_points(read_table(spark, source_dir, "run_log"))
+
+
+def run_history_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import history
+    from gradeflow.sources.tables import read_table
+    return history.run_history(read_table(spark, source_dir, "run_log"))
+
+
+def changed_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import history
+    from gradeflow.sources.tables import read_table
+    return history.changed_files(read_table(spark, source_dir, "file_manifest"))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import history
+    return history.late_arrivals(read_entity(spark, source_dir, "tests"))
+
+
+def resent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import history
+    return history.resent_rows(read_entity(spark, source_dir, "tests"))
+
+
+def orphan_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = layers(spark, source_dir).silver
+    return quality.orphan_ids(s["tests"], [
+        ("student_id", s["students"], "student_id"), ("teacher_id", s["teachers"], "teacher_id"),
+        ("school_id", s["schools"], "school_id"),
+        ("assessment_type", s["test_details"], "assessment_type"),
+        (LEVEL_ID, s["grading_groups"], LEVEL_ID)])
+
+
+def student_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = layers(spark, source_dir, ("tests", "students")).silver
+    return quality.id_variants(s["tests"], s["students"])
+
+
+def teacher_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = layers(spark, source_dir)
+    return reports.teacher_load(g.silver["teachers"], g.fact)

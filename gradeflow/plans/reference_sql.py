@@ -363,3 +363,91 @@ SELECT b.source_file, b.sheet_index, b.row_index,
        {_value('cells[p_assessment_date + 1]')} AS assessment_date,
        TRY_CAST({_value('cells[p_standard_score + 1]')} AS DOUBLE) AS standard_score
 FROM body b LEFT JOIN pos ON b.source_file = pos.source_file AND b.sheet_index = pos.sheet_index"""
+
+RESUME_RUN = """
+WITH r AS (
+  SELECT run_id,
+    COALESCE(BOOL_OR(stage = 'bronze_ingestion' AND status IN ('SUCCESS', 'SKIPPED')), FALSE) AS d0,
+    COALESCE(BOOL_OR(stage = 'silver_transform' AND status IN ('SUCCESS', 'SKIPPED')), FALSE) AS d1,
+    COALESCE(BOOL_OR(stage = 'gold_materialization' AND status IN ('SUCCESS', 'SKIPPED')), FALSE) AS d2,
+    COUNT(*) FILTER (WHERE status = 'FAILED' AND stage <> 'data_quality') AS failures
+  FROM run_log GROUP BY run_id)
+SELECT run_id,
+  CASE WHEN d2 THEN 'gold_materialization' WHEN d1 THEN 'silver_transform'
+       WHEN d0 THEN 'bronze_ingestion' END AS last_done_stage,
+  CASE WHEN NOT d0 THEN 'bronze_ingestion' WHEN NOT d1 THEN 'silver_transform'
+       WHEN NOT d2 THEN 'gold_materialization' END AS resume_stage,
+  failures
+FROM r"""
+
+RUN_HISTORY_REPORT = """
+WITH pr AS (
+  SELECT stage, run_id, BOOL_OR(status = 'SUCCESS') AS ok, BOOL_OR(status = 'FAILED') AS failed,
+         BOOL_OR(status = 'SKIPPED') AS skipped,
+         MIN(created_at) FILTER (WHERE status = 'FAILED') AS ff,
+         MAX(created_at) FILTER (WHERE status = 'SUCCESS') AS lo
+  FROM run_log GROUP BY 1, 2),
+le AS (
+  SELECT stage, error_message AS last_error FROM (
+    SELECT stage, error_message, ROW_NUMBER() OVER (PARTITION BY stage
+           ORDER BY created_at DESC, error_message DESC NULLS LAST) AS rn
+    FROM run_log WHERE status = 'FAILED') WHERE rn = 1)
+SELECT pr.stage, COUNT(*) AS runs, COUNT(*) FILTER (WHERE ok) AS succeeded,
+       COUNT(*) FILTER (WHERE failed) AS failed, COUNT(*) FILTER (WHERE skipped) AS skipped,
+       COUNT(*) FILTER (WHERE lo > ff) AS retried, ANY_VALUE(le.last_error) AS last_error
+FROM pr LEFT JOIN le ON pr.stage = le.stage GROUP BY pr.stage"""
+
+CHANGED_WORKBOOKS = """
+WITH d AS (SELECT DISTINCT source_file, listed_at, modified_at, size_bytes FROM file_manifest),
+w AS (
+  SELECT *, ROW_NUMBER() OVER w AS rn, LAG(size_bytes) OVER w AS ps, LAG(modified_at) OVER w AS pm
+  FROM d WINDOW w AS (PARTITION BY source_file ORDER BY listed_at, modified_at, size_bytes))
+SELECT source_file, listed_at, modified_at, size_bytes,
+       CASE WHEN rn = 1 THEN 'new' ELSE 'changed' END AS change
+FROM w WHERE rn = 1 OR ps IS DISTINCT FROM size_bytes OR pm IS DISTINCT FROM modified_at"""
+
+LATE_ARRIVALS = f"""
+WITH d AS (SELECT DISTINCT ON (source_file, sheet_name, row_number, loaded_at) * FROM tests),
+e AS (SELECT *, {_DATE.format(c='assessment_date')} AS exam FROM d)
+SELECT school_id, CAST(date_trunc('month', loaded_at) AS DATE) AS arrival_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE exam IS NOT NULL AND loaded_at > CAST(exam + INTERVAL 30 DAY AS TIMESTAMP))
+         AS late_rows,
+       MAX(date_diff('day', exam, CAST(loaded_at AS DATE))) AS max_delay_days
+FROM e GROUP BY 1, 2"""
+
+RESENT_ROWS = f"""
+WITH t AS (SELECT * EXCLUDE (standard_score), {_nan('standard_score')} AS standard_score FROM tests)
+SELECT student_id, teacher_id, school_id, assessment_type, assessement_level_id, assessment_date,
+       standard_score, COUNT(DISTINCT source_file) AS files,
+       COUNT(DISTINCT (source_file, sheet_name, row_number, loaded_at)) AS copies,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+FROM t GROUP BY 1, 2, 3, 4, 5, 6, 7 HAVING COUNT(DISTINCT source_file) >= 2"""
+
+ORPHAN_TESTS = _with(" UNION ALL ".join(
+    f"""SELECT '{fc}' AS column_name, {fc} AS id_value, COUNT(*) AS rows FROM s_tests
+WHERE {fc} IS NOT NULL AND {fc} NOT IN (SELECT {dc} FROM {ref}) GROUP BY 2"""
+    for fc, ref, dc in [("student_id", "s_students", "student_id"),
+                        ("teacher_id", "s_teachers", "teacher_id"),
+                        ("school_id", "s_schools", "school_id"),
+                        ("assessment_type", "s_details", "assessment_type"),
+                        ("assessement_level_id", "s_groups", "assessement_level_id")]))
+
+STUDENT_ID_VARIANTS = _with(f"""
+, c AS (
+  SELECT student_id, COUNT(*) AS rows FROM s_tests
+  WHERE student_id IS NOT NULL AND student_id NOT IN (SELECT student_id FROM s_students)
+  GROUP BY 1),
+k AS (SELECT DISTINCT student_id FROM s_students)
+SELECT c.student_id AS test_student_id, k.student_id, c.rows
+FROM c JOIN k ON lower({_strip('c.student_id')}) = lower({_strip('k.student_id')})""")
+
+TEACHER_LOAD = _with("""
+, a AS (
+  SELECT teacher_id, COUNT(*) AS assignments, COUNT(DISTINCT school_id) AS schools
+  FROM s_teachers GROUP BY 1),
+r AS (
+  SELECT teacher_id, COUNT(*) AS results, COUNT(DISTINCT student_id) AS students
+  FROM f WHERE teacher_id IS NOT NULL GROUP BY 1)
+SELECT a.teacher_id, assignments, schools, COALESCE(results, 0) AS results,
+       COALESCE(students, 0) AS students
+FROM a LEFT JOIN r ON a.teacher_id = r.teacher_id""")
