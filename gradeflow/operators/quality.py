@@ -179,9 +179,12 @@ def check_report(checked: list[Checked]) -> DataFrame:
     return out.select("dataset", "check_type", status.alias("status"), "failed_records")
 
 
-def violations(checked: list[Checked], rejected: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts per stage, entity, rule and column; only counts above zero."""
-    spark = checked[0].frame.sparkSession
+VIOLATION_SCHEMA = ("stage string, entity string, rule_type string, column_name string, "
+                    "violation_count long")
+
+
+def required_violations(rejected: dict[str, DataFrame]) -> DataFrame:
+    """Silver's required-id rejects per entity, as violations of rule 'required'."""
     parts = []
     for entity, df in rejected.items():
         col = REQUIRED_COLUMN[entity]
@@ -191,15 +194,26 @@ def violations(checked: list[Checked], rejected: dict[str, DataFrame]) -> DataFr
             F.lit("silver_transform").alias("stage"), F.lit(entity).alias("entity"),
             F.lit("required").alias("rule_type"), F.lit(col).alias("column_name"),
             "violation_count"))
+    return reduce(DataFrame.unionByName, parts).filter(F.col("violation_count") > 0)
+
+
+def violations(checked: list[Checked], rejected: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Violation counts per stage, entity, rule and column; only counts above zero.
+
+    With ``rejected`` the Silver stage's required-id rejects are included.
+    """
+    spark = checked[0].frame.sparkSession
     labels = {(c.dataset, r.name): r.column_label for c in checked for r in c.rules}
     report = check_report(checked).filter(F.col("status") != "SKIPPED")
     mapping = spark.createDataFrame([(d, n, lbl) for (d, n), lbl in labels.items()],
                                     "dataset string, check_type string, column_name string")
-    parts.append(report.join(F.broadcast(mapping), ["dataset", "check_type"]).select(
+    out = report.join(F.broadcast(mapping), ["dataset", "check_type"]).select(
         F.lit("data_quality").alias("stage"), F.col("dataset").alias("entity"),
         F.col("check_type").alias("rule_type"), "column_name",
-        F.col("failed_records").alias("violation_count")))
-    return reduce(DataFrame.unionByName, parts).filter(F.col("violation_count") > 0)
+        F.col("failed_records").alias("violation_count")).filter(F.col("violation_count") > 0)
+    if rejected is not None:
+        out = required_violations(rejected).unionByName(out)
+    return out
 
 
 def failed_rows(checked: list[Checked]) -> DataFrame:

@@ -276,3 +276,136 @@ def student_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def teacher_load(spark: SparkSession, source_dir: str) -> DataFrame:
     g = layers(spark, source_dir)
     return reports.teacher_load(g.silver["teachers"], g.fact)
+
+
+# Pipeline stages and sinks -------------------------------------------------
+# Each job writes into a fresh folder under the session's shared checkpoint
+# folder and returns what it wrote, read back.
+
+def _run(spark: SparkSession, purpose: str):
+    import uuid
+
+    from gradeflow.plans import stages, storage
+    folders = stages.Folders(storage.fresh_dir(spark, purpose))
+    return folders, storage.AuditLog(spark, folders.audit), str(uuid.uuid4())
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import stages
+    from gradeflow.sources.tables import read_table
+    folders, audit, run_id = _run(spark, "bronze")
+    return stages.bronze_stage(spark, read_table(spark, source_dir, "sheet_rows"), folders, run_id,
+                               audit)
+
+
+def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import stages
+    folders, audit, run_id = _run(spark, "silver")
+    return stages.silver_stage(spark, layers(spark, source_dir).raw, folders, run_id, audit)
+
+
+def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import stages
+    folders, audit, run_id = _run(spark, "quality")
+    return stages.quality_stage(spark, layers(spark, source_dir).silver, folders, run_id, audit,
+                                DEFAULT_AS_OF)
+
+
+def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import stages
+    folders, audit, run_id = _run(spark, "gold")
+    return stages.gold_stage(spark, layers(spark, source_dir).silver, folders, run_id, audit)
+
+
+def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import stages
+    folders, _, run_id = _run(spark, "run")
+    stages.run_pipeline(spark, source_dir, folders.root, run_id, DEFAULT_AS_OF)
+    return stages.run_audit(spark, folders.root, run_id)
+
+
+def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the Gold tables in schema gold and read each back by its qualified name."""
+    from gradeflow.domain import GOLD_TABLES
+    from gradeflow.plans import storage
+    star = layers(spark, source_dir).star
+    storage.publish(spark, star.tables(), "gold")
+    rows = [(t, spark.table(f"gold.{t}").count(), spark.table(f"gold.{t}").columns)
+            for t in GOLD_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count long, column_names array<string>")
+
+
+def quarantine_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the run's rejected Silver rows and each dataset's failing rows; list what has rows."""
+    from gradeflow.plans import storage
+    folders, _, run_id = _run(spark, "quarantine")
+    g = layers(spark, source_dir)
+    outputs = {"invalid_records": cleaning.quarantine_union(g.raw)}
+    for c in quality.check_all(g.silver, g.star.fact_results_lineage, DEFAULT_AS_OF):
+        if c.rules:
+            outputs[f"{c.dataset}_dq_failed"] = c.frame.filter(c.any_failed()).select(*c.data().columns)
+    written = [(name, storage.write_run_output(df, folders.quarantine, run_id, name))
+               for name, df in outputs.items()]
+    return spark.createDataFrame([w for w in written if w[1] > 0], "name string, rows_written long")
+
+
+def write_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import storage
+    from gradeflow.sources.tables import read_table
+    target = storage.fresh_dir(spark, "copy") + "/sheet_rows"
+    rows = read_table(spark, source_dir, "sheet_rows")
+    calls = []
+    for call in (1, 2):
+        action = storage.write_if_absent(rows, target)
+        calls.append((call, action, spark.read.parquet(target).count()))
+    return spark.createDataFrame(calls, "call long, action string, rows_in_target long")
+
+
+def quarantine_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import storage
+    folders, _, run_id = _run(spark, "quarantine")
+    stacked = cleaning.quarantine_union(layers(spark, source_dir).raw)
+    storage.write_run_output(stacked, folders.quarantine, run_id, "invalid_records")
+    return stacked
+
+
+def dq_failed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import storage
+    folders, _, run_id = _run(spark, "quality")
+    _, checked = _checked(spark, source_dir)
+    for c in checked:
+        if c.rules:
+            storage.write_run_output(c.frame.filter(c.any_failed()).select(*c.data().columns),
+                                     folders.quarantine, run_id, f"{c.dataset}_dq_failed")
+    return quality.failed_rows(checked)
+
+
+def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, audit, run_id = _run(spark, "quality")
+    _, checked = _checked(spark, source_dir)
+    report = quality.check_report(checked)
+    audit.record_frame(report, run_id, audit.quality_path)
+    return spark.read.parquet(audit.quality_path).drop("run_id", "created_at")
+
+
+def dq_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, audit, run_id = _run(spark, "quality")
+    g, checked = _checked(spark, source_dir)
+    report = quality.violations(checked, cleaning.rejected_rows(g.raw))
+    audit.record_frame(report, run_id, audit.violations_path)
+    return spark.read.parquet(audit.violations_path).drop("run_id", "created_at")
+
+
+def student_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import incremental, storage
+    root = storage.fresh_dir(spark, "students")
+    return incremental.upsert_students(spark, read_entity(spark, source_dir, "students"), root)
+
+
+def tests_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import incremental, storage
+    appender = incremental.TestsAppender(spark, storage.fresh_dir(spark, "tests"))
+    tests = read_entity(spark, source_dir, "tests")
+    appender.load(tests)
+    appender.load(tests)
+    return appender.table()
