@@ -329,7 +329,7 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.domain import GOLD_TABLES
     from gradeflow.plans import storage
     star = layers(spark, source_dir).star
-    storage.publish(spark, star.tables(), "gold")
+    storage.publish(star.tables(), storage.fresh_dir(spark, "gold"), "gold")
     rows = [(t, spark.table(f"gold.{t}").count(), spark.table(f"gold.{t}").columns)
             for t in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count long, column_names array<string>")

@@ -451,3 +451,202 @@ r AS (
 SELECT a.teacher_id, assignments, schools, COALESCE(results, 0) AS results,
        COALESCE(students, 0) AS students
 FROM a LEFT JOIN r ON a.teacher_id = r.teacher_id""")
+
+
+def _first_rows(table: str, cols: str, where: str = "TRUE", select: str = "*") -> str:
+    """Distinct data tuples of a table, each with the lineage of its earliest row."""
+    return f"""(SELECT * EXCLUDE (rn) FROM (
+  SELECT {select}, ROW_NUMBER() OVER (PARTITION BY {cols}
+         ORDER BY loaded_at, source_file, sheet_name, row_number) AS rn
+  FROM {table} WHERE {where}) WHERE rn = 1)"""
+
+
+_TESTS_NORM = ("student_id, teacher_id, school_id, assessment_type, assessement_level_id, "
+               "assessment_date, " + _nan("standard_score") + " AS standard_score, "
+               "source_file, sheet_name, row_number, loaded_at")
+_TESTS_KEYS = ("student_id, teacher_id, school_id, assessment_type, assessement_level_id, "
+               "assessment_date, standard_score")
+
+# Silver rows with the lineage of their first arrival, and the fact with lineage.
+LINEAGE_CTES = f"""
+l_students AS {_first_rows('students', 'student_id, student_name', 'student_id IS NOT NULL')},
+l_teachers AS {_first_rows('teachers', 'teacher_id, teacher_name, school_id, school_year, course_name, course_no', 'teacher_id IS NOT NULL')},
+l_schools AS {_first_rows('schools', 'school_id, school_name, municipality', 'school_id IS NOT NULL')},
+l_groups AS {_first_rows('grading_groups', 'assessement_level_id, grading_group, score_min, score_max', 'assessement_level_id IS NOT NULL')},
+l_details AS {_first_rows('test_details', 'assessment_type, test_name, subject', 'assessment_type IS NOT NULL')},
+l_tests0 AS (SELECT {_TESTS_NORM} FROM tests),
+l_tests AS {_first_rows('l_tests0', _TESTS_KEYS)},
+l_fact AS (
+  SELECT t.*, b.lo, b.hi FROM l_tests t
+  LEFT JOIN s_details d ON t.assessment_type = d.assessment_type
+  LEFT JOIN s_groups g ON t.assessement_level_id = g.assessement_level_id
+  LEFT JOIN bands b ON t.assessement_level_id = b.assessement_level_id),
+flags AS (
+  SELECT 'students' AS dataset, source_file, sheet_name, row_number, loaded_at,
+         student_id IS NULL AS not_null, COUNT(*) OVER (PARTITION BY student_id) > 1 AS "unique",
+         NULL::BOOLEAN AS composite_key, NULL::BOOLEAN AS valid_date, NULL::BOOLEAN AS score_range
+  FROM l_students
+  UNION ALL SELECT 'schools', source_file, sheet_name, row_number, loaded_at, school_id IS NULL,
+         COUNT(*) OVER (PARTITION BY school_id) > 1, NULL, NULL, NULL FROM l_schools
+  UNION ALL SELECT 'grading_groups', source_file, sheet_name, row_number, loaded_at,
+         assessement_level_id IS NULL, COUNT(*) OVER (PARTITION BY assessement_level_id) > 1,
+         NULL, NULL, NULL FROM l_groups
+  UNION ALL SELECT 'test_details', source_file, sheet_name, row_number, loaded_at,
+         assessment_type IS NULL, COUNT(*) OVER (PARTITION BY assessment_type) > 1, NULL, NULL, NULL
+  FROM l_details
+  UNION ALL SELECT 'teachers', source_file, sheet_name, row_number, loaded_at, NULL, NULL,
+         teacher_id IS NULL OR school_id IS NULL OR school_year IS NULL OR course_name IS NULL
+         OR course_no IS NULL OR COUNT(*) OVER (PARTITION BY teacher_id, school_id, school_year,
+         course_name, course_no) > 1, NULL, NULL FROM l_teachers
+  UNION ALL SELECT 'tests', source_file, sheet_name, row_number, loaded_at, NULL, NULL, NULL,
+         assessment_date IS NULL OR {_DATE.format(c='assessment_date')} IS NULL
+         OR {_DATE.format(c='assessment_date')} > DATE '2024-06-30', NULL FROM l_tests
+  UNION ALL SELECT 'fact_test_results', source_file, sheet_name, row_number, loaded_at, NULL, NULL,
+         NULL, NULL, standard_score IS NULL OR COALESCE(standard_score < lo, FALSE)
+         OR COALESCE(standard_score > hi, FALSE) FROM l_fact)
+"""
+
+_CHECKS = "(VALUES ('students', 'not_null'), ('students', 'unique'), ('schools', 'not_null'), " \
+    "('schools', 'unique'), ('grading_groups', 'not_null'), ('grading_groups', 'unique'), " \
+    "('test_details', 'not_null'), ('test_details', 'unique'), ('teachers', 'composite_key'), " \
+    "('tests', 'valid_date'), ('fact_test_results', 'score_range')) AS c(dataset, check_type)"
+
+_ANY = ("COALESCE(not_null, FALSE) OR COALESCE(\"unique\", FALSE) OR COALESCE(composite_key, FALSE) "
+        "OR COALESCE(valid_date, FALSE) OR COALESCE(score_range, FALSE)")
+
+DQ_FAILED_ROWS = "WITH " + SILVER_AND_FACT_CTES + "," + LINEAGE_CTES + f"""
+SELECT dataset, source_file, sheet_name, row_number, loaded_at,
+       list_sort(list_filter([CASE WHEN not_null THEN 'not_null' END, CASE WHEN "unique" THEN 'unique' END,
+                  CASE WHEN composite_key THEN 'composite_key' END,
+                  CASE WHEN valid_date THEN 'valid_date' END,
+                  CASE WHEN score_range THEN 'score_range' END], lambda x: x IS NOT NULL)) AS rules
+FROM flags WHERE {_ANY}"""
+
+QUALITY_CHECKS = "WITH " + SILVER_AND_FACT_CTES + "," + LINEAGE_CTES + f"""
+SELECT dataset, COUNT(*) AS total_records, COUNT(*) FILTER (WHERE {_ANY}) AS failed_records,
+       CASE WHEN COUNT(*) FILTER (WHERE {_ANY}) > 0 THEN 'FAILED' ELSE 'PASSED' END AS status
+FROM flags GROUP BY dataset"""
+
+_REPORT_BODY = """
+, counts AS (
+  SELECT dataset, COUNT_IF(not_null) AS not_null, COUNT_IF("unique") AS "unique",
+         COUNT_IF(composite_key) AS composite_key, COUNT_IF(valid_date) AS valid_date,
+         COUNT_IF(score_range) AS score_range
+  FROM flags GROUP BY dataset),
+long AS (UNPIVOT counts ON not_null, "unique", composite_key, valid_date, score_range
+         INTO NAME check_type VALUE failed_records),
+report AS (
+  SELECT l.dataset, l.check_type,
+         CASE WHEN l.failed_records > 0 THEN 'FAILED' ELSE 'PASSED' END AS status, l.failed_records
+  FROM long l JOIN """ + _CHECKS + """ ON l.dataset = c.dataset AND l.check_type = c.check_type)
+"""
+
+DQ_REPORT = "WITH " + SILVER_AND_FACT_CTES + "," + LINEAGE_CTES + _REPORT_BODY + """
+SELECT dataset, check_type, status, failed_records FROM report"""
+
+DQ_VIOLATIONS = "WITH " + SILVER_AND_FACT_CTES + "," + LINEAGE_CTES + _REPORT_BODY + """
+, required AS (
+  SELECT 'students' AS entity, 'student_id' AS column_name, COUNT_IF(student_id IS NULL) AS n FROM students
+  UNION ALL SELECT 'teachers', 'teacher_id', COUNT_IF(teacher_id IS NULL) FROM teachers
+  UNION ALL SELECT 'schools', 'school_id', COUNT_IF(school_id IS NULL) FROM schools
+  UNION ALL SELECT 'grading_groups', 'assessement_level_id', COUNT_IF(assessement_level_id IS NULL)
+  FROM grading_groups
+  UNION ALL SELECT 'test_details', 'assessment_type', COUNT_IF(assessment_type IS NULL) FROM test_details)
+SELECT 'silver_transform' AS stage, entity, 'required' AS rule_type, column_name, n AS violation_count
+FROM required WHERE n > 0
+UNION ALL
+SELECT 'data_quality', dataset, check_type,
+       CASE check_type WHEN 'composite_key' THEN 'teacher_id,school_id,school_year,course_name,course_no'
+            WHEN 'valid_date' THEN 'assessment_date' WHEN 'score_range' THEN 'standard_score'
+            WHEN 'not_null' THEN (CASE dataset WHEN 'students' THEN 'student_id'
+                 WHEN 'schools' THEN 'school_id' WHEN 'grading_groups' THEN 'assessement_level_id'
+                 ELSE 'assessment_type' END)
+            ELSE (CASE dataset WHEN 'students' THEN 'student_id' WHEN 'schools' THEN 'school_id'
+                 WHEN 'grading_groups' THEN 'assessement_level_id' ELSE 'assessment_type' END) END,
+       failed_records
+FROM report WHERE failed_records > 0"""
+
+_ENTITY_COUNTS = """
+SELECT 'students' AS entity, (SELECT COUNT(*) FROM students) AS input_rows,
+       (SELECT COUNT_IF(student_id IS NULL) FROM students) AS rejected_rows,
+       (SELECT COUNT(*) FROM s_students) AS silver_rows
+UNION ALL SELECT 'teachers', (SELECT COUNT(*) FROM teachers),
+       (SELECT COUNT_IF(teacher_id IS NULL) FROM teachers), (SELECT COUNT(*) FROM s_teachers)
+UNION ALL SELECT 'schools', (SELECT COUNT(*) FROM schools),
+       (SELECT COUNT_IF(school_id IS NULL) FROM schools), (SELECT COUNT(*) FROM s_schools)
+UNION ALL SELECT 'grading_groups', (SELECT COUNT(*) FROM grading_groups),
+       (SELECT COUNT_IF(assessement_level_id IS NULL) FROM grading_groups), (SELECT COUNT(*) FROM s_groups)
+UNION ALL SELECT 'test_details', (SELECT COUNT(*) FROM test_details),
+       (SELECT COUNT_IF(assessment_type IS NULL) FROM test_details), (SELECT COUNT(*) FROM s_details)
+UNION ALL SELECT 'tests', (SELECT COUNT(*) FROM tests), 0, (SELECT COUNT(*) FROM s_tests)"""
+
+SILVER_TRANSFORM = _with(_ENTITY_COUNTS)
+
+_GOLD_COUNTS = """
+SELECT 'dim_student' AS table_name, (SELECT COUNT(*) FROM s_students) AS row_count
+UNION ALL SELECT 'dim_teacher', (SELECT COUNT(*) FROM s_teachers)
+UNION ALL SELECT 'dim_school', (SELECT COUNT(*) FROM s_schools)
+UNION ALL SELECT 'dim_grading_group', (SELECT COUNT(*) FROM s_groups)
+UNION ALL SELECT 'dim_test', (SELECT COUNT(*) FROM s_details)
+UNION ALL SELECT 'fact_tests', (SELECT COUNT(*) FROM ft)
+UNION ALL SELECT 'fact_test_results', (SELECT COUNT(*) FROM ft)"""
+
+GOLD_BUILD = _with(_GOLD_COUNTS)
+
+PUBLISH_TABLES = _with(", c AS (" + _GOLD_COUNTS + """),
+n AS (SELECT * FROM (VALUES
+  ('dim_student', ['student_id', 'student_name', 'student_key']),
+  ('dim_teacher', ['teacher_id', 'teacher_name', 'school_id', 'school_year', 'course_name', 'course_no', 'teacher_key']),
+  ('dim_school', ['school_id', 'school_name', 'municipality', 'school_key']),
+  ('dim_grading_group', ['assessement_level_id', 'grading_group', 'score_min', 'score_max', 'grading_group_key']),
+  ('dim_test', ['test_id', 'test_name', 'subject', 'test_key']),
+  ('fact_tests', ['student_id', 'teacher_id', 'school_id', 'assessment_type', 'assessement_level_id', 'assessment_date', 'standard_score', 'source_file', 'sheet_name', 'row_number', 'loaded_at', 'test_name', 'subject', 'grading_group_key', 'fact_test_key']),
+  ('fact_test_results', ['test_result_key', 'student_key', 'teacher_key', 'school_key', 'test_key', 'exam_date', 'score', 'student_id', 'teacher_id', 'school_id', 'test_id', 'grading_group', 'assessement_level_id', 'standard_score'])
+  ) AS n(table_name, column_names))
+SELECT c.table_name, c.row_count, n.column_names FROM c JOIN n ON c.table_name = n.table_name""")
+
+QUARANTINE_UNION = """
+SELECT student_id, student_name, NULL::VARCHAR AS teacher_id, NULL::VARCHAR AS teacher_name,
+  NULL::VARCHAR AS school_id, NULL::VARCHAR AS school_year, NULL::VARCHAR AS course_name,
+  NULL::VARCHAR AS course_no, NULL::VARCHAR AS school_name, NULL::VARCHAR AS municipality,
+  NULL::VARCHAR AS assessement_level_id, NULL::VARCHAR AS grading_group, NULL::DOUBLE AS score_min,
+  NULL::DOUBLE AS score_max, NULL::VARCHAR AS assessment_type, NULL::VARCHAR AS test_name,
+  NULL::VARCHAR AS subject, source_file, sheet_name, row_number, loaded_at, 'students' AS source_entity
+FROM students WHERE student_id IS NULL
+UNION ALL BY NAME SELECT *, 'teachers' AS source_entity FROM teachers WHERE teacher_id IS NULL
+UNION ALL BY NAME SELECT *, 'schools' AS source_entity FROM schools WHERE school_id IS NULL
+UNION ALL BY NAME SELECT *, 'grading_groups' AS source_entity FROM grading_groups
+  WHERE assessement_level_id IS NULL
+UNION ALL BY NAME SELECT *, 'test_details' AS source_entity FROM test_details
+  WHERE assessment_type IS NULL"""
+
+QUARANTINE_SINK = "WITH " + SILVER_AND_FACT_CTES + "," + LINEAGE_CTES + """
+, q AS (
+  SELECT 'invalid_records' AS name, (SELECT COUNT(*) FROM (""" + QUARANTINE_UNION + """)) AS rows_written
+  UNION ALL
+  SELECT dataset || '_dq_failed', COUNT(*) FILTER (WHERE """ + _ANY + """) FROM flags GROUP BY dataset)
+SELECT name, rows_written FROM q WHERE rows_written > 0"""
+
+WRITE_IF_ABSENT = """
+SELECT 1::BIGINT AS call, 'written' AS action, (SELECT COUNT(*) FROM sheet_rows) AS rows_in_target
+UNION ALL SELECT 2, 'skipped', (SELECT COUNT(*) FROM sheet_rows)"""
+
+STUDENT_UPSERT = """
+SELECT student_id, arg_max(student_name, (loaded_at, source_file, row_number)) AS student_name,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at,
+       COUNT(DISTINCT student_name) AS name_versions
+FROM students WHERE student_id IS NOT NULL GROUP BY student_id"""
+
+TESTS_INCREMENTAL_APPEND = f"""
+SELECT {_TESTS_KEYS}, MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at,
+       COUNT(*) AS copies
+FROM (SELECT {_TESTS_NORM} FROM tests) GROUP BY ALL"""
+
+FULL_RUN = "WITH " + SILVER_AND_FACT_CTES + "," + LINEAGE_CTES + """
+, b AS (""" + BRONZE_INGEST.replace("WITH ", "WITH ", 1) + """)
+SELECT 'bronze_ingestion' AS stage, 'SUCCESS' AS status, (SELECT SUM(data_rows) FROM b)::BIGINT AS row_count,
+       NULL::VARCHAR AS error_message
+UNION ALL SELECT 'silver_transform', 'SUCCESS', (SELECT SUM(input_rows) FROM (""" + _ENTITY_COUNTS + """))::BIGINT, NULL
+UNION ALL SELECT 'data_quality', 'SUCCESS', (SELECT COUNT(*) FROM flags WHERE """ + _ANY + """), NULL
+UNION ALL SELECT 'gold_materialization', 'SUCCESS',
+  (SELECT SUM(row_count) FROM (""" + _GOLD_COUNTS + """) WHERE table_name NOT IN ('dim_test', 'fact_test_results'))::BIGINT, NULL"""

@@ -206,25 +206,24 @@ def _star(silver: dict[str, DataFrame]):
 
 def gold_stage(spark: SparkSession, silver: dict[str, DataFrame], folders: Folders, run_id: str,
                audit: storage.AuditLog, schema: str = "gold") -> DataFrame:
-    """Build the star schema, write a Parquet copy of each table and publish them.
+    """Build the star schema and publish each table, its Parquet files under the Gold folder.
 
-    Dimensions are written first and read back, so the facts look up keys in
+    Dimensions are published first and read back, so the facts look up keys in
     exactly the rows that were written; the SUCCESS row is appended last.
     """
     stage = "gold_materialization"
 
     def body():
-        for entity, table, key in DIMENSIONS:
-            storage.overwrite(dimension(silver[entity], entity, key), folders.gold(table))
-        storage.overwrite(dim_test(silver["test_details"]), folders.gold("dim_test"))
-        dims = {t: spark.read.parquet(folders.gold(t)) for t in GOLD_TABLES[:5]}
-        storage.overwrite(fact_tests(silver["tests"], silver["test_details"],
-                                     dims["dim_grading_group"]), folders.gold("fact_tests"))
-        facts = spark.read.parquet(folders.gold("fact_tests"))
-        storage.overwrite(fact_results_with_lineage(facts, dims).select(*FACT_RESULT_COLUMNS),
-                          folders.gold("fact_test_results"))
-        tables = {t: spark.read.parquet(folders.gold(t)) for t in GOLD_TABLES}
-        storage.publish(spark, tables, schema)
+        def put(table: str, df: DataFrame) -> DataFrame:
+            storage.publish_table(df, table, folders.gold(table), schema)
+            return spark.table(f"{schema}.{table}")
+
+        dims = {table: put(table, dimension(silver[entity], entity, key))
+                for entity, table, key in DIMENSIONS}
+        dims["dim_test"] = put("dim_test", dim_test(silver["test_details"]))
+        facts = put("fact_tests", fact_tests(silver["tests"], silver["test_details"],
+                                             dims["dim_grading_group"]))
+        put("fact_test_results", fact_results_with_lineage(facts, dims).select(*FACT_RESULT_COLUMNS))
         counts = [(t, spark.table(f"{schema}.{t}").count()) for t in GOLD_TABLES]
         audited = sum(n for t, n in counts if t not in ("dim_test", "fact_test_results"))
         audit.record(run_id, stage, "SUCCESS", audited)

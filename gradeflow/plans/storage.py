@@ -147,8 +147,18 @@ class AuditLog:
         return read_optional(self.spark, self.runs_path)
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], schema: str = "gold") -> None:
-    """Create the schema if absent and replace each table's data and definition."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+def publish_table(df: DataFrame, name: str, path: str, schema: str = "gold") -> None:
+    """Replace a catalog table's data and definition; its Parquet files live at ``path``.
+
+    Tables are external, so replacing a definition never deletes files that
+    another version of the table still points to.
+    """
+    df.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    (df.write.mode("overwrite").format("parquet").option("path", path)
+     .saveAsTable(f"{schema}.{name}"))
+
+
+def publish(tables: dict[str, DataFrame], root: str, schema: str = "gold") -> None:
+    """Publish several tables, each under ``<root>/<name>``."""
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{schema}.{name}")
+        publish_table(df, name, f"{root.rstrip('/')}/{name}", schema)
