@@ -409,3 +409,29 @@ def tests_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
     appender.load(tests)
     appender.load(tests)
     return appender.table()
+
+
+# Streams -------------------------------------------------------------------
+
+def stream_tests_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import storage
+    from gradeflow.streaming import tests_stream
+    root = storage.fresh_dir(spark, "stream-ingest")
+    tests_stream.ingest_tests(spark, source_dir, root, DEFAULT_AS_OF)
+    return tests_stream.ingested_flags(spark, root)
+
+
+def stream_school_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import storage
+    from gradeflow.streaming import tests_stream
+    root = storage.fresh_dir(spark, "stream-totals")
+    tests_stream.running_school_totals(spark, source_dir, root)
+    return tests_stream.current_totals(spark, root)
+
+
+def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.plans import storage
+    from gradeflow.streaming import tests_stream
+    root = storage.fresh_dir(spark, "stream-days")
+    tests_stream.exam_day_counts(spark, source_dir, root)
+    return tests_stream.current_day_counts(spark, root)

@@ -650,3 +650,24 @@ UNION ALL SELECT 'silver_transform', 'SUCCESS', (SELECT SUM(input_rows) FROM (""
 UNION ALL SELECT 'data_quality', 'SUCCESS', (SELECT COUNT(*) FROM flags WHERE """ + _ANY + """), NULL
 UNION ALL SELECT 'gold_materialization', 'SUCCESS',
   (SELECT SUM(row_count) FROM (""" + _GOLD_COUNTS + """) WHERE table_name NOT IN ('dim_test', 'fact_test_results'))::BIGINT, NULL"""
+
+STREAM_TESTS_INGEST = _with(f"""
+, d AS (SELECT DISTINCT ON (source_file, sheet_name, row_number, loaded_at) * FROM tests),
+c AS (
+  SELECT d.source_file, d.sheet_name, d.row_number, d.loaded_at,
+         {_DATE.format(c='d.assessment_date')} AS exam_date,
+         d.standard_score IS NOT NULL AND NOT isnan(d.standard_score)
+           AND NOT COALESCE(d.standard_score < b.lo, FALSE)
+           AND NOT COALESCE(d.standard_score > b.hi, FALSE) AS score_ok
+  FROM d LEFT JOIN bands b ON d.assessement_level_id = b.assessement_level_id)
+SELECT source_file, sheet_name, row_number, loaded_at, exam_date,
+       COALESCE(exam_date <= DATE '2024-06-30', FALSE) AS date_ok, score_ok,
+       COALESCE(exam_date <= DATE '2024-06-30', FALSE) AND score_ok AS is_valid
+FROM c""")
+
+STREAM_SCHOOL_RUNNING_TOTALS = f"""
+WITH d AS (SELECT DISTINCT ON (source_file, sheet_name, row_number, loaded_at) * FROM tests)
+SELECT school_id, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE standard_score IS NOT NULL AND NOT isnan(standard_score)) AS scored_rows,
+       {_r2('AVG(standard_score) FILTER (WHERE NOT isnan(standard_score))')} AS avg_score
+FROM d GROUP BY school_id"""
