@@ -435,3 +435,37 @@ def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     root = storage.fresh_dir(spark, "stream-days")
     tests_stream.exam_day_counts(spark, source_dir, root)
     return tests_stream.current_day_counts(spark, root)
+
+
+# Estimates, components and models -----------------------------------------
+
+def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import insights
+    return insights.approx_distinct_students(layers(spark, source_dir).fact)
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import insights
+    return insights.approx_score_quartiles(layers(spark, source_dir).fact)
+
+
+def approx_heavy_schools(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import insights
+    return insights.heavy_schools(layers(spark, source_dir).fact)
+
+
+def teacher_school_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import insights
+    teachers = cleaning.silver_entity(read_entity(spark, source_dir, "teachers"), "teachers")
+    return insights.school_components(teachers)
+
+
+def pass_risk_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import insights
+    return insights.pass_risk(layers(spark, source_dir).fact)
+
+
+def test_difficulty_irt(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gradeflow.operators import insights
+    tests, _ = insights.rasch_fit(layers(spark, source_dir).fact)
+    return tests
