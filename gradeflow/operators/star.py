@@ -47,16 +47,22 @@ def enrich_with_details(tests: DataFrame, details: DataFrame, key: str = "assess
         *left.columns, *[c + "_y" if c in overlap else c for c in right_cols])
 
 
-def fact_tests(silver_tests: DataFrame, silver_details: DataFrame,
-               dim_grading_group: DataFrame) -> DataFrame:
-    """Silver tests with their details and grading-group key, numbered 1..N."""
+def enriched_tests(silver_tests: DataFrame, silver_details: DataFrame,
+                   dim_grading_group: DataFrame) -> DataFrame:
+    """Silver tests with their details and grading-group key, not yet numbered."""
     if LEVEL_ID not in silver_tests.columns:
         raise ValueError(f"tests lack the level column {LEVEL_ID}; available: {silver_tests.columns}")
     tests = silver_tests.select(*entity_columns("tests", silver_tests))
     enriched = enrich_with_details(tests, silver_details)
     bands = dim_grading_group.select(LEVEL_ID, "grading_group_key")
-    joined = enriched.join(bands, LEVEL_ID, "left").select(*enriched.columns, "grading_group_key")
-    return with_dense_key(joined, "fact_test_key")
+    return enriched.join(bands, LEVEL_ID, "left").select(*enriched.columns, "grading_group_key")
+
+
+def fact_tests(silver_tests: DataFrame, silver_details: DataFrame,
+               dim_grading_group: DataFrame) -> DataFrame:
+    """Silver tests with their details and grading-group key, numbered 1..N."""
+    return with_dense_key(enriched_tests(silver_tests, silver_details, dim_grading_group),
+                          "fact_test_key")
 
 
 def least_key(dim: DataFrame, id_col: str, key: str, alias: str | None = None) -> DataFrame:

@@ -12,81 +12,81 @@ from pyspark.sql import functions as F
 
 from gradeflow.domain import DEFAULT_AS_OF, ENTITIES, LEVEL_ID, LINEAGE, REQUIRED_COLUMN
 from gradeflow.operators import cleaning, quality, reports
-from gradeflow.plans.layers import layers
+from gradeflow.plans.layers import gold_layers, layers
 from gradeflow.sources.tables import read_entity
 
 
 # Reports -------------------------------------------------------------------
 
 def avg_score_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.avg_score_by_school(g.fact, g.dim("dim_school"))
 
 
 def grade_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.grade_distribution(layers(spark, source_dir).fact)
+    return reports.grade_distribution(gold_layers(spark, source_dir).fact)
 
 
 def top_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.top_students(g.fact, g.dim("dim_student"))
 
 
 def teacher_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.teacher_effectiveness(g.fact, g.dim("dim_teacher"))
 
 
 def school_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.school_pass_rate(g.fact, g.dim("dim_school"))
 
 
 def test_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.test_difficulty(g.fact, g.dim("dim_test"))
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_trend(layers(spark, source_dir).fact)
+    return reports.monthly_trend(gold_layers(spark, source_dir).fact)
 
 
 def school_report_card(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.school_report_card(g.fact, g.dim("dim_school"))
 
 
 def school_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.school_monthly_trend(layers(spark, source_dir).fact)
+    return reports.school_monthly_trend(gold_layers(spark, source_dir).fact)
 
 
 def teacher_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.teacher_pass_rate(layers(spark, source_dir).fact)
+    return reports.teacher_pass_rate(gold_layers(spark, source_dir).fact)
 
 
 def top_students_per_school(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_students_per_school(layers(spark, source_dir).fact)
+    return reports.top_students_per_school(gold_layers(spark, source_dir).fact)
 
 
 def score_percentile_by_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.score_percentile_by_test(layers(spark, source_dir).fact)
+    return reports.score_percentile_by_test(gold_layers(spark, source_dir).fact)
 
 
 def student_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.student_progress(layers(spark, source_dir).fact, DEFAULT_AS_OF)
+    return reports.student_progress(gold_layers(spark, source_dir).fact, DEFAULT_AS_OF)
 
 
 def municipality_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.municipality_rollup(g.fact, g.dim("dim_school"))
 
 
 def subject_pass_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.subject_pass_matrix(layers(spark, source_dir).star.fact_tests)
+    return reports.subject_pass_matrix(gold_layers(spark, source_dir).fact_tests)
 
 
 def score_outlier_detection(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.score_outliers(layers(spark, source_dir).fact)
+    return reports.score_outliers(gold_layers(spark, source_dir).fact)
 
 
 # Gold tables ---------------------------------------------------------------
@@ -120,11 +120,11 @@ def dim_test(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).star.fact_tests
+    return gold_layers(spark, source_dir).fact_tests
 
 
 def fact_test_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).fact
+    return gold_layers(spark, source_dir).fact
 
 
 # Cleaning ------------------------------------------------------------------
@@ -145,16 +145,16 @@ def schema_guard(spark: SparkSession, source_dir: str) -> DataFrame:
 # Quality -------------------------------------------------------------------
 
 def _checked(spark: SparkSession, source_dir: str):
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return g, quality.check_all(g.silver, g.star.fact_results_lineage, DEFAULT_AS_OF)
 
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.null_counts(layers(spark, source_dir).silver)
+    return quality.null_counts(gold_layers(spark, source_dir).silver)
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.repeated_ids(layers(spark, source_dir).silver)
+    return quality.repeated_ids(gold_layers(spark, source_dir).silver)
 
 
 def dq_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,17 +168,17 @@ def dq_valid_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_score_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return quality.score_range_failures(g.fact, g.silver["grading_groups"])
 
 
 def dq_global_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return quality.global_range(g.fact, g.silver["grading_groups"])
 
 
 def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     t = g.star.tables()
     keys = {"dim_student": "student_key", "dim_teacher": "teacher_key", "dim_school": "school_key",
             "dim_grading_group": "grading_group_key", "dim_test": "test_key",
@@ -187,7 +187,7 @@ def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     d = g.star.dims
     return quality.foreign_key_report(g.fact, [
         ("student_id", d["dim_student"], "student_id"),
@@ -260,7 +260,7 @@ def resent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = layers(spark, source_dir).silver
+    s = gold_layers(spark, source_dir).silver
     return quality.orphan_ids(s["tests"], [
         ("student_id", s["students"], "student_id"), ("teacher_id", s["teachers"], "teacher_id"),
         ("school_id", s["schools"], "school_id"),
@@ -269,12 +269,12 @@ def orphan_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def student_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = layers(spark, source_dir, ("tests", "students")).silver
+    s = gold_layers(spark, source_dir).silver
     return quality.id_variants(s["tests"], s["students"])
 
 
 def teacher_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     return reports.teacher_load(g.silver["teachers"], g.fact)
 
 
@@ -307,14 +307,14 @@ def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "quality")
-    return stages.quality_stage(spark, layers(spark, source_dir).silver, folders, run_id, audit,
+    return stages.quality_stage(spark, gold_layers(spark, source_dir).silver, folders, run_id, audit,
                                 DEFAULT_AS_OF)
 
 
 def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "gold")
-    return stages.gold_stage(spark, layers(spark, source_dir).silver, folders, run_id, audit)
+    return stages.gold_stage(spark, gold_layers(spark, source_dir).silver, folders, run_id, audit)
 
 
 def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,7 +328,7 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the Gold tables in schema gold and read each back by its qualified name."""
     from gradeflow.domain import GOLD_TABLES
     from gradeflow.plans import storage
-    star = layers(spark, source_dir).star
+    star = gold_layers(spark, source_dir).star
     storage.publish(star.tables(), storage.fresh_dir(spark, "gold"), "gold")
     rows = [(t, spark.table(f"gold.{t}").count(), spark.table(f"gold.{t}").columns)
             for t in GOLD_TABLES]
@@ -339,7 +339,7 @@ def quarantine_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the run's rejected Silver rows and each dataset's failing rows; list what has rows."""
     from gradeflow.plans import storage
     folders, _, run_id = _run(spark, "quarantine")
-    g = layers(spark, source_dir)
+    g = gold_layers(spark, source_dir)
     outputs = {"invalid_records": cleaning.quarantine_union(g.raw)}
     for c in quality.check_all(g.silver, g.star.fact_results_lineage, DEFAULT_AS_OF):
         if c.rules:
@@ -441,17 +441,17 @@ def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.operators import insights
-    return insights.approx_distinct_students(layers(spark, source_dir).fact)
+    return insights.approx_distinct_students(gold_layers(spark, source_dir).fact)
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.operators import insights
-    return insights.approx_score_quartiles(layers(spark, source_dir).fact)
+    return insights.approx_score_quartiles(gold_layers(spark, source_dir).fact)
 
 
 def approx_heavy_schools(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.operators import insights
-    return insights.heavy_schools(layers(spark, source_dir).fact)
+    return insights.heavy_schools(gold_layers(spark, source_dir).fact)
 
 
 def teacher_school_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,10 +462,10 @@ def teacher_school_components(spark: SparkSession, source_dir: str) -> DataFrame
 
 def pass_risk_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.operators import insights
-    return insights.pass_risk(layers(spark, source_dir).fact)
+    return insights.pass_risk(gold_layers(spark, source_dir).fact)
 
 
 def test_difficulty_irt(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.operators import insights
-    tests, _ = insights.rasch_fit(layers(spark, source_dir).fact)
+    tests, _ = insights.rasch_fit(gold_layers(spark, source_dir).fact)
     return tests

@@ -1,4 +1,12 @@
-"""Lazy plans of the Silver and Gold layers from a folder of entity tables."""
+"""Silver and Gold from a folder of entity tables: planned lazily, or materialised once.
+
+``layers`` plans everything from the raw tables on each call. ``gold_layers``
+writes Silver and the star schema once per input version into the session's
+shared checkpoint folder and returns DataFrames that read those files, so the
+reports that follow scan compact Gold tables instead of re-deriving them. An
+input version is identified by the paths, sizes and modification times of the
+input files; a changed input gets a new build.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +14,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeflow.domain import ENTITIES
+from gradeflow.domain import DIMENSIONS, ENTITIES
 from gradeflow.operators import cleaning
-from gradeflow.operators.star import Star, build_star
-from gradeflow.sources.tables import read_entities
+from gradeflow.operators.keys import with_dense_key
+from gradeflow.operators.star import (FACT_RESULT_COLUMNS, Star, build_star, dim_test, dimension,
+                                      enriched_tests, fact_results_with_lineage)
+from gradeflow.sources.tables import read_entities, read_optional, table_path
 
 
 @dataclass
@@ -41,3 +52,95 @@ class Layers:
 
 def layers(spark: SparkSession, source_dir: str, entities=ENTITIES) -> Layers:
     return Layers(spark, read_entities(spark, source_dir, entities))
+
+
+class StoredLayers:
+    """Silver and Gold read back from one completed build folder, each table on first use."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self.root = root
+        self._tables: dict[str, DataFrame] = {}
+
+    def _read(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}")
+        return self._tables[name]
+
+    @cached_property
+    def raw(self) -> dict[str, DataFrame]:
+        return read_entities(self.spark, self.source_dir, ENTITIES)
+
+    @cached_property
+    def silver(self) -> dict[str, DataFrame]:
+        return {e: self._read(f"silver/{e}") for e in ENTITIES}
+
+    @cached_property
+    def star(self) -> Star:
+        dims = {t: self.dim(t) for t in [t for _, t, _ in DIMENSIONS] + ["dim_test"]}
+        return Star(dims, self._read("gold/fact_tests"), self._read("gold/fact_results_lineage"))
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._read("gold/fact_results_lineage").select(*FACT_RESULT_COLUMNS)
+
+    @property
+    def fact_tests(self) -> DataFrame:
+        return self._read("gold/fact_tests")
+
+    def dim(self, name: str) -> DataFrame:
+        return self._read(f"gold/{name}")
+
+
+def input_version(spark: SparkSession, source_dir: str, entities=ENTITIES) -> str:
+    """A fingerprint of the input files: path, size and modification time of each.
+
+    The files are listed as binary files with their content column pruned, so
+    nothing but the listing is read; the result is one row.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(source_dir, e) for e in entities])
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x")).first()
+    return f"{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{row['n']}"
+
+
+def build_layers(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> None:
+    """Write Silver, the dimensions and both facts under ``root``.
+
+    Each step reads the previous step's files, so the numbered fact is
+    computed from a materialised input and its two passes scan files rather
+    than re-deriving Silver.
+    """
+    def put(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    silver = {e: put(cleaning.silver_entity(df, e).select(*cleaning.entity_columns(e, df)),
+                     f"silver/{e}") for e, df in raw.items()}
+    dims = {t: put(dimension(silver[e], e, k), f"gold/{t}") for e, t, k in DIMENSIONS}
+    dims["dim_test"] = put(dim_test(silver["test_details"]), "gold/dim_test")
+    unkeyed = put(enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"]),
+                  "gold/_fact_unkeyed")
+    facts = put(with_dense_key(unkeyed, "fact_test_key"), "gold/fact_tests")
+    put(fact_results_with_lineage(facts, dims), "gold/fact_results_lineage")
+
+
+def gold_layers(spark: SparkSession, source_dir: str) -> StoredLayers:
+    """Silver and Gold for this input, built on first use and read back afterwards.
+
+    The build folder is named by the input version; a completion marker written
+    after the last table tells a finished build from an interrupted one, which
+    is simply built again.
+    """
+    from gradeflow.plans.storage import is_complete, mark_complete, shared_dir
+    root = f"{shared_dir(spark)}/gradeflow/layers/{input_version(spark, source_dir)}"
+    if not is_complete(spark, root):
+        build_layers(spark, read_entities(spark, source_dir, ENTITIES), root)
+        mark_complete(spark, root)
+    return StoredLayers(spark, source_dir, root)
+
+
+__all__ = ["FACT_RESULT_COLUMNS", "Layers", "StoredLayers", "build_layers", "gold_layers",
+           "input_version", "layers"]

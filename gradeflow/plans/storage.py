@@ -65,13 +65,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return read_optional(spark, marker_path(path)) is not None
 
 
+def mark_complete(spark: SparkSession, path: str, rows: int | None = None) -> None:
+    """Write the completion marker of ``path``; call it after the data is written."""
+    spark.createDataFrame([(rows, utc_now())], "rows long, written_at timestamp_ntz") \
+        .coalesce(1).write.mode("overwrite").parquet(marker_path(path))
+
+
 def write_complete(df: DataFrame, path: str) -> int:
     """Write the data, then the marker with the row count read back from the data."""
     spark = df.sparkSession
     overwrite(df, path)
     rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(rows, utc_now())], "rows long, written_at timestamp_ntz") \
-        .coalesce(1).write.mode("overwrite").parquet(marker_path(path))
+    mark_complete(spark, path, rows)
     return rows
 
 
