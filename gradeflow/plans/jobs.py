@@ -8,9 +8,8 @@ the given tables, so their work grows with the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gradeflow.domain import DEFAULT_AS_OF, ENTITIES, LEVEL_ID, LINEAGE, REQUIRED_COLUMN
+from gradeflow.domain import DEFAULT_AS_OF, LEVEL_ID
 from gradeflow.operators import cleaning, quality, reports
 from gradeflow.plans.layers import gold_layers, layers
 from gradeflow.sources.tables import read_entity
@@ -307,7 +306,8 @@ def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "quality")
-    return stages.quality_stage(spark, gold_layers(spark, source_dir).silver, folders, run_id, audit,
+    g = gold_layers(spark, source_dir)
+    return stages.quality_stage(spark, g.silver, g.star.fact_results_lineage, folders, run_id, audit,
                                 DEFAULT_AS_OF)
 
 

@@ -21,7 +21,7 @@ from gradeflow.operators import cleaning
 from gradeflow.operators.keys import with_dense_key
 from gradeflow.operators.star import (FACT_RESULT_COLUMNS, Star, build_star, dim_test, dimension,
                                       enriched_tests, fact_results_with_lineage)
-from gradeflow.sources.tables import read_entities, read_optional, table_path
+from gradeflow.sources.tables import read_entities, table_path
 
 
 @dataclass
@@ -106,25 +106,40 @@ def input_version(spark: SparkSession, source_dir: str, entities=ENTITIES) -> st
     return f"{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{row['n']}"
 
 
-def build_layers(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> None:
-    """Write Silver, the dimensions and both facts under ``root``.
+def write_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write the Silver entity tables under ``<root>/silver`` and read them back."""
+    out = {}
+    for e, df in raw.items():
+        path = f"{root}/silver/{e}"
+        cleaning.silver_entity(df, e).select(*cleaning.entity_columns(e, df)) \
+            .write.mode("overwrite").parquet(path)
+        out[e] = spark.read.parquet(path)
+    return out
+
+
+def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> None:
+    """Write the dimensions and both facts under ``<root>/gold`` from Silver.
 
     Each step reads the previous step's files, so the numbered fact is
     computed from a materialised input and its two passes scan files rather
     than re-deriving Silver.
     """
     def put(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
+        df.write.mode("overwrite").parquet(f"{root}/gold/{name}")
+        return spark.read.parquet(f"{root}/gold/{name}")
 
-    silver = {e: put(cleaning.silver_entity(df, e).select(*cleaning.entity_columns(e, df)),
-                     f"silver/{e}") for e, df in raw.items()}
-    dims = {t: put(dimension(silver[e], e, k), f"gold/{t}") for e, t, k in DIMENSIONS}
-    dims["dim_test"] = put(dim_test(silver["test_details"]), "gold/dim_test")
+    dims = {t: put(dimension(silver[e], e, k), t) for e, t, k in DIMENSIONS}
+    dims["dim_test"] = put(dim_test(silver["test_details"]), "dim_test")
     unkeyed = put(enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"]),
-                  "gold/_fact_unkeyed")
-    facts = put(with_dense_key(unkeyed, "fact_test_key"), "gold/fact_tests")
-    put(fact_results_with_lineage(facts, dims), "gold/fact_results_lineage")
+                  "_fact_unkeyed")
+    facts = put(with_dense_key(unkeyed, "fact_test_key"), "fact_tests")
+    results = put(fact_results_with_lineage(facts, dims), "fact_results_lineage")
+    put(results.select(*FACT_RESULT_COLUMNS), "fact_test_results")
+
+
+def build_layers(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> None:
+    """Write Silver, the dimensions and both facts under ``root``."""
+    write_star(spark, write_silver(spark, raw, root), root)
 
 
 def gold_layers(spark: SparkSession, source_dir: str) -> StoredLayers:

@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.domain import DEFAULT_AS_OF, DIMENSIONS, ENTITIES, GOLD_TABLES, LINEAGE, STAGES
+from gradeflow.domain import DEFAULT_AS_OF, ENTITIES, GOLD_TABLES, STAGES
 from gradeflow.operators import cleaning, quality
-from gradeflow.operators.star import FACT_RESULT_COLUMNS, dim_test, dimension, fact_results_with_lineage, fact_tests
 from gradeflow.plans import storage
+from gradeflow.plans.layers import write_star
 from gradeflow.sources import workbooks
 from gradeflow.sources.tables import read_entities, read_optional, read_table
 
@@ -46,6 +45,7 @@ class Folders:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -166,64 +166,68 @@ def read_silver(spark: SparkSession, folders: Folders) -> dict[str, DataFrame]:
 
 # Quality -------------------------------------------------------------------
 
-def quality_stage(spark: SparkSession, silver: dict[str, DataFrame], folders: Folders, run_id: str,
-                  audit: storage.AuditLog, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Check Silver, then the result fact; copy failing rows to quarantine; store verdicts."""
+def quality_stage(spark: SparkSession, silver: dict[str, DataFrame], fact_results: DataFrame,
+                  folders: Folders, run_id: str, audit: storage.AuditLog,
+                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Check Silver, then the result fact; copy failing rows to quarantine; store verdicts.
+
+    ``fact_results`` is the result fact with its tests rows' lineage. Each
+    dataset is aggregated once for all its rules; the reports are built from
+    those few counts.
+    """
     stage = "data_quality"
 
     def body():
-        star = _star(silver)
-        checked = quality.check_all(silver, star.fact_results_lineage, as_of)
+        checked = quality.check_all(silver, fact_results, as_of)
+        report, violations, verdicts = [], [], []
         for c in checked:
+            aggs = [F.count(F.lit(1)).alias("_total"), F.count_if(c.any_failed()).alias("_failed")]
+            aggs += [F.count_if(c.flag_col(r)).alias(r.name) for r in c.rules]
+            counts = c.frame.agg(*aggs).first()
             if c.rules:
                 failing = c.frame.filter(c.any_failed()).select(*c.data().columns)
                 storage.write_run_output(failing, folders.quarantine, run_id,
-                                         f"{c.dataset}_dq_failed")
-        # The reports hold a handful of rows per dataset and rule.
-        report = quality.check_report(checked)
-        report_rows = report.collect()
-        audit.record_frame(spark.createDataFrame(report_rows, report.schema), run_id,
-                           audit.quality_path)
-        violation_rows = quality.violations(checked).collect()
-        if violation_rows:
-            audit.record_frame(spark.createDataFrame(violation_rows, quality.VIOLATION_SCHEMA),
-                               run_id, audit.violations_path)
-        verdict_rows = quality.verdicts(checked).collect()
-        failed = sum(r["failed_records"] for r in verdict_rows)
-        audit.record(run_id, stage, "SUCCESS", failed)
-        return spark.createDataFrame(verdict_rows, "dataset string, total_records long, "
-                                                   "failed_records long, status string")
+                                         f"{c.dataset}_dq_failed", rows=counts["_failed"])
+            for r in c.rules:
+                n = counts[r.name]
+                report.append((c.dataset, r.name, "FAILED" if n > 0 else "PASSED", n))
+                if n > 0:
+                    violations.append(("data_quality", c.dataset, r.name, r.column_label, n))
+            for r in c.skipped:
+                report.append((c.dataset, r.name, "SKIPPED", None))
+            verdicts.append((c.dataset, counts["_total"], counts["_failed"],
+                             "FAILED" if counts["_failed"] > 0 else "PASSED"))
+        audit.record_frame(spark.createDataFrame(report, "dataset string, check_type string, "
+                                                         "status string, failed_records long"),
+                           run_id, audit.quality_path)
+        if violations:
+            audit.record_frame(spark.createDataFrame(violations, quality.VIOLATION_SCHEMA), run_id,
+                               audit.violations_path)
+        audit.record(run_id, stage, "SUCCESS", sum(v[2] for v in verdicts))
+        return spark.createDataFrame(verdicts, "dataset string, total_records long, "
+                                               "failed_records long, status string")
 
     return _audited(audit, run_id, stage, body)
 
 
 # Gold ----------------------------------------------------------------------
 
-def _star(silver: dict[str, DataFrame]):
-    from gradeflow.operators.star import build_star
-    return build_star(silver)
-
-
-def gold_stage(spark: SparkSession, silver: dict[str, DataFrame], folders: Folders, run_id: str,
-               audit: storage.AuditLog, schema: str = "gold") -> DataFrame:
-    """Build the star schema and publish each table, its Parquet files under the Gold folder.
+def gold_stage(spark: SparkSession, silver: dict[str, DataFrame] | None, folders: Folders,
+               run_id: str, audit: storage.AuditLog, schema: str = "gold") -> DataFrame:
+    """Publish the star schema in the catalog; its Parquet files live under the Gold folder.
 
-    Dimensions are published first and read back, so the facts look up keys in
-    exactly the rows that were written; the SUCCESS row is appended last.
+    With ``silver`` the tables are written first; without it they were already
+    written by an earlier step of the run. Publishing registers the written
+    files as external tables, dimensions first, and the SUCCESS row is
+    appended last.
     """
     stage = "gold_materialization"
 
     def body():
-        def put(table: str, df: DataFrame) -> DataFrame:
-            storage.publish_table(df, table, folders.gold(table), schema)
-            return spark.table(f"{schema}.{table}")
-
-        dims = {table: put(table, dimension(silver[entity], entity, key))
-                for entity, table, key in DIMENSIONS}
-        dims["dim_test"] = put("dim_test", dim_test(silver["test_details"]))
-        facts = put("fact_tests", fact_tests(silver["tests"], silver["test_details"],
-                                             dims["dim_grading_group"]))
-        put("fact_test_results", fact_results_with_lineage(facts, dims).select(*FACT_RESULT_COLUMNS))
+        if silver is not None:
+            write_star(spark, silver, folders.root)
+        for t in GOLD_TABLES:
+            storage.register_table(spark, t, folders.gold(t), schema)
         counts = [(t, spark.table(f"{schema}.{t}").count()) for t in GOLD_TABLES]
         audited = sum(n for t, n in counts if t not in ("dim_test", "fact_test_results"))
         audit.record(run_id, stage, "SUCCESS", audited)
@@ -252,10 +256,17 @@ def run_pipeline(spark: SparkSession, source_dir: str, root: str, run_id: str |
     if "silver_transform" in todo:
         silver_stage(spark, read_entities(spark, source_dir, ENTITIES), folders, run_id, audit)
     silver = read_silver(spark, folders)
+    if "data_quality" in todo or "gold_materialization" in todo:
+        # Gold's files are written once, from this run's Silver: quality checks
+        # the written fact and the Gold stage publishes the same files. A
+        # failure here is the Gold stage's failure.
+        _audited(audit, run_id, "gold_materialization",
+                 lambda: write_star(spark, silver, folders.root))
     if "data_quality" in todo:
-        quality_stage(spark, silver, folders, run_id, audit, as_of)
+        fact = spark.read.parquet(folders.gold("fact_results_lineage"))
+        quality_stage(spark, silver, fact, folders, run_id, audit, as_of)
     if "gold_materialization" in todo:
-        gold_stage(spark, silver, folders, run_id, audit, schema)
+        gold_stage(spark, None, folders, run_id, audit, schema)
     return run_id
 
 

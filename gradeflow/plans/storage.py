@@ -92,20 +92,23 @@ def run_dir(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={path_segment(run_id)}"
 
 
-def write_run_output(df: DataFrame, root: str, run_id: str, name: str) -> int:
+def write_run_output(df: DataFrame, root: str, run_id: str, name: str,
+                     rows: int | None = None) -> int:
     """Write one quarantine output of a run; returns its rows.
 
     Outputs with no rows are not written, but an earlier output of the same run
     is overwritten with the empty result so that a rerun never leaves stale rows.
+    ``rows``, when the caller already counted them, saves a pass over the data.
     """
     spark = df.sparkSession
     path = f"{run_dir(root, run_id)}/{name}"
-    if df.isEmpty():
+    empty = df.isEmpty() if rows is None else rows == 0
+    if empty:
         if read_optional(spark, path) is not None:
             overwrite(df, path)
         return 0
     overwrite(df, path)
-    return spark.read.parquet(path).count()
+    return spark.read.parquet(path).count() if rows is None else rows
 
 
 def append_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
@@ -163,6 +166,17 @@ def publish_table(df: DataFrame, name: str, path: str, schema: str = "gold") ->
      .saveAsTable(f"{schema}.{name}"))
 
 
+def register_table(spark: SparkSession, name: str, path: str, schema: str = "gold") -> None:
+    """Point catalog table ``schema.name`` at Parquet files already written at ``path``.
+
+    The old definition is dropped first; tables are external, so dropping one
+    never deletes files.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+    spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+
+
 def publish(tables: dict[str, DataFrame], root: str, schema: str = "gold") -> None:
     """Publish several tables, each under ``<root>/<name>``."""
     for name, df in tables.items():
