@@ -1,0 +1,55 @@
+"""The workbook decoder on a small hand-built workbook.
+
+The workbook and its cells are made up for this test.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+
+from gradeflow.sources.xlsx import decode_files, decode_workbook
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def tiny_workbook() -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   '<sheet name=" Students" sheetId="1" r:id="rId1"/>'
+                   '<sheet name="Notes" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/>'
+                   f'<Relationship Id="rId2" Type="{REL}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
+                   '</Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}"><si><t>Student ID</t></si>'
+                   '<si><r><t>Sc</t></r><r><t>ore</t></r></si><si><t>s1</t></si></sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
+                   '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2" t="b"><v>1</v></c>'
+                   '<c r="C2"><v>80.0</v></c></row>'
+                   '<row r="4"><c r="A4" t="inlineStr"><is><t>s2</t></is></c><c r="B4" t="e">'
+                   '<v>#N/A</v></c><c r="C4"><v>72.5</v></c></row>'
+                   '</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>')
+    return buf.getvalue()
+
+
+def test_decode_cells():
+    rows = list(decode_workbook(tiny_workbook()))
+    assert rows == [
+        (" Students", 0, 0, ["Student ID", None, "Score"]),
+        (" Students", 0, 1, ["s1", "TRUE", "80"]),
+        (" Students", 0, 3, ["s2", None, "72.5"]),
+    ]
+
+
+def test_decode_files_on_executors(spark):
+    files = spark.createDataFrame([("in/a.xlsx", tiny_workbook())], "path string, content binary")
+    out = decode_files(files).orderBy("row_index").collect()
+    assert [(r["source_file"], r["sheet_index"], r["row_index"]) for r in out] == [
+        ("in/a.xlsx", 0, 0), ("in/a.xlsx", 0, 1), ("in/a.xlsx", 0, 3)]
+    assert out[1]["cells"] == ["s1", "TRUE", "80"]
