@@ -18,73 +18,89 @@ from gradeflow.sources.tables import read_entity
 # Reports -------------------------------------------------------------------
 
 def avg_score_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean score per school name (schools sharing a name merge), highest first."""
     g = gold_layers(spark, source_dir)
     return reports.avg_score_by_school(g.fact, g.dim("dim_school"))
 
 
 def grade_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result rows per grading group, the unmatched level as its own group."""
     return reports.grade_distribution(gold_layers(spark, source_dir).fact)
 
 
 def top_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten students (id and name spelling) with the highest mean score."""
     g = gold_layers(spark, source_dir)
     return reports.top_students(g.fact, g.dim("dim_student"))
 
 
 def teacher_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean score per teacher name over every assignment row, highest first."""
     g = gold_layers(spark, source_dir)
     return reports.teacher_effectiveness(g.fact, g.dim("dim_teacher"))
 
 
 def school_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentage of results scoring at least the pass mark per school name."""
     g = gold_layers(spark, source_dir)
     return reports.school_pass_rate(g.fact, g.dim("dim_school"))
 
 
 def test_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and sample deviation of scores per test name, hardest first."""
     g = gold_layers(spark, source_dir)
     return reports.test_difficulty(g.fact, g.dim("dim_test"))
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean score per calendar month of the exam date, in time order."""
     return reports.monthly_trend(gold_layers(spark, source_dir).fact)
 
 
 def school_report_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school id: results, distinct students, mean score and pass rate."""
     g = gold_layers(spark, source_dir)
     return reports.school_report_card(g.fact, g.dim("dim_school"))
 
 
 def school_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results and mean score per school id and exam month."""
     return reports.school_monthly_trend(gold_layers(spark, source_dir).fact)
 
 
 def teacher_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per teacher id: results, mean score and pass rate."""
     return reports.teacher_pass_rate(gold_layers(spark, source_dir).fact)
 
 
 def top_students_per_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best students by mean score within each school."""
     return reports.top_students_per_school(gold_layers(spark, source_dir).fact)
 
 
 def score_percentile_by_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of scores per test."""
     return reports.score_percentile_by_test(gold_layers(spark, source_dir).fact)
 
 
 def student_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each student's change in mean score between first and last exam day."""
     return reports.student_progress(gold_layers(spark, source_dir).fact, DEFAULT_AS_OF)
 
 
 def municipality_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results and mean score per school, per municipality and in total."""
     g = gold_layers(spark, source_dir)
     return reports.municipality_rollup(g.fact, g.dim("dim_school"))
 
 
 def subject_pass_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass rate per school and subject."""
     return reports.subject_pass_matrix(gold_layers(spark, source_dir).fact_tests)
 
 
 def score_outlier_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results more than three sample deviations from their test's mean."""
     return reports.score_outliers(gold_layers(spark, source_dir).fact)
 
 
@@ -97,46 +113,56 @@ def _dimension(spark: SparkSession, source_dir: str, entity: str, key: str) -> D
 
 
 def dim_student(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_student: Silver students with a dense surrogate student_key."""
     return _dimension(spark, source_dir, "students", "student_key")
 
 
 def dim_teacher(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_teacher: Silver teaching assignments with a dense teacher_key."""
     return _dimension(spark, source_dir, "teachers", "teacher_key")
 
 
 def dim_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_school: Silver schools with a dense school_key."""
     return _dimension(spark, source_dir, "schools", "school_key")
 
 
 def dim_grading_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_grading_group: Silver grading bands with a dense grading_group_key."""
     return _dimension(spark, source_dir, "grading_groups", "grading_group_key")
 
 
 def dim_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_test: Silver test details keyed by test_id with a dense test_key."""
     from gradeflow.operators.star import dim_test as build
     return build(cleaning.silver_entity(read_entity(spark, source_dir, "test_details"),
                                         "test_details"))
 
 
 def fact_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """fact_tests: Silver tests with their details and band key, numbered densely."""
     return gold_layers(spark, source_dir).fact_tests
 
 
 def fact_test_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """fact_test_results: natural ids, dimension keys, exam date and score per fact row."""
     return gold_layers(spark, source_dir).fact
 
 
 # Cleaning ------------------------------------------------------------------
 
 def required_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every input row with whether its required id is present."""
     return cleaning.required_split(layers(spark, source_dir).raw)
 
 
 def dedupe_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct test data tuples with the earliest arrival's lineage and copy count."""
     return cleaning.dedupe(read_entity(spark, source_dir, "tests"), copies="copies")
 
 
 def schema_guard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each entity, whether each column its rules and joins need is present."""
     rows = cleaning.schema_guard(layers(spark, source_dir).raw)
     return spark.createDataFrame(rows, "entity string, column_name string, present boolean")
 
@@ -149,34 +175,41 @@ def _checked(spark: SparkSession, source_dir: str):
 
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null values in the key columns the completeness rule checks."""
     return quality.null_counts(gold_layers(spark, source_dir).silver)
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Id values held by two or more Silver rows."""
     return quality.repeated_ids(gold_layers(spark, source_dir).silver)
 
 
 def dq_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teaching assignments whose composite key has a null part or repeats."""
     return quality.composite_key_failures(
         cleaning.silver_entity(read_entity(spark, source_dir, "teachers"), "teachers"))
 
 
 def dq_valid_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assessment date texts that are missing, unparseable or in the future."""
     tests = cleaning.silver_entity(read_entity(spark, source_dir, "tests"), "tests")
     return quality.invalid_dates(tests, as_of=DEFAULT_AS_OF)
 
 
 def dq_score_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result rows whose score is missing or outside its level's band."""
     g = gold_layers(spark, source_dir)
     return quality.score_range_failures(g.fact, g.silver["grading_groups"])
 
 
 def dq_global_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores outside the overall range of the bands the results use."""
     g = gold_layers(spark, source_dir)
     return quality.global_range(g.fact, g.silver["grading_groups"])
 
 
 def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null and repeated surrogate keys in every Gold table."""
     g = gold_layers(spark, source_dir)
     t = g.star.tables()
     keys = {"dim_student": "student_key", "dim_teacher": "teacher_key", "dim_school": "school_key",
@@ -186,6 +219,7 @@ def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result rows whose natural id is missing from its dimension."""
     g = gold_layers(spark, source_dir)
     d = g.star.dims
     return quality.foreign_key_report(g.fact, [
@@ -204,26 +238,31 @@ def _sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def workbook_all_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sheet's data cells by workbook, sheet, row and header position."""
     from gradeflow.sources import workbooks
     return workbooks.all_sheet_cells(_sheet_rows(spark, source_dir))
 
 
 def workbook_first_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first sheet's cells with lightly cleaned header names."""
     from gradeflow.sources import workbooks
     return workbooks.first_sheet_cells(_sheet_rows(spark, source_dir))
 
 
 def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standard column names of every sheet header and their collisions."""
     from gradeflow.sources import workbooks
     return workbooks.header_names(_sheet_rows(spark, source_dir))
 
 
 def route_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sheet's entity by name alias and whether the workbook uses it."""
     from gradeflow.sources import workbooks
     return workbooks.route_sheets(_sheet_rows(spark, source_dir))
 
 
 def sheet_tests_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed test rows from every workbook's used test sheet."""
     from gradeflow.sources import workbooks
     return workbooks.extract_tests(_sheet_rows(spark, source_dir))
 
@@ -231,34 +270,40 @@ def sheet_tests_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 # History and arrivals ------------------------------------------------------
 
 def resume_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each earlier run, the last stage done and the stage to restart from."""
     from gradeflow.operators import history
     from gradeflow.sources.tables import read_table
     return history.resume_points(read_table(spark, source_dir, "run_log"))
 
 
 def run_history_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stage: runs that reached it, succeeded, failed, were retried or skipped."""
     from gradeflow.operators import history
     from gradeflow.sources.tables import read_table
     return history.run_history(read_table(spark, source_dir, "run_log"))
 
 
 def changed_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upload listings where a workbook is new or changed."""
     from gradeflow.operators import history
     from gradeflow.sources.tables import read_table
     return history.changed_files(read_table(spark, source_dir, "file_manifest"))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school and arrival month: rows, rows over 30 days late, largest delay."""
     from gradeflow.operators import history
     return history.late_arrivals(read_entity(spark, source_dir, "tests"))
 
 
 def resent_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test results delivered in two or more workbooks."""
     from gradeflow.operators import history
     return history.resent_rows(read_entity(spark, source_dir, "tests"))
 
 
 def orphan_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids used by Silver tests that match no row of their entity."""
     s = gold_layers(spark, source_dir).silver
     return quality.orphan_ids(s["tests"], [
         ("student_id", s["students"], "student_id"), ("teacher_id", s["teachers"], "teacher_id"),
@@ -268,11 +313,13 @@ def orphan_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def student_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test student ids that miss a match only by case or surrounding space."""
     s = gold_layers(spark, source_dir).silver
     return quality.id_variants(s["tests"], s["students"])
 
 
 def teacher_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per teacher: assignments, schools, results and distinct students."""
     g = gold_layers(spark, source_dir)
     return reports.teacher_load(g.silver["teachers"], g.fact)
 
@@ -290,6 +337,7 @@ def _run(spark: SparkSession, purpose: str):
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load new or changed workbooks into Bronze and count rows per sheet."""
     from gradeflow.plans import stages
     from gradeflow.sources.tables import read_table
     folders, audit, run_id = _run(spark, "bronze")
@@ -298,12 +346,14 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write Silver, quarantine rejects, audit; rows in, rejected and kept per entity."""
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "silver")
     return stages.silver_stage(spark, layers(spark, source_dir).raw, folders, run_id, audit)
 
 
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the quality rules, quarantine failing rows, store verdicts per dataset."""
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "quality")
     g = gold_layers(spark, source_dir)
@@ -312,12 +362,14 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and publish the star schema; rows per Gold table."""
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "gold")
     return stages.gold_stage(spark, gold_layers(spark, source_dir).silver, folders, run_id, audit)
 
 
 def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run all stages under one run id and return that run's audit rows."""
     from gradeflow.plans import stages
     folders, _, run_id = _run(spark, "run")
     stages.run_pipeline(spark, source_dir, folders.root, run_id, DEFAULT_AS_OF)
@@ -350,6 +402,7 @@ def quarantine_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy sheet rows to a target twice; the second call finds it complete."""
     from gradeflow.plans import storage
     from gradeflow.sources.tables import read_table
     target = storage.fresh_dir(spark, "copy") + "/sheet_rows"
@@ -362,6 +415,7 @@ def write_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows of all entities stacked by column name, written to quarantine."""
     from gradeflow.plans import storage
     folders, _, run_id = _run(spark, "quarantine")
     stacked = cleaning.quarantine_union(layers(spark, source_dir).raw)
@@ -370,6 +424,7 @@ def quarantine_union(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_failed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every failing Silver or fact row with the names of the rules it fails."""
     from gradeflow.plans import storage
     folders, _, run_id = _run(spark, "quality")
     _, checked = _checked(spark, source_dir)
@@ -381,6 +436,7 @@ def dq_failed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict and failed rows per dataset and check, appended to the audit table."""
     _, audit, run_id = _run(spark, "quality")
     _, checked = _checked(spark, source_dir)
     report = quality.check_report(checked)
@@ -389,6 +445,7 @@ def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation counts per stage, entity, rule and column, appended to the audit."""
     _, audit, run_id = _run(spark, "quality")
     g, checked = _checked(spark, source_dir)
     report = quality.violations(checked, cleaning.rejected_rows(g.raw))
@@ -397,12 +454,14 @@ def dq_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def student_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current student table: one row per id, the latest arrival's name."""
     from gradeflow.plans import incremental, storage
     root = storage.fresh_dir(spark, "students")
     return incremental.upsert_students(spark, read_entity(spark, source_dir, "students"), root)
 
 
 def tests_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver tests appended batch by batch behind a loaded_at watermark."""
     from gradeflow.plans import incremental, storage
     appender = incremental.TestsAppender(spark, storage.fresh_dir(spark, "tests"))
     tests = read_entity(spark, source_dir, "tests")
@@ -414,6 +473,7 @@ def tests_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streams -------------------------------------------------------------------
 
 def stream_tests_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tests read as a stream, checked, split into Silver and quarantine."""
     from gradeflow.plans import storage
     from gradeflow.streaming import tests_stream
     root = storage.fresh_dir(spark, "stream-ingest")
@@ -422,6 +482,7 @@ def stream_tests_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_school_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running per-school totals kept by a streaming aggregation."""
     from gradeflow.plans import storage
     from gradeflow.streaming import tests_stream
     root = storage.fresh_dir(spark, "stream-totals")
@@ -430,6 +491,7 @@ def stream_school_running_totals(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results per exam day from a stream with a 30-day lateness watermark."""
     from gradeflow.plans import storage
     from gradeflow.streaming import tests_stream
     root = storage.fresh_dir(spark, "stream-days")
@@ -440,32 +502,38 @@ def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # Estimates, components and models -----------------------------------------
 
 def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct students per school."""
     from gradeflow.operators import insights
     return insights.approx_distinct_students(gold_layers(spark, source_dir).fact)
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of scores per test."""
     from gradeflow.operators import insights
     return insights.approx_score_quartiles(gold_layers(spark, source_dir).fact)
 
 
 def approx_heavy_schools(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools holding at least five percent of results, from a frequent-items summary."""
     from gradeflow.operators import insights
     return insights.heavy_schools(gold_layers(spark, source_dir).fact)
 
 
 def teacher_school_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of schools linked by shared teachers."""
     from gradeflow.operators import insights
     teachers = cleaning.silver_entity(read_entity(spark, source_dir, "teachers"), "teachers")
     return insights.school_components(teachers)
 
 
 def pass_risk_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each student's 2024 mean score passes, learned from history."""
     from gradeflow.operators import insights
     return insights.pass_risk(gold_layers(spark, source_dir).fact)
 
 
 def test_difficulty_irt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test difficulty from a Rasch model fitted jointly with student ability."""
     from gradeflow.operators import insights
     tests, _ = insights.rasch_fit(gold_layers(spark, source_dir).fact)
     return tests
