@@ -117,12 +117,15 @@ def write_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> d
     return out
 
 
-def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> None:
+def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str,
+               publishable: bool = True) -> None:
     """Write the dimensions and both facts under ``<root>/gold`` from Silver.
 
-    Each step reads the previous step's files, so the numbered fact is
-    computed from a materialised input and its two passes scan files rather
-    than re-deriving Silver.
+    Each step reads the previous step's files. The numbered fact makes two
+    passes over the enriched tests (bucket counts, then numbering); both scan
+    the stored Silver tests and join two small tables, which is cheaper than
+    writing the enriched rows out. ``publishable`` also writes
+    ``fact_test_results`` in its published column layout.
     """
     def put(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{root}/gold/{name}")
@@ -130,16 +133,16 @@ def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str) ->
 
     dims = {t: put(dimension(silver[e], e, k), t) for e, t, k in DIMENSIONS}
     dims["dim_test"] = put(dim_test(silver["test_details"]), "dim_test")
-    unkeyed = put(enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"]),
-                  "_fact_unkeyed")
+    unkeyed = enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"])
     facts = put(with_dense_key(unkeyed, "fact_test_key"), "fact_tests")
     results = put(fact_results_with_lineage(facts, dims), "fact_results_lineage")
-    put(results.select(*FACT_RESULT_COLUMNS), "fact_test_results")
+    if publishable:
+        put(results.select(*FACT_RESULT_COLUMNS), "fact_test_results")
 
 
 def build_layers(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> None:
     """Write Silver, the dimensions and both facts under ``root``."""
-    write_star(spark, write_silver(spark, raw, root), root)
+    write_star(spark, write_silver(spark, raw, root), root, publishable=False)
 
 
 def gold_layers(spark: SparkSession, source_dir: str) -> StoredLayers:
