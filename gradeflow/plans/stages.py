@@ -247,6 +247,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, root: str, run_id: str |
     run_id = run_id or str(uuid.uuid4())
     folders = Folders(root)
     audit = storage.AuditLog(spark, folders.audit)
+    audit.register()
     order = list(STAGES)
     todo = order[order.index(start_stage):]
     if "bronze_ingestion" in todo:

@@ -154,6 +154,19 @@ class AuditLog:
     def runs(self) -> DataFrame | None:
         return read_optional(self.spark, self.runs_path)
 
+    def register(self, schema: str = "audit") -> None:
+        """Create the three typed audit tables in the catalog if absent, over this log's folders.
+
+        Appends go to the same folders, so the tables show every row; a table
+        that already exists is left as it is.
+        """
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for name, cols, path in (("audit_pipeline_runs", AUDIT_RUNS_SCHEMA, self.runs_path),
+                                 ("audit_data_quality", AUDIT_QUALITY_SCHEMA, self.quality_path),
+                                 ("audit_dq_violations", AUDIT_VIOLATIONS_SCHEMA, self.violations_path)):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({cols}) USING parquet "
+                           f"LOCATION '{path}'")
+
 
 def publish_table(df: DataFrame, name: str, path: str, schema: str = "gold") -> None:
     """Replace a catalog table's data and definition; its Parquet files live at ``path``.

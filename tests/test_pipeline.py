@@ -49,6 +49,8 @@ def test_full_run_and_resume(spark, small):
     assert [(r["stage"], r["status"]) for r in audit] == [
         ("bronze_ingestion", "SUCCESS"), ("silver_transform", "SUCCESS"),
         ("data_quality", "SUCCESS"), ("gold_materialization", "SUCCESS")]
+    spark.sql("REFRESH TABLE audit.audit_pipeline_runs")
+    assert spark.table("audit.audit_pipeline_runs").filter(F.col("run_id") == run_id).count() == 4
     gold = {t: spark.table(f"gold.{t}").count() for t in ("dim_student", "fact_tests")}
     # A second run of unchanged workbooks skips Bronze; publishing again does not double rows.
     stages.run_pipeline(spark, small, root, "run-2")
