@@ -8,6 +8,7 @@ the given tables, so their work grows with the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeflow.domain import DEFAULT_AS_OF, LEVEL_ID
 from gradeflow.operators import cleaning, quality, reports
@@ -388,19 +389,32 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the run's rejected Silver rows and each dataset's failing rows; list what has rows."""
+    """Write the run's quarantine outputs; rows written per output with rows."""
     from gradeflow.plans import storage
     folders, _, run_id = _run(spark, "quarantine")
     g = gold_layers(spark, source_dir)
-    outputs = {"invalid_records": cleaning.quarantine_union(g.raw)}
-    for c in quality.check_all(g.silver, g.star.fact_results_lineage, DEFAULT_AS_OF):
-        if c.rules:
-            outputs[f"{c.dataset}_dq_failed"] = c.frame.filter(c.any_failed()).select(*c.data().columns)
-    written = [(name, storage.write_run_output(df, folders.quarantine, run_id, name))
-               for name, df in outputs.items()]
+    rejected = cleaning.quarantine_union(g.raw)
+    written = [("invalid_records",
+                storage.write_run_output(rejected, folders.quarantine, run_id, "invalid_records"))]
+    checked = quality.check_all(g.silver, g.star.fact_results_lineage, DEFAULT_AS_OF)
+    written += [(f"{c.dataset}_dq_failed", n) for c, n in _write_failing(checked, folders, run_id)]
     return spark.createDataFrame([w for w in written if w[1] > 0], "name string, rows_written long")
 
 
+def _write_failing(checked, folders, run_id):
+    """Copy each dataset's failing rows to the run's quarantine; one count pass per dataset."""
+    from gradeflow.plans import storage
+    out = []
+    for c in checked:
+        if not c.rules:
+            continue
+        failed = c.frame.agg(F.count_if(c.any_failed())).first()[0]
+        failing = c.frame.filter(c.any_failed()).select(*c.data().columns)
+        out.append((c, storage.write_run_output(failing, folders.quarantine, run_id,
+                                                f"{c.dataset}_dq_failed", rows=failed)))
+    return out
+
+
 def write_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy sheet rows to a target twice; the second call finds it complete."""
     from gradeflow.plans import storage
@@ -425,13 +439,9 @@ def quarantine_union(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_failed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every failing Silver or fact row with the names of the rules it fails."""
-    from gradeflow.plans import storage
     folders, _, run_id = _run(spark, "quality")
     _, checked = _checked(spark, source_dir)
-    for c in checked:
-        if c.rules:
-            storage.write_run_output(c.frame.filter(c.any_failed()).select(*c.data().columns),
-                                     folders.quarantine, run_id, f"{c.dataset}_dq_failed")
+    _write_failing(checked, folders, run_id)
     return quality.failed_rows(checked)
 
 
