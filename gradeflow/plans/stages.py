@@ -77,10 +77,12 @@ def bronze_stage(spark: SparkSession, sheet_rows: DataFrame, folders: Folders, r
                  audit: storage.AuditLog, manifest: DataFrame | None = None) -> DataFrame:
     """Load every new or changed workbook's sheet rows into Bronze; skip unchanged ones.
 
-    A workbook is unchanged when its path, size and modification time (from the
-    upload listing, when given) and its content fingerprint match its last load.
-    Bronze is partitioned by workbook and only the loaded workbooks' partitions
-    are replaced. Returns per-sheet row counts of the loaded workbooks.
+    A workbook is unchanged when its content fingerprint (and, when an upload
+    listing is given, its size and modification time) match its last load.
+    Bronze is append-only: each run writes its loaded workbooks into its own
+    ``load_id`` folder (overwritten if the same run is repeated), and a
+    workbook's current rows are those of its latest load (``current_bronze``).
+    Returns per-sheet row counts of the loaded workbooks.
     """
     stage = "bronze_ingestion"
 
@@ -105,49 +107,72 @@ def bronze_stage(spark: SparkSession, sheet_rows: DataFrame, folders: Folders, r
                 & F.col("modified_at").eqNullSafe(F.col("_l.modified_at"))
             todo = (versions.join(last, "source_file", "left")
                     .filter(F.col("_l").isNull() | ~same).drop("_l"))
+        # One row per workbook: small next to the rows it selects.
+        todo = todo.checkpoint()
         files = todo.select("source_file")
         chosen = sheet_rows.join(files, "source_file", "left_semi")
         summary = workbooks.sheet_summary(chosen)
         if files.isEmpty():
             audit.record(run_id, stage, "SKIPPED", 0)
             return summary
-        (workbooks.bronze_rows(chosen).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-         .parquet(folders.bronze))
+        load_dir = f"{folders.bronze}/load_id={storage.path_segment(run_id)}"
+        workbooks.bronze_rows(chosen).write.mode("overwrite").parquet(load_dir)
+        written = spark.read.parquet(load_dir).count()
         storage.append_frame(todo.select("source_file", "rows", "fingerprint", "size_bytes",
                                          "modified_at", F.lit(run_id).alias("run_id"),
+                                         F.lit(storage.path_segment(run_id)).alias("load_id"),
                                          F.lit(storage.utc_now().isoformat(sep=" "))
                                          .cast("timestamp_ntz").alias("loaded_at")),
                              folders.bronze_loads)
-        written = spark.read.parquet(folders.bronze).join(files, "source_file", "left_semi").count()
         audit.record(run_id, stage, "SUCCESS", written)
         return summary
 
     return _audited(audit, run_id, stage, body)
 
 
+def current_bronze(spark: SparkSession, folders: Folders) -> DataFrame:
+    """Each workbook's rows from its latest load."""
+    loads = spark.read.parquet(folders.bronze_loads)
+    latest = loads.groupBy("source_file").agg(F.max_by("load_id", "loaded_at").alias("load_id"))
+    return spark.read.parquet(folders.bronze).join(latest, ["source_file", "load_id"], "left_semi")
+
+
 # Silver --------------------------------------------------------------------
 
 def silver_stage(spark: SparkSession, raw: dict[str, DataFrame], folders: Folders, run_id: str,
                  audit: storage.AuditLog) -> DataFrame:
-    """Reject rows missing the required id, drop repeats, quarantine rejects, write Silver."""
+    """Reject rows missing the required id, drop repeats, quarantine rejects, write Silver.
+
+    Input and rejected counts of all six entities come from one aggregate.
+    """
     stage = "silver_transform"
 
     def body():
-        counts = []
+        stats_parts = [raw[e].agg(F.count(F.lit(1)).alias("input_rows"),
+                                  F.count_if(cleaning.invalid_flag(raw[e], cleaning.REQUIRED_COLUMN[e]))
+                                  .alias("rejected_rows")).select(F.lit(e).alias("entity"), "*")
+                       for e in ENTITIES]
+        stats_df = stats_parts[0]
+        for part in stats_parts[1:]:
+            stats_df = stats_df.unionByName(part)
+        stats = {r["entity"]: (r["input_rows"], r["rejected_rows"]) for r in stats_df.collect()}
         for entity in ENTITIES:
             df = raw[entity]
             silver = cleaning.silver_entity(df, entity)
             storage.overwrite(silver.select(*cleaning.entity_columns(entity, silver)),
                               folders.silver(entity))
-            stats = df.agg(F.count(F.lit(1)).alias("input_rows"),
-                           F.count_if(cleaning.invalid_flag(df, cleaning.REQUIRED_COLUMN[entity]))
-                           .alias("rejected_rows")).first()
-            written = spark.read.parquet(folders.silver(entity)).count()
-            counts.append((entity, stats["input_rows"], stats["rejected_rows"], written))
-        rejected = cleaning.quarantine_union(raw)
-        storage.write_run_output(rejected, folders.quarantine, run_id, "invalid_records")
-        required = quality.required_violations(cleaning.rejected_rows(raw)).collect()
+        kept_parts = [spark.read.parquet(folders.silver(e)).select(F.lit(e).alias("entity"))
+                      for e in ENTITIES]
+        kept_df = kept_parts[0]
+        for part in kept_parts[1:]:
+            kept_df = kept_df.unionByName(part)
+        kept = {r["entity"]: r["count"] for r in kept_df.groupBy("entity").count().collect()}
+        counts = [(e, stats[e][0], stats[e][1], kept.get(e, 0)) for e in ENTITIES]
+        rejected_total = sum(c[2] for c in counts if cleaning.REQUIRED_COLUMN[c[0]] is not None)
+        storage.write_run_output(cleaning.quarantine_union(raw), folders.quarantine, run_id,
+                                 "invalid_records", rows=rejected_total)
+        required = [("silver_transform", e, "required", cleaning.REQUIRED_COLUMN[e], n)
+                    for e, _, n, _ in counts if cleaning.REQUIRED_COLUMN[e] is not None and n > 0]
         if required:
             audit.record_frame(spark.createDataFrame(required, quality.VIOLATION_SCHEMA), run_id,
                                audit.violations_path)
