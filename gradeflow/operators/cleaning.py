@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.domain import (DATA_COLUMNS, ENTITIES, LEVEL_ID, LEVEL_ID_ALT, LINEAGE,
@@ -52,19 +52,18 @@ def dedupe(df: DataFrame, copies: str | None = None) -> DataFrame:
     """Rows equal in all data columns count once, keeping the earliest arrival's lineage.
 
     Equality treats nulls as equal, keeps text exact and reads NaN as null.
-    Rows are hashed on their data columns and each tuple's rows are ranked by
-    arrival inside its partition: one shuffle and one sort, with no map-side
-    sort of the whole input. Exact repeats are few, so combining them before the
-    shuffle would save little.
+    The earliest lineage is the least (loaded_at, source_file, sheet_name,
+    row_number). The aggregation combines map-side, so even a tuple delivered
+    millions of times leaves each task as one row; no single task ever holds
+    all of a hot tuple's rows.
     """
     df = normalise_values(df)
     keys = data_columns(df)
-    tuple_rows = Window.partitionBy(*keys)
-    ranked = df.withColumn("_rank", F.row_number().over(
-        tuple_rows.orderBy(*[F.col(c).asc_nulls_first() for c in LINEAGE])))
-    if copies:
-        ranked = ranked.withColumn(copies, F.count(F.lit(1)).over(tuple_rows))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    earliest = F.min(F.struct(*[F.col(c) for c in LINEAGE])).alias("_first")
+    aggs = [earliest] + ([F.count(F.lit(1)).alias(copies)] if copies else [])
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col("_first." + c).alias(c) for c in LINEAGE],
+                      *([copies] if copies else []))
 
 
 def silver_entity(df: DataFrame, entity: str) -> DataFrame:
