@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.plans import incremental, stages, storage
 from gradeflow.sources.tables import read_entity, read_table
+from gradeflow.sources.workbooks import bronze_rows
 from gradeflow.streaming import tests_stream
 from tests.conftest import as_bag
 
@@ -117,3 +118,22 @@ def test_no_python_evaluation_in_gold_plans(spark, small):
     from gradeflow.plans.layers import layers
     plan = layers(spark, small).fact._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_bronze_reloads_only_changed_workbooks(spark, small):
+    rows = read_table(spark, small, "sheet_rows")
+    first_file = rows.agg(F.min("source_file")).first()[0]
+    folders = stages.Folders(scratch())
+    audit = storage.AuditLog(spark, folders.audit)
+    stages.bronze_stage(spark, rows, folders, "load-1", audit)
+    # The same rows again: nothing to load.
+    stages.bronze_stage(spark, rows, folders, "load-2", audit)
+    # One workbook loses its last row (a made-up change); only it is reloaded.
+    last = rows.filter(F.col("source_file") == first_file).agg(F.max("row_index")).first()[0]
+    changed = rows.filter(~((F.col("source_file") == first_file) & (F.col("row_index") == last)))
+    summary = stages.bronze_stage(spark, changed, folders, "load-3", audit)
+    assert {r["source_file"] for r in summary.collect()} == {first_file}
+    status = {r["run_id"]: r["status"] for r in audit.runs().collect()}
+    assert status == {"load-1": "SUCCESS", "load-2": "SKIPPED", "load-3": "SUCCESS"}
+    current = stages.current_bronze(spark, folders)
+    assert current.count() == bronze_rows(changed).count()
