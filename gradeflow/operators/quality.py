@@ -331,3 +331,24 @@ def id_variants(tests: DataFrame, students: DataFrame, col: str = "student_id")
     return (candidates.withColumn("_fold", F.lower(strip(col))).join(folded, "_fold")
             .select(F.col(col).alias("test_student_id"), F.col("student_id_match").alias("student_id"),
                     "rows"))
+
+
+def level_disagreement(fact: DataFrame, grading_groups: DataFrame) -> DataFrame:
+    """Results scored outside their filed level's band, by the level whose band fits the score.
+
+    Bands are the tightest per level (as the score-range rule uses them). Each
+    disagreeing result is range-joined to every level whose band contains its
+    score; a score no band contains keeps a null fitting level. The bands are
+    one row per level, so they are broadcast to the results.
+    """
+    bands = level_bands(grading_groups)
+    scored = fact.filter(F.col("standard_score").isNotNull() & ~F.isnan("standard_score")
+                         & F.col(LEVEL_ID).isNotNull())
+    outside = with_band(scored, grading_groups).filter(
+        flag((F.col("standard_score") < F.col("_low")) | (F.col("standard_score") > F.col("_high"))))
+    fits = bands.select(F.col(LEVEL_ID).alias("fitting_level_id"), F.col("_low").alias("_fl"),
+                        F.col("_high").alias("_fh"))
+    s = F.col("standard_score")
+    inside = (F.col("_fl").isNull() | (s >= F.col("_fl"))) & (F.col("_fh").isNull() | (s <= F.col("_fh")))
+    return (outside.select(LEVEL_ID, "standard_score").join(F.broadcast(fits), inside, "left")
+            .groupBy(LEVEL_ID, "fitting_level_id").agg(F.count(F.lit(1)).alias("rows")))

@@ -209,6 +209,12 @@ def dq_global_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.global_range(g.fact, g.silver["grading_groups"])
 
 
+def level_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results outside their filed level's band, by the level whose band fits the score."""
+    g = gold_layers(spark, source_dir)
+    return quality.level_disagreement(g.fact, g.silver["grading_groups"])
+
+
 def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null and repeated surrogate keys in every Gold table."""
     g = gold_layers(spark, source_dir)

@@ -671,3 +671,13 @@ SELECT school_id, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE standard_score IS NOT NULL AND NOT isnan(standard_score)) AS scored_rows,
        {_r2('AVG(standard_score) FILTER (WHERE NOT isnan(standard_score))')} AS avg_score
 FROM d GROUP BY school_id"""
+
+LEVEL_DISAGREEMENT = _with("""
+, o AS (
+  SELECT f.assessement_level_id, f.standard_score FROM f
+  JOIN bands b ON f.assessement_level_id = b.assessement_level_id
+  WHERE f.standard_score IS NOT NULL AND (f.standard_score < b.lo OR f.standard_score > b.hi))
+SELECT o.assessement_level_id, b.assessement_level_id AS fitting_level_id, COUNT(*) AS rows
+FROM o LEFT JOIN bands b
+  ON (b.lo IS NULL OR o.standard_score >= b.lo) AND (b.hi IS NULL OR o.standard_score <= b.hi)
+GROUP BY 1, 2""")
