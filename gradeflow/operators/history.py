@@ -152,11 +152,9 @@ def tests_batch_state(batch: DataFrame) -> DataFrame:
                                    F.count(F.lit(1)).alias("copies"))
 
 
-def merge_tests_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    new = tests_batch_state(batch)
-    if current is None:
-        return new
-    keys = [c for c in new.columns if c not in ("first_loaded_at", "last_loaded_at", "copies")]
-    return current.unionByName(new).groupBy(*keys).agg(
+def combine_arrivals(states: DataFrame) -> DataFrame:
+    """Merge per-batch arrival counts of test tuples into one row per tuple."""
+    keys = [c for c in states.columns if c not in ("first_loaded_at", "last_loaded_at", "copies")]
+    return states.groupBy(*keys).agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"), F.sum("copies").alias("copies"))

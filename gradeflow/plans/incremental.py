@@ -111,10 +111,7 @@ class TestsAppender:
         """One row per distinct tuple with first and last arrival and its copies."""
         silver = self.spark.read.parquet(self._path("silver"))
         keys = [c for c in silver.columns if c != "first_loaded_at"]
-        arrivals = self.spark.read.parquet(self._path("arrivals"))
-        agg = arrivals.groupBy(*keys).agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                                          F.max("last_loaded_at").alias("last_loaded_at"),
-                                          F.sum("copies").alias("copies"))
+        agg = history.combine_arrivals(self.spark.read.parquet(self._path("arrivals")))
         return silver.select(*keys).join(agg, _null_safe_cond(silver, agg, keys)).select(
             *[silver[k] for k in keys], "first_loaded_at", "last_loaded_at", "copies")
 

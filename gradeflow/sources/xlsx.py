@@ -123,8 +123,3 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
     return decode_files(files)
-
-
-def first_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Only each workbook's first sheet."""
-    return rows.filter("sheet_index = 0")
