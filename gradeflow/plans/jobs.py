@@ -346,10 +346,11 @@ def _run(spark: SparkSession, purpose: str):
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load new or changed workbooks into Bronze and count rows per sheet."""
     from gradeflow.plans import stages
-    from gradeflow.sources.tables import read_table
+    from gradeflow.sources.tables import read_optional, read_table, table_path
     folders, audit, run_id = _run(spark, "bronze")
+    manifest = read_optional(spark, table_path(source_dir, "file_manifest"))
     return stages.bronze_stage(spark, read_table(spark, source_dir, "sheet_rows"), folders, run_id,
-                               audit)
+                               audit, manifest)
 
 
 def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from gradeflow.operators import cleaning, quality
 from gradeflow.plans import storage
 from gradeflow.plans.layers import write_star
 from gradeflow.sources import workbooks
-from gradeflow.sources.tables import read_entities, read_optional, read_table
+from gradeflow.sources.tables import read_entities, read_optional, read_table, table_path
 
 
 @dataclass
@@ -276,7 +276,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, root: str, run_id: str |
     order = list(STAGES)
     todo = order[order.index(start_stage):]
     if "bronze_ingestion" in todo:
-        manifest = None
+        manifest = read_optional(spark, table_path(source_dir, "file_manifest"))
         bronze_stage(spark, read_table(spark, source_dir, "sheet_rows"), folders, run_id, audit,
                      manifest)
     if "silver_transform" in todo:
