@@ -508,7 +508,7 @@ def stream_school_running_totals(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Results per exam day from a stream with a 30-day lateness watermark."""
+    """Results per exam day from a stream; rows over 30 days late are dropped."""
     from gradeflow.plans import storage
     from gradeflow.streaming import tests_stream
     root = storage.fresh_dir(spark, "stream-days")

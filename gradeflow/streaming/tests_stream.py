@@ -24,12 +24,20 @@ ARRIVAL_DELAY = "1 day"
 
 def read_tests_stream(spark: SparkSession, source_dir: str, name: str = "tests",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The folder's ``<name>.parquet`` files as a stream with the batch table's schema."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``<name>.parquet`` of the folder as a stream with the batch table's schema.
+
+    The table may be one file or a folder of part files; new files arriving in
+    it are picked up, oldest first, ``max_files_per_trigger`` per micro-batch.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    single_file = all(f.rstrip("/").endswith(f"/{name}.parquet") for f in batch.inputFiles())
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    return reader.parquet(path)
 
 
 def unique_arrivals(stream: DataFrame) -> DataFrame:
@@ -116,39 +124,47 @@ def current_totals(spark: SparkSession, root: str) -> DataFrame:
         round2(F.try_divide(F.col("score_sum"), F.col("scored_rows"))).alias("avg_score")))
 
 
-def exam_day_counts(spark: SparkSession, source_dir: str, root: str, lateness: str = "30 days",
-                    as_of=DEFAULT_AS_OF) -> None:
-    """Count arriving results per exam day; rows later than ``lateness`` behind the
-    newest exam day seen are dropped by the watermark.
+def exam_day_counts(spark: SparkSession, source_dir: str, root: str, lateness_days: int = 30,
+                    as_of=DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> None:
+    """Count arriving results per exam day, dropping rows more than ``lateness_days``
+    older than the newest exam day seen in earlier micro-batches.
 
-    Only rows with a valid, non-future exam date take part, so a mistyped future
-    date cannot push the watermark ahead. Each micro-batch writes the days it
-    updated; the newest count of each day is its current count.
+    Only rows with a valid, non-future exam date take part, so a mistyped
+    future date cannot move the allowance. Each micro-batch writes its day
+    counts and the newest exam day seen so far into folders named by its batch
+    id; a replayed batch overwrites its own folders and reads only earlier
+    ones, so a restart neither loses nor double-counts rows.
     """
-    rows = read_tests_stream(spark, source_dir)
-    exam = parse_day_first("assessment_date")
-    dated = (rows.withColumn("exam_date", exam)
+    rows = unique_arrivals(read_tests_stream(spark, source_dir,
+                                             max_files_per_trigger=max_files_per_trigger))
+    dated = (rows.withColumn("exam_date", parse_day_first("assessment_date"))
              .filter(F.col("exam_date").isNotNull() & (F.col("exam_date") <= as_of_date(as_of)))
-             .withColumn("exam_ts", F.col("exam_date").cast("timestamp")))
-    # One watermark, on the exam day: copies share it, so they are recognised
-    # within the same allowance that drops late rows.
-    counts = (dated.withWatermark("exam_ts", lateness)
-              .dropDuplicatesWithinWatermark(list(LINEAGE))
-              .groupBy(F.window("exam_ts", "1 day").alias("day"))
-              .agg(F.count(F.lit(1)).alias("results")))
+             .select("exam_date"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date(F.col("day.start")).alias("exam_date"), "results")
+        session = batch.sparkSession
+        progress = read_optional(session, f"{root}/progress")
+        newest = None
+        if progress is not None:
+            newest = (progress.filter(F.col("batch_id") < batch_id)
+                      .agg(F.max("newest_exam")).first()[0])
+        kept = batch
+        if newest is not None:
+            kept = batch.filter(F.col("exam_date") >= F.date_sub(F.lit(newest), lateness_days))
+        (kept.groupBy("exam_date").agg(F.count(F.lit(1)).alias("results"))
          .write.mode("overwrite").parquet(_batch_dir(f"{root}/day_counts", batch_id)))
+        seen = batch.agg(F.max("exam_date")).first()[0]
+        top = max([d for d in (newest, seen) if d is not None], default=None)
+        session.createDataFrame([(top,)], "newest_exam date").coalesce(1).write.mode("overwrite") \
+            .parquet(_batch_dir(f"{root}/progress", batch_id))
 
-    (counts.writeStream.outputMode("update").foreachBatch(write)
-     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
-     .start().awaitTermination())
+    (dated.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def current_day_counts(spark: SparkSession, root: str) -> DataFrame:
     updates = read_optional(spark, f"{root}/day_counts")
     if updates is None:
         return spark.createDataFrame([], "exam_date date, results long")
-    return (updates.groupBy("exam_date").agg(F.max_by("results", "batch_id").alias("results"))
+    return (updates.groupBy("exam_date").agg(F.sum("results").alias("results"))
             .orderBy("exam_date"))
