@@ -10,8 +10,10 @@ input files; a changed input gets a new build.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,16 @@ class StoredLayers:
         return self._read(f"gold/{name}")
 
 
+def code_version() -> str:
+    """A fingerprint of this package's source, so a changed library never reuses an old build."""
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def input_version(spark: SparkSession, source_dir: str, entities=ENTITIES) -> str:
     """A fingerprint of the input files: path, size and modification time of each.
 
@@ -148,12 +160,13 @@ def build_layers(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> N
 def gold_layers(spark: SparkSession, source_dir: str) -> StoredLayers:
     """Silver and Gold for this input, built on first use and read back afterwards.
 
-    The build folder is named by the input version; a completion marker written
+    The build folder is named by the code and input versions; a completion marker written
     after the last table tells a finished build from an interrupted one, which
     is simply built again.
     """
     from gradeflow.plans.storage import is_complete, mark_complete, shared_dir
-    root = f"{shared_dir(spark)}/gradeflow/layers/{input_version(spark, source_dir)}"
+    version = f"{code_version()}-{input_version(spark, source_dir)}"
+    root = f"{shared_dir(spark)}/gradeflow/layers/{version}"
     if not is_complete(spark, root):
         build_layers(spark, read_entities(spark, source_dir, ENTITIES), root)
         mark_complete(spark, root)
