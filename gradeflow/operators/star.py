@@ -70,15 +70,30 @@ def least_key(dim: DataFrame, id_col: str, key: str, alias: str | None = None) -
     return dim.groupBy(id_col).agg(F.min(key).alias(key)).withColumnRenamed(id_col, alias or id_col)
 
 
+def lookup_key(fact: DataFrame, dim: DataFrame, id_col: str, key: str, spread: str) -> DataFrame:
+    """Add ``key``, the least surrogate key of the dimension rows with the row's id.
+
+    The join key is (id is null, id or the row's own ``spread`` value): a null
+    id can never equal a dimension key, whose flag is false, and null-id rows
+    spread evenly over the shuffle instead of all hashing to one task.
+    """
+    keys = least_key(dim, id_col, key).filter(F.col(id_col).isNotNull()).select(
+        F.struct(F.lit(False).alias("n"), F.col(id_col).alias("v")).alias("_jk"), key)
+    left_key = F.struct(F.col(id_col).isNull().alias("n"),
+                        F.coalesce(F.col(id_col), F.col(spread).cast("string")).alias("v"))
+    return fact.withColumn("_jk", left_key).join(keys, "_jk", "left").drop("_jk")
+
+
 def fact_results_with_lineage(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """fact_test_results columns plus the tests row's lineage, for quality rules."""
     f = (fact.withColumn("test_id", F.col("assessment_type"))
          .withColumn("exam_date", parse_day_first("assessment_date"))
          .withColumn("score", F.col("standard_score")))
-    f = f.join(least_key(dims["dim_student"], "student_id", "student_key"), "student_id", "left")
-    f = f.join(least_key(dims["dim_teacher"], "teacher_id", "teacher_key"), "teacher_id", "left")
-    f = f.join(least_key(dims["dim_school"], "school_id", "school_key"), "school_id", "left")
-    f = f.join(least_key(dims["dim_test"], "test_id", "test_key"), "test_id", "left")
+    spread = "fact_test_key"
+    f = lookup_key(f, dims["dim_student"], "student_id", "student_key", spread)
+    f = lookup_key(f, dims["dim_teacher"], "teacher_id", "teacher_key", spread)
+    f = lookup_key(f, dims["dim_school"], "school_id", "school_key", spread)
+    f = lookup_key(f, dims["dim_test"], "test_id", "test_key", spread)
     groups = dims["dim_grading_group"].select("grading_group_key", "grading_group")
     f = f.join(groups, "grading_group_key", "left")
     return f.select(F.col("fact_test_key").alias("test_result_key"),

@@ -94,3 +94,19 @@ def test_reports_in_order(golden):
     assert rows(reports.monthly_trend(fact)) == [
         (dt.date(2024, 1, 1), 80.0), (dt.date(2024, 2, 1), 55.0), (dt.date(2024, 6, 1), 100.0),
         (dt.date(2099, 1, 1), 40.0), (None, 60.0)]
+
+
+def test_fact_keys_are_least_dimension_keys(golden):
+    dims = golden.star.dims
+    least = {}
+    for table, id_col, key in (("dim_student", "student_id", "student_key"),
+                               ("dim_teacher", "teacher_id", "teacher_key"),
+                               ("dim_school", "school_id", "school_key"),
+                               ("dim_test", "test_id", "test_key")):
+        for r in dims[table].collect():
+            cur = least.get((key, r[id_col]))
+            least[(key, r[id_col])] = r[key] if cur is None else min(cur, r[key])
+    for r in golden.fact.collect():
+        for id_col, key in (("student_id", "student_key"), ("teacher_id", "teacher_key"),
+                            ("school_id", "school_key"), ("test_id", "test_key")):
+            assert r[key] == least.get((key, r[id_col]))
