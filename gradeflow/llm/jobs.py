@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeflow.llm import simhash
+from gradeflow.llm import mixing, simhash
 from gradeflow.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources at weights 1, 2, 3, ... takes."""
+    taken = mixing.allot(read_table(spark, source_dir, "documents"), weights=(1, 2, 3))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"), "source", "copies", "finish")
