@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import mixing, simhash
+from gradeflow.llm import mixing, quality_rules, simhash
 from gradeflow.sources.tables import read_table
 
 
@@ -19,3 +19,9 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     taken = mixing.allot(read_table(spark, source_dir, "documents"), weights=(1, 2, 3))
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies", "finish")
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the base check and the learned rules keep it."""
+    return quality_rules.judge(read_table(spark, source_dir, "documents"),
+                               read_table(spark, source_dir, "labels"))
