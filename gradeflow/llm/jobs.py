@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import mixing, quality_rules, simhash
+from gradeflow.llm import contamination, mixing, quality_rules, simhash
 from gradeflow.sources.tables import read_table
 
 
@@ -25,3 +25,9 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of every document and whether the base check and the learned rules keep it."""
     return quality_rules.judge(read_table(spark, source_dir, "documents"),
                                read_table(spark, source_dir, "labels"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark's test items, with the items and how much of each is there."""
+    return contamination.find_test_items(read_table(spark, source_dir, "documents"),
+                                         read_table(spark, source_dir, "benchmark"))
