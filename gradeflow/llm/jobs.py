@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import contamination, mixing, quality_rules, simhash
+from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash
 from gradeflow.sources.tables import read_table
 
 
@@ -31,3 +31,11 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark's test items, with the items and how much of each is there."""
     return contamination.find_test_items(read_table(spark, source_dir, "documents"),
                                          read_table(spark, source_dir, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Every candidate for a credential in the documents, masked, with the forest's verdict."""
+    found = secrets.scan(read_table(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "word_at", F.substring("candidate", 1, 4).alias("starts_with"),
+                        F.sha2("candidate", 256).alias("candidate_sha256"), F.col("length").cast("int").alias("length"),
+                        "probability", (F.col("probability") >= threshold).alias("is_secret"))
