@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash
+from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash, warc
+from gradeflow.plans.storage import fresh_dir, utc_now
 from gradeflow.sources.tables import read_table
 
 
@@ -39,3 +40,14 @@ def secret_findings(spark: SparkSession, source_dir: str, threshold: float = 0.5
     return found.select(F.col("id").alias("doc_id"), "word_at", F.substring("candidate", 1, 4).alias("starts_with"),
                         F.sha2("candidate", 256).alias("candidate_sha256"), F.col("length").cast("int").alias("length"),
                         "probability", (F.col("probability") >= threshold).alias("is_secret"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages with repeated payloads stored once; what reading the archives back gives per page."""
+    pages = read_table(spark, source_dir, "pages").select(
+        F.col("page_id").alias("id"), F.col("url").alias("target_uri"), F.col("html").alias("payload"))
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(warc.deduplicate(pages), folder, date=f"{utc_now():%Y-%m-%dT%H:%M:%SZ}")
+    found = warc.resolve_revisits(warc.read_archives(spark, folder))
+    return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "target_uri")
