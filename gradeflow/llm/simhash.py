@@ -213,3 +213,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(classes, "code").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The documents that name their group of near copies, with all their columns.
+
+    Rows that share an id, or have none, go together if one of them is an extra
+    copy of another document.
+    """
+    extra = (near_duplicates(docs, id_col, text_col, **settings)
+             .filter(~F.col(id_col).eqNullSafe(F.col("component_id")))
+             .select(F.col(id_col).alias("_extra")).distinct())
+    return docs.join(extra, docs[id_col].eqNullSafe(extra["_extra"]), "left_anti")
