@@ -6,22 +6,22 @@ text, so a passage's score is the part of the item it accounts for, and one
 threshold serves items of any length.
 
 The search skips as block-max WAND does. The threshold never moves, so WAND's
-pivot is known beforehand: an item's most common terms, up to just under the
-threshold, cannot lift a passage over it, and only passages with one of the
-remaining terms are looked at. For those, the summed maxima of each block of
-items bound the scores in the block, and only blocks that can reach the threshold
-are scored. Nothing above the threshold is missed. Retrieved items are then
+pivots are known beforehand: an item's most common terms add up to a known part
+of the threshold, and the other terms, the pivots, must add the rest. Items lie
+in blocks, and each pivot has its largest weight in each block; their sum over a
+passage bounds the scores in the block, and only blocks that can reach the
+threshold are scored. Nothing above the threshold is missed. Retrieved items are then
 checked word by word: the passage must hold the item's five-word shingles, of
 its question and of its answer.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 8
+# Part of the threshold left to terms that are not pivots.
+COMMON_PART = 0.7
 # Items per index: a larger benchmark is searched index by index, so the size of
 # what is sent to the executors stays bounded.
 INDEX_ITEMS = 5_000
@@ -78,50 +80,53 @@ def read_item(key: object, question: str | None, answer: str | None = None) -> I
 
 
 class Index:
-    """BM25 weights of a bounded number of items, with block maxima and pivot terms."""
+    """BM25 weights of a bounded number of items, in blocks with the largest weight of each."""
 
     def __init__(self, items: list[Item], min_score: float):
         self.items, self.min_score = items, min_score
         self.span = max(len(item.words) for item in items)
         counts = [Counter(item.words) for item in items]
         spread = Counter(word for count in counts for word in count)
-        self.terms = {word: i for i, word in enumerate(spread)}
         mean = sum(len(item.words) for item in items) / len(items)
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        self.pivots: set[bytes] = set()
+        self.weights: list[dict[bytes, float]] = []
+        # For each pivot term, the blocks it occurs in with its largest weight there.
+        self.pivots: dict[bytes, dict[int, float]] = {}
+        # For each block, the most that terms other than its items' pivots can add.
+        self.rest = [0.0] * -(-len(items) // BLOCK_ITEMS)
         for number, (item, count) in enumerate(zip(items, counts)):
             weight = {}
             for word, times in count.items():
-                idf = np.log(1 + (len(items) - spread[word] + 0.5) / (spread[word] + 0.5))
+                idf = math.log(1 + (len(items) - spread[word] + 0.5) / (spread[word] + 0.5))
                 weight[word] = idf * times * (K1 + 1) / (times + K1 * (1 - B + B * len(item.words) / mean))
             whole = sum(weight.values())
-            below = 0.0
+            self.weights.append({word: value / whole for word, value in weight.items()})
+            block, common = number // BLOCK_ITEMS, 0.0
             # Common words first: terms in many items, then short ones.
             for word in sorted(weight, key=lambda w: (-spread[w], len(w), w)):
-                share = weight[word] / whole
-                below += share
-                self.postings[self.terms[word]].append((number, share))
-                if below >= min_score - 1e-9:
-                    self.pivots.add(word)
-        blocks = -(-len(items) // BLOCK_ITEMS)
-        self.block_max = np.zeros((len(self.terms), blocks), np.float32)
-        for term, posting in enumerate(self.postings):
-            for number, share in posting:
-                self.block_max[term, number // BLOCK_ITEMS] = max(
-                    self.block_max[term, number // BLOCK_ITEMS], share)
+                share = self.weights[number][word]
+                if common + share < min_score * COMMON_PART:
+                    common += share
+                else:
+                    blocks = self.pivots.setdefault(word, {})
+                    blocks[block] = max(blocks.get(block, 0.0), share)
+            self.rest[block] = max(self.rest[block], common)
 
     def retrieve(self, words: set[bytes]) -> list[tuple[int, float]]:
         """Numbers and scores of all items that score at least the threshold."""
-        terms = [self.terms[w] for w in words if w in self.terms]
-        live = self.block_max[terms].sum(0) >= self.min_score - 1e-5
-        if not live.any():
-            return []
-        scores: dict[int, float] = {}
-        for term in terms:
-            for number, share in self.postings[term]:
-                if live[number // BLOCK_ITEMS]:
-                    scores[number] = scores.get(number, 0.0) + share
-        return [(number, score) for number, score in scores.items() if score >= self.min_score - 1e-9]
+        bounds: dict[int, float] = {}
+        for word in words & self.pivots.keys():
+            for block, share in self.pivots[word].items():
+                bounds[block] = bounds.get(block, 0.0) + share
+        found = []
+        for block, bound in bounds.items():
+            if bound + self.rest[block] < self.min_score - 1e-9:
+                continue
+            for number in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.items))):
+                weights = self.weights[number]
+                score = sum(weights[word] for word in weights.keys() & words)
+                if score >= self.min_score - 1e-9:
+                    found.append((number, score))
+        return found
 
     def search(self, text: str | None, min_overlap: float) -> dict[int, tuple[float, float, float, int]]:
         """Each item found: best score, question and answer overlap, and the passage's first word.
@@ -130,11 +135,8 @@ class Index:
         longest item's length, so every copy of an item lies whole in one.
         """
         words = normalised_words(text)
-        if self.pivots.isdisjoint(words):
-            return {}
-        at = {i // self.span for i, w in enumerate(words) if w in self.pivots}
         found: dict[int, tuple[float, float, float, int]] = {}
-        for start in sorted({max(k - back, 0) * self.span for k in at for back in (0, 1)}):
+        for start in range(0, max(len(words) - self.span, 1), self.span):
             passage = words[start:start + 2 * self.span]
             hits = self.retrieve(set(passage))
             shingles = set(_shingles(passage)) if hits else set()

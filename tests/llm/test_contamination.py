@@ -51,16 +51,11 @@ def test_every_item_and_nothing_else(spark):
 def test_skipping_loses_no_item_above_the_threshold(monkeypatch):
     monkeypatch.setattr(c, "BLOCK_ITEMS", 4)
     index = c.Index([c.read_item(*i) for i in ITEMS[:60]], 0.3)
-    everything = {w: index.postings[t] for w, t in index.terms.items()}
     for _ in range(300):
         passage = set(c.normalised_words(prose(60)))
-        scores = {}
-        for word in passage & set(everything):
-            for number, share in everything[word]:
-                scores[number] = scores.get(number, 0) + share
-        above = {n for n, s in scores.items() if s >= 0.3}
+        scores = [sum(share for word, share in weights.items() if word in passage) for weights in index.weights]
+        above = {n for n, score in enumerate(scores) if score >= 0.3}
         assert {n for n, _ in index.retrieve(passage)} == above
-        assert not above or not index.pivots.isdisjoint(passage)
 
 
 def test_several_indexes_and_empty_tables(spark, monkeypatch):
