@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash, warc
+from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash, toxicity, warc
 from gradeflow.plans.storage import fresh_dir, utc_now
 from gradeflow.sources.tables import read_table
 
@@ -51,3 +51,13 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = warc.resolve_revisits(warc.read_archives(spark, folder))
     return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                         "record_type", F.col("refers_to").cast("long").alias("refers_to"), "target_uri")
+
+
+def toxic_documents(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document, with its toxic spans; a third of the ids is held out of training."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    tagger = toxicity.fit(docs, labels.filter(~held_out))
+    return (toxicity.score_documents(docs, tagger)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= threshold).cast("int").alias("predicted"), "spans"))
