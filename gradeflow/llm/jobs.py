@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash, toxicity, warc
+from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash, token_counts, toxicity, warc
 from gradeflow.plans.storage import fresh_dir, utc_now
 from gradeflow.sources.tables import read_table
 
@@ -61,3 +61,8 @@ def toxic_documents(spark: SparkSession, source_dir: str, threshold: float = 0.7
     return (toxicity.score_documents(docs, tagger)
             .select("doc_id", held_out.alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted"), "spans"))
+
+
+def line_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every line of every document, as they fall when the whole document is encoded."""
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"))
