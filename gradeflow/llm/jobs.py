@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import contamination, mixing, quality_rules, secrets, simhash, token_counts, toxicity, warc
+from gradeflow.llm import (contamination, mixing, ngram_model, quality_rules, secrets, simhash, token_counts,
+                           toxicity, warc)
 from gradeflow.plans.storage import fresh_dir, utc_now
 from gradeflow.sources.tables import read_table
 
@@ -66,3 +67,8 @@ def toxic_documents(spark: SparkSession, source_dir: str, threshold: float = 0.7
 def line_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens of every line of every document, as they fall when the whole document is encoded."""
     return token_counts.count_tokens(read_table(spark, source_dir, "documents"))
+
+
+def document_fluency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document's words are under an n-gram model of all other documents."""
+    return ngram_model.score_documents(read_table(spark, source_dir, "documents"))
