@@ -1,25 +1,26 @@
 """Test rows read as a stream.
 
-Rows are identified by their lineage (workbook, sheet, row, arrival time); a
-row delivered twice counts once. Deduplication keeps its state only within a
-watermark on the arrival time, so state stays bounded however long the stream
-runs. Sinks are written per micro-batch into a folder named by the batch id
-and overwritten on replay, so a restart from the checkpoint neither loses nor
-repeats rows.
+Rows are identified by their lineage (workbook, sheet, row, arrival time); a row
+delivered twice counts once, however long after the first time. The identities
+of accepted rows are stored by arrival day, and each micro-batch is compared with
+the days its own rows arrived on, so what a batch reads does not grow with the
+stream's age. Everything is written into folders named by the micro-batch and
+overwritten on replay, so a restart from the checkpoint neither loses nor repeats
+rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeflow.domain import DEFAULT_AS_OF, LEVEL_ID, LINEAGE
 from gradeflow.functions.columns import as_of_date, flag, parse_day_first, round2
+from gradeflow.operators.cleaning import silver_entity
 from gradeflow.operators.quality import level_bands, score_failure
-from gradeflow.sources.tables import read_optional
-
-# Arrival disorder tolerated before a duplicate delivery is no longer recognised.
-ARRIVAL_DELAY = "1 day"
+from gradeflow.sources.tables import read_entity, read_optional, table_path
 
 
 def read_tests_stream(spark: SparkSession, source_dir: str, name: str = "tests",
@@ -29,65 +30,68 @@ def read_tests_stream(spark: SparkSession, source_dir: str, name: str = "tests",
     The table may be one file or a folder of part files; new files arriving in
     it are picked up, oldest first, ``max_files_per_trigger`` per micro-batch.
     """
-    path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    batch = spark.read.parquet(path)
-    single_file = all(f.rstrip("/").endswith(f"/{name}.parquet") for f in batch.inputFiles())
-    reader = spark.readStream.schema(batch.schema)
+    path = table_path(source_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if single_file:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
-    return reader.parquet(path)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def unique_arrivals(stream: DataFrame) -> DataFrame:
-    """One row per lineage; the watermark runs on the arrival time as an event time.
+def _batch_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={batch_id}"
 
-    Watermarks need a zoned timestamp; a fixed shift of the zone-free arrival
-    time does not change which rows fall within the delay.
-    """
-    return (stream.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_arrival", ARRIVAL_DELAY)
-            .dropDuplicatesWithinWatermark(list(LINEAGE)).drop("_arrival"))
 
+def new_rows(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The batch's rows that no earlier batch had, each once; stores their identities."""
+    session, path = batch.sparkSession, f"{root}/accepted"
+    arrived = F.to_date("loaded_at").alias("arrival_day")
+    rows = batch.dropDuplicates(list(LINEAGE))
+    accepted = read_optional(session, path)
+    if accepted is not None:
+        days = batch.select(arrived).distinct()
+        known = accepted.filter(F.col("batch_id") < batch_id).join(days, "arrival_day", "left_semi")
+        rows = rows.join(known.select(*LINEAGE), list(LINEAGE), "left_anti")
+    (rows.select(*LINEAGE, arrived).write.mode("overwrite").partitionBy("arrival_day")
+     .parquet(_batch_dir(path, batch_id)))
+    return rows
+
+
+def _run(stream: DataFrame, root: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand each micro-batch's new rows to ``write`` until the stream has caught up."""
+    (stream.writeStream.foreachBatch(lambda batch, n: write(new_rows(batch, n, root), n))
+     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+     .start().awaitTermination())
 
-def checked_rows(stream: DataFrame, grading_groups: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each arriving row with its parsed exam date and date, score and overall validity.
 
-    The bands are a small static table (one row per level), joined to the stream.
-    """
-    bands = level_bands(grading_groups)
+# Ingest ----------------------------------------------------------------------
+
+def checked_rows(rows: DataFrame, grading_groups: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each row with its parsed exam date and date, score and overall validity."""
     exam = parse_day_first("assessment_date")
-    rows = unique_arrivals(stream).join(bands, LEVEL_ID, "left")
     date_ok = flag(exam.isNotNull() & (exam <= as_of_date(as_of)))
-    score_ok = score_failure("standard_score").isNull()
-    return rows.select("*", exam.alias("exam_date"), date_ok.alias("date_ok"),
-                       flag(score_ok).alias("score_ok")).withColumn(
-        "is_valid", F.col("date_ok") & F.col("score_ok")).drop("_low", "_high")
+    score_ok = flag(score_failure("standard_score").isNull())
+    return (rows.join(level_bands(grading_groups), LEVEL_ID, "left")
+            .select("*", exam.alias("exam_date"), date_ok.alias("date_ok"), score_ok.alias("score_ok"))
+            .withColumn("is_valid", F.col("date_ok") & F.col("score_ok")).drop("_low", "_high"))
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
-
-
-def ingest_tests(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF) -> None:
+def ingest_tests(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF,
+                 max_files_per_trigger: int | None = None) -> None:
     """Stream tests into Silver (valid rows) and quarantine (invalid rows) until caught up."""
-    from gradeflow.operators.cleaning import silver_entity
-    from gradeflow.sources.tables import read_entity
     grading_groups = silver_entity(read_entity(spark, source_dir, "grading_groups"), "grading_groups")
-    checked = checked_rows(read_tests_stream(spark, source_dir), grading_groups, as_of)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(f"{root}/checked", batch_id))
-        written = batch.sparkSession.read.parquet(_batch_dir(f"{root}/checked", batch_id))
+    def write(rows: DataFrame, batch_id: int) -> None:
+        checked = _batch_dir(f"{root}/checked", batch_id)
+        checked_rows(rows, grading_groups, as_of).write.mode("overwrite").parquet(checked)
+        written = rows.sparkSession.read.parquet(checked)
         cols = [c for c in written.columns if c not in ("date_ok", "score_ok", "is_valid")]
         written.filter("is_valid").select(*cols).write.mode("overwrite").parquet(
             _batch_dir(f"{root}/silver_tests", batch_id))
         written.filter("NOT is_valid").write.mode("overwrite").parquet(
             _batch_dir(f"{root}/quarantine_tests", batch_id))
 
-    (checked.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
+    _run(read_tests_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), root, write)
 
 
 def ingested_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -95,76 +99,65 @@ def ingested_flags(spark: SparkSession, root: str) -> DataFrame:
         *LINEAGE, "exam_date", "date_ok", "score_ok", "is_valid")
 
 
-def running_school_totals(spark: SparkSession, source_dir: str, root: str) -> None:
-    """Keep per-school totals of arriving rows in the stream's state; every row counts.
+# Totals ----------------------------------------------------------------------
+
+def running_school_totals(spark: SparkSession, source_dir: str, root: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Add up arriving rows per school; every row counts, however late it arrives.
 
-    The result has one row per school, so each micro-batch writes the complete
-    table; the newest batch folder is the current one.
+    Each micro-batch writes what it adds, one row per school.
     """
-    rows = unique_arrivals(read_tests_stream(spark, source_dir))
     score = F.col("standard_score")
     scored = score.isNotNull() & ~F.isnan(score)
-    totals = rows.groupBy("school_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(scored).alias("scored_rows"),
-        F.sum(F.when(scored, score)).alias("score_sum"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(f"{root}/totals", batch_id))
+    def write(rows: DataFrame, batch_id: int) -> None:
+        (rows.groupBy("school_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(scored).alias("scored_rows"),
+            F.sum(F.when(scored, score)).alias("score_sum"))
+         .write.mode("overwrite").parquet(_batch_dir(f"{root}/totals", batch_id)))
 
-    (totals.writeStream.outputMode("complete").foreachBatch(write)
-     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
-     .start().awaitTermination())
+    _run(read_tests_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), root, write)
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
-    totals = spark.read.parquet(f"{root}/totals")
-    latest = totals.agg(F.max("batch_id").alias("batch_id"))
-    return (totals.join(latest, "batch_id").select(
-        "school_id", "rows", "scored_rows",
-        round2(F.try_divide(F.col("score_sum"), F.col("scored_rows"))).alias("avg_score")))
+    totals = spark.read.parquet(f"{root}/totals").groupBy("school_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "scored_rows", "score_sum")])
+    return totals.select("school_id", "rows", "scored_rows",
+                         round2(F.try_divide(F.col("score_sum"), F.col("scored_rows"))).alias("avg_score"))
 
 
+# Exam days -------------------------------------------------------------------
+
 def exam_day_counts(spark: SparkSession, source_dir: str, root: str, lateness_days: int = 30,
                     as_of=DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> None:
-    """Count arriving results per exam day, dropping rows more than ``lateness_days``
-    older than the newest exam day seen in earlier micro-batches.
-
-    Only rows with a valid, non-future exam date take part, so a mistyped
-    future date cannot move the allowance. Each micro-batch writes its day
-    counts and the newest exam day seen so far into folders named by its batch
-    id; a replayed batch overwrites its own folders and reads only earlier
-    ones, so a restart neither loses nor double-counts rows.
+    """Count arriving results per exam day, dropping late ones.
+
+    A result is late when its exam day is more than ``lateness_days`` before the
+    newest exam day among results that arrived on earlier days, in this
+    micro-batch or before. Only rows with a valid, non-future exam date take part,
+    so a mistyped future date cannot move the allowance. The newest exam day per
+    arrival day is kept, a table with a row per calendar day and micro-batch.
     """
-    rows = unique_arrivals(read_tests_stream(spark, source_dir,
-                                             max_files_per_trigger=max_files_per_trigger))
-    dated = (rows.withColumn("exam_date", parse_day_first("assessment_date"))
-             .filter(F.col("exam_date").isNotNull() & (F.col("exam_date") <= as_of_date(as_of)))
-             .select("exam_date"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        progress = read_optional(session, f"{root}/progress")
-        newest = None
-        if progress is not None:
-            newest = (progress.filter(F.col("batch_id") < batch_id)
-                      .agg(F.max("newest_exam")).first()[0])
-        kept = batch
-        if newest is not None:
-            kept = batch.filter(F.col("exam_date") >= F.date_sub(F.lit(newest), lateness_days))
-        (kept.groupBy("exam_date").agg(F.count(F.lit(1)).alias("results"))
+    arrived = F.to_date("loaded_at").alias("arrival_day")
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
+        dated = (rows.select(parse_day_first("assessment_date").alias("exam_date"), arrived)
+                 .filter(F.col("exam_date") <= as_of_date(as_of)))
+        (dated.groupBy("arrival_day").agg(F.max("exam_date").alias("newest"))
+         .write.mode("overwrite").parquet(_batch_dir(f"{root}/newest", batch_id)))
+        earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+        allowance = (session.read.parquet(f"{root}/newest").filter(F.col("batch_id") <= batch_id)
+                     .groupBy("arrival_day").agg(F.max("newest").alias("newest"))
+                     .select("arrival_day", F.date_sub(F.max("newest").over(earlier), lateness_days).alias("oldest")))
+        (dated.join(allowance, "arrival_day")
+         .filter(F.col("oldest").isNull() | (F.col("exam_date") >= F.col("oldest")))
+         .groupBy("exam_date").agg(F.count(F.lit(1)).alias("results"))
          .write.mode("overwrite").parquet(_batch_dir(f"{root}/day_counts", batch_id)))
-        seen = batch.agg(F.max("exam_date")).first()[0]
-        top = max([d for d in (newest, seen) if d is not None], default=None)
-        session.createDataFrame([(top,)], "newest_exam date").coalesce(1).write.mode("overwrite") \
-            .parquet(_batch_dir(f"{root}/progress", batch_id))
 
-    (dated.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
+    _run(read_tests_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), root, write)
 
 
 def current_day_counts(spark: SparkSession, root: str) -> DataFrame:
-    updates = read_optional(spark, f"{root}/day_counts")
-    if updates is None:
-        return spark.createDataFrame([], "exam_date date, results long")
-    return (updates.groupBy("exam_date").agg(F.sum("results").alias("results"))
-            .orderBy("exam_date"))
+    return (spark.read.parquet(f"{root}/day_counts").groupBy("exam_date")
+            .agg(F.sum("results").alias("results")).orderBy("exam_date"))

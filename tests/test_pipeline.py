@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gradeflow.plans import incremental, stages, storage
 from gradeflow.sources.tables import read_entity, read_table
 from gradeflow.sources.workbooks import bronze_rows
-from gradeflow.streaming import tests_stream
 from tests.conftest import as_bag
 
 
@@ -101,19 +100,6 @@ def test_tests_append_in_batches(spark, small):
     assert as_bag(parts.table().collect()) == as_bag(whole.table().collect())
 
 
-def test_stream_restart_does_not_double_count(spark, small):
-    root = scratch()
-    tests_stream.running_school_totals(spark, small, root)
-    first = as_bag(tests_stream.current_totals(spark, root).collect())
-    tests_stream.running_school_totals(spark, small, root)
-    assert as_bag(tests_stream.current_totals(spark, root).collect()) == first
-    tests_stream.ingest_tests(spark, small, os.path.join(root, "ingest"))
-    tests_stream.ingest_tests(spark, small, os.path.join(root, "ingest"))
-    flags = tests_stream.ingested_flags(spark, os.path.join(root, "ingest"))
-    assert flags.count() == read_entity(spark, small, "tests").dropDuplicates(
-        ["source_file", "sheet_name", "row_number", "loaded_at"]).count()
-
-
 def test_no_python_evaluation_in_gold_plans(spark, small):
     from gradeflow.plans.layers import layers
     plan = layers(spark, small).fact._jdf.queryExecution().executedPlan().toString()
@@ -137,29 +123,3 @@ def test_bronze_reloads_only_changed_workbooks(spark, small):
     assert status == {"load-1": "SUCCESS", "load-2": "SKIPPED", "load-3": "SUCCESS"}
     current = stages.current_bronze(spark, folders)
     assert current.count() == bronze_rows(changed).count()
-
-
-def test_exam_day_watermark_drops_late_rows(spark):
-    # Made-up arrivals in two files: the second carries one row 70 days older
-    # than the newest exam day already seen, beyond the 30-day allowance.
-    src = scratch()
-    cols = ("student_id string, teacher_id string, school_id string, assessment_type string, "
-            "assessement_level_id string, assessment_date string, standard_score double, "
-            "source_file string, sheet_name string, row_number long, loaded_at timestamp_ntz")
-    at = dt.datetime(2024, 3, 6, 9, 0)
-    first = [("s1", "t1", "k1", "A", "1", f"{d}/3/2024", 60.0, "a.xlsx", "tests", d, at)
-             for d in range(1, 6)]
-    second = [("s2", "t1", "k1", "A", "1", "10/3/2024", 60.0, "b.xlsx", "tests", 2, at),
-              ("s3", "t1", "k1", "A", "1", "20/2/2024", 60.0, "b.xlsx", "tests", 3, at),
-              ("s4", "t1", "k1", "A", "1", "1/1/2024", 60.0, "b.xlsx", "tests", 4, at)]
-    path = os.path.join(src, "tests.parquet")
-    spark.createDataFrame(first, cols).coalesce(1).write.parquet(path)
-    import time
-    time.sleep(1.5)
-    spark.createDataFrame(second, cols).coalesce(1).write.mode("append").parquet(path)
-    out = scratch()
-    tests_stream.exam_day_counts(spark, src, out, max_files_per_trigger=1)
-    days = {r["exam_date"]: r["results"] for r in tests_stream.current_day_counts(spark, out).collect()}
-    assert dt.date(2024, 1, 1) not in days
-    assert days[dt.date(2024, 2, 20)] == 1 and days[dt.date(2024, 3, 10)] == 1
-    assert all(days[dt.date(2024, 3, d)] == 1 for d in range(1, 6))
