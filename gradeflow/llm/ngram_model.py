@@ -12,7 +12,8 @@ count table's partitions by hash; each partition sums them and answers the block
 that share an n-gram with others; each block joins the answers to its n-grams and
 sums per document. An n-gram that every document has costs each block one entry.
 A table row carries all n-grams of a block for a partition as packed columns: one
-row per n-gram would be several times the corpus in size.
+row per n-gram would be several times the corpus in size. Hashes are sorted, so
+their differences are short and compress.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from gradeflow.llm.words import utf8_values, word_count
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 500_000
-# Bytes of a hash that travel; the partition stands for the rest.
-KEY_BYTES = 5
+# Bits of a hash that travel, beside those that name its partition.
+KEY_BITS = 40
 
 
 # N-grams of a block ----------------------------------------------------------
@@ -62,52 +63,68 @@ def block_ngrams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray
     return grams, exists, owner
 
 
-def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
+def _parts(keys: np.ndarray, part_bits: int) -> np.ndarray:
     """First place of each partition among sorted hashes, and the end."""
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    return np.searchsorted(keys >> np.uint64(64 - part_bits), np.arange((1 << part_bits) + 1, dtype=np.uint64))
 
 
-def _request(texts: list[bytes], order: int, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Packed hashes and counts of a block's distinct n-grams, for each partition that has any."""
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers compressed byte by byte: all lowest bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, count * 8, codec="zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    return pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_sorted(packed: bytes, count: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, count), dtype=np.uint64)
+
+
+def _request(texts: list[bytes], order: int, part_bits: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """For each partition: its number, and how many n-grams of the block it has, which, and how often."""
     grams, exists, _ = block_ngrams(texts, order)
     keys, counts = np.unique(grams[exists], return_counts=True)
-    packed = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-    bounds = _parts(keys, parts)
+    within = (keys << np.uint64(part_bits)) >> np.uint64(64 - KEY_BITS)
+    bounds = _parts(keys, part_bits)
     for part in np.flatnonzero(bounds[1:] > bounds[:-1]).tolist():
         a, b = bounds[part], bounds[part + 1]
-        yield part, packed[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()
+        yield part, int(b - a), pack_sorted(within[a:b]), pack(counts[a:b])
 
 
 def _answers(requests: pa.Table) -> pa.Table:
     """For each block, the places of its n-grams that others have too, and their total counts."""
-    blocks = requests.column("block").to_pylist()
-    counts = [np.frombuffer(c, np.uint32) for c in requests.column("counts").to_pylist()]
-    packed = np.frombuffer(b"".join(requests.column("keys").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-    keys = np.zeros((len(packed), 8), np.uint8)
-    keys[:, :KEY_BYTES] = packed
-    _, which = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-    own = np.concatenate(counts)
-    totals = np.bincount(which, own).astype(np.int64)[which]
+    sizes = requests.column("n").to_pylist()
+    keys = np.concatenate([unpack_sorted(k, n) for k, n in zip(requests.column("keys").to_pylist(), sizes)])
+    counts = [unpack(c, n) for c, n in zip(requests.column("counts").to_pylist(), sizes)]
+    _, which = np.unique(keys, return_inverse=True)
+    totals = np.bincount(which, np.concatenate(counts)).astype(np.uint64)[which]
     rows, at = [], 0
-    for block, count in zip(blocks, counts):
+    for count in counts:
         total = totals[at:at + len(count)]
         shared = np.flatnonzero(total > count)
-        rows.append((shared.astype(np.uint32).tobytes(), total[shared].tobytes()))
+        rows.append((len(shared), pack_sorted(shared), pack(total[shared])))
         at += len(count)
-    places, sums = zip(*rows)
-    return pa.table({"block": pa.array(blocks, pa.int64()), "part": requests.column("part"),
-                     "places": pa.array(places, pa.binary()), "totals": pa.array(sums, pa.binary())})
+    shared, places, sums = zip(*rows)
+    return pa.table({"block": requests.column("block"), "part": requests.column("part"),
+                     "n": pa.array(shared, pa.int64()), "places": pa.array(places, pa.binary()),
+                     "totals": pa.array(sums, pa.binary())})
 
 
-def block_scores(texts: list[bytes], answers: list[tuple[int, bytes, bytes]], order: int, parts: int,
+def block_scores(texts: list[bytes], answers: list[tuple[int, int, bytes, bytes]], order: int, part_bits: int,
                  corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of words, and summed natural logarithms of the words' scores, of each text."""
     grams, exists, owner = block_ngrams(texts, order)
     keys, which, totals = np.unique(grams[exists], return_inverse=True, return_counts=True)
-    bounds = _parts(keys, parts)
-    for part, places, sums in answers:
-        totals[bounds[part] + np.frombuffer(places, np.uint32)] = np.frombuffer(sums, np.int64)
+    bounds = _parts(keys, part_bits)
+    for part, shared, places, sums in answers:
+        totals[bounds[part] + unpack_sorted(places, shared).astype(np.int64)] = unpack(sums, shared)
     own_words = np.bincount(owner, minlength=len(texts))
     # What all other documents have of each n-gram.
     elsewhere = np.zeros(grams.shape)
@@ -137,23 +154,25 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.col(text_col).cast("string")
     corpus_words = docs.agg(F.sum(word_count(text))).first()[0] or 0
     blocks = corpus_words // BLOCK_WORDS + 1
+    part_bits = max(1, (blocks - 1).bit_length())
     placed = (docs.select(F.col(id_col).alias("id"), text.alias("text"))
               .withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition("block"))
 
     def request(key: tuple, table: pa.Table) -> pa.Table:
-        rows = list(zip(*_request(utf8_values(table.column("text")), order, blocks))) or [[], [], []]
+        rows = list(zip(*_request(utf8_values(table.column("text")), order, part_bits))) or [[]] * 4
         return pa.table({"block": pa.array([key[0].as_py()] * len(rows[0]), pa.int64()),
-                         "part": pa.array(rows[0], pa.int64()), "keys": pa.array(rows[1], pa.binary()),
-                         "counts": pa.array(rows[2], pa.binary())})
+                         "part": pa.array(rows[0], pa.int64()), "n": pa.array(rows[1], pa.int64()),
+                         "keys": pa.array(rows[2], pa.binary()), "counts": pa.array(rows[3], pa.binary())})
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        given = zip(*(answers.column(c).to_pylist() for c in ("part", "places", "totals")))
-        words, sums = block_scores(utf8_values(table.column("text")), list(given), order, blocks, corpus_words)
+        given = zip(*(answers.column(c).to_pylist() for c in ("part", "n", "places", "totals")))
+        words, sums = block_scores(utf8_values(table.column("text")), list(given), order, part_bits, corpus_words)
         return pa.table({"id": table.column("id"), "n_words": pa.array(words, pa.int64()),
                          "log_score": pa.array(sums, pa.float64())})
 
-    requests = placed.groupBy("block").applyInArrow(request, "block long, part long, keys binary, counts binary")
-    answers = requests.groupBy("part").applyInArrow(_answers, "block long, part long, places binary, totals binary")
+    packed = "block long, part long, n long, {} binary, {} binary"
+    requests = placed.groupBy("block").applyInArrow(request, packed.format("keys", "counts"))
+    answers = requests.groupBy("part").applyInArrow(_answers, packed.format("places", "totals"))
     kind = placed.schema["id"].dataType.simpleString()
     scored = (placed.groupBy("block").cogroup(answers.groupBy("block"))
               .applyInArrow(score, f"id {kind}, n_words long, log_score double"))
