@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-AFFIX_LENGTHS = (3, 4, 5, 6, 7)
+AFFIX_LENGTHS = (4, 5, 6, 7)
 # Documents the model is trained on, at most about half of them toxic.
-TRAINING_DOCUMENTS = 3_000
+TRAINING_DOCUMENTS = 1_200
 # Words of training texts that the driver holds, at most.
-TRAINING_WORDS = 1_500_000
+TRAINING_WORDS = 600_000
 SPAN_PROBABILITY = 0.5
 CHAIN_WORDS = 200_000
 KNOWN_WORDS = 500_000
@@ -40,7 +42,7 @@ def word_features(word: str) -> set[str]:
     """The lower-case word in full, and its beginnings and endings."""
     word = word.lower()
     return {f"={word}", *(f"^{word[:n]}" for n in AFFIX_LENGTHS if n <= len(word)),
-            *(f"{word[-n:]}$" for n in AFFIX_LENGTHS[:3] if n <= len(word))}
+            *(f"{word[-n:]}$" for n in AFFIX_LENGTHS[:2] if n <= len(word))}
 
 
 # Chain -----------------------------------------------------------------------
@@ -138,71 +140,97 @@ def document_features(marginals: np.ndarray) -> np.ndarray:
     return np.array([1.0, math.log(expected + 0.05), math.log((expected + 0.05) / (len(marginals) + 20))])
 
 
-def label_words(texts: list[Counter], toxic: np.ndarray, min_ratio: float = 4.0) -> set[str]:
-    """Features that mark a toxic document's word as toxic.
+def copy_key(words: list[str]) -> int:
+    """The least hash of a text's five-word windows; near copies mostly share it, other texts do not."""
+    return min((zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(max(1, len(words) - 4))))
+
+
+def toxic_marks(documents: list[set[str]], toxic: np.ndarray, min_ratio: float = 4.0) -> set[str]:
+    """Features that mark a toxic document's word as toxic, from the words of each document.
 
     Their share among toxic documents is at least ``min_ratio`` times that among
-    the others, even if chance has added 1.7 standard deviations to their number.
+    the others, even if chance has added 2.2 standard deviations to their number.
     """
-    inside, outside = Counter(), Counter()
-    for words, bad in zip(texts, toxic):
-        (inside if bad else outside).update({f for word in words for f in word_features(word)})
+    def spread(bad: bool, among: Counter | None = None) -> Counter:
+        found: Counter = Counter()
+        for words, own in zip(documents, toxic):
+            if own == bad:
+                features = {f for word in words for f in word_features(word)}
+                found.update(features if among is None else features & among.keys())
+        return found
+
     bad, good = toxic.sum(), (~toxic).sum()
     least = max(3, 0.015 * bad)
-    return {f for f, n in inside.items()
-            if n >= least and (n - 1.7 * n ** 0.5) / bad >= min_ratio * (outside[f] + 0.5) / good}
+    inside = Counter({f: n for f, n in spread(True).items() if n >= least})
+    outside = spread(False, inside)
+    return {f for f, n in inside.items() if (n - 2.2 * n ** 0.5) / bad >= min_ratio * (outside[f] + 0.5) / good}
 
 
-def train(texts: list[str], toxic: np.ndarray, frequency: float | None = None, steps: int = 40,
+def train(texts: Iterable[str], toxic: np.ndarray, frequency: float | None = None, steps: int = 40,
           rate: float = 0.3, penalty: float = 1e-5) -> Tagger | None:
     """Fit the field and the document score; None unless both kinds of documents are given.
 
-    ``frequency`` is the share of toxic documents at large, if the sample's differs.
+    Of near copies with the same label one is used, as the words of a text that
+    is repeated often would otherwise pass for toxic. ``frequency`` is the share
+    of toxic documents at large, if the sample's differs.
     """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return None
-    words = [WORD.findall(text) for text in texts]
-    marks = label_words([Counter(w) for w in words], toxic)
     types: dict[str, int] = {}
-    tokens = np.fromiter((types.setdefault(w, len(types)) for text in words for w in text), np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    distinct: dict[tuple[bool, int], np.ndarray] = {}
+    for text, bad in zip(texts, toxic):
+        words = WORD.findall(text)
+        if (key := (bool(bad), copy_key(words))) not in distinct:
+            distinct[key] = np.array([types.setdefault(w, len(types)) for w in words], np.int32)
+    documents, toxic = list(distinct.values()), np.array([bad for bad, _ in distinct])
+    names = list(types)
+    marks = toxic_marks([{names[t] for t in np.unique(own)} for own in documents], toxic)
+    tokens, sizes = np.concatenate(documents), np.array([len(own) for own in documents])
     first = np.zeros(len(tokens), bool)
     first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
-    of_type = [word_features(w) for w in types]
-    marked = np.fromiter((not marks.isdisjoint(f) for f in of_type), bool, len(types))
+    marked = np.fromiter((not marks.isdisjoint(word_features(w)) for w in names), bool, len(names))
     labels = marked[tokens] & np.repeat(toxic, sizes)
 
-    spread = Counter(f for features in of_type for f in features)
-    names = [f for f, n in spread.items() if n > 1 or f in marks or f[0] == "="]
-    number = {f: i for i, f in enumerate(names)}
-    pairs = np.array([(t, number[f]) for t, features in enumerate(of_type) for f in features if f in number])
-    owner, feature = pairs.T
+    # Features that several kinds of words share, marks, and words that recur.
+    spread = Counter(f for w in names for f in word_features(w) if f[0] != "=")
+    spread.update({f"={w.lower()}": int(n) for w, n in zip(names, np.bincount(tokens, minlength=len(names)))})
+    number = {f: i for i, f in enumerate(f for f, n in spread.items() if n > 2 or f in marks)}
+    del spread
+    owner, feature = array("i"), array("i")
+    for t, word in enumerate(names):
+        own = [number[f] for f in word_features(word) if f in number]
+        owner.extend([t] * len(own))
+        feature.extend(own)
+    owner, feature = np.frombuffer(owner, np.int32), np.frombuffer(feature, np.int32)
     # Weights: the features', the bias, and the logarithms of the transitions.
-    values, squares = np.zeros(len(names) + 5), np.full(len(names) + 5, 1e-8)
-    values[len(names)] = -4.0
+    count = len(number)
+    values, squares = np.zeros(count + 5), np.full(count + 5, 1e-8)
+    values[count] = -4.0
     seen = np.zeros((2, 2))
     inner = np.flatnonzero(~first[1:]) + 1
     np.add.at(seen, (labels[inner - 1].astype(int), labels[inner].astype(int)), 1)
     share = (labels.sum() + 1) / (len(labels) + 2)
     start = np.array([1 - share, share])
+
+    def expect() -> tuple[np.ndarray, np.ndarray]:
+        scores = np.bincount(owner, values[feature], len(names)) + values[count]
+        return forward_backward(scores[tokens], first, np.exp(values[-4:].reshape(2, 2)), start)
+
     for _ in range(steps):
-        scores = np.bincount(owner, values[feature], len(types)) + values[len(names)]
-        marginals, expected = forward_backward(scores[tokens], first, np.exp(values[-4:].reshape(2, 2)), start)
-        by_type = np.bincount(tokens, labels - marginals, len(types))
-        slope = np.concatenate([np.bincount(feature, by_type[owner], len(names)), [by_type.sum()],
-                                (seen - expected).ravel()]) / len(texts)
-        slope[:len(names)] -= penalty * values[:len(names)]
+        marginals, expected = expect()
+        by_type = np.bincount(tokens, labels - marginals, len(names))
+        slope = np.concatenate([np.bincount(feature, by_type[owner], count), [by_type.sum()],
+                                (seen - expected).ravel()]) / len(documents)
+        slope[:count] -= penalty * values[:count]
         squares += slope ** 2
         values += rate * slope / np.sqrt(squares)
-    kept = {f: float(v) for f, v in zip(names, values) if abs(v) > 0.01}
-    tagger = Tagger(kept, float(values[len(names)]), np.exp(values[-4:].reshape(2, 2)), start, np.zeros(3))
-    rows = np.array([document_features(m) for m in tagger.tag(words)])
+    kept = {f: float(values[i]) for f, i in number.items() if abs(values[i]) > 0.01}
+    rows = np.array([document_features(m) for m in np.split(expect()[0], np.cumsum(sizes)[:-1])])
     frequency = frequency or toxic.mean()
     weight = np.where(toxic, frequency / toxic.mean(), (1 - frequency) / (1 - toxic.mean()))
-    tagger.document = _logistic(rows, toxic, weight)
-    tagger.known = {}
-    return tagger
+    return Tagger(kept, float(values[count]), np.exp(values[-4:].reshape(2, 2)), start,
+                  _logistic(rows, toxic, weight))
 
 
 def _logistic(rows: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: float = 0.05) -> np.ndarray:
