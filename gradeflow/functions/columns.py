@@ -15,6 +15,7 @@ from gradeflow.domain import DATE_FORMAT, NULL_MARKERS, PASS_MARK
 
 # A date text parses only when all of it is D/M/YYYY with ASCII digits.
 _DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -56,6 +57,12 @@ def cell_value(c: str | Column) -> Column:
     return F.when(c.isin(*NULL_MARKERS), F.lit(None).cast("string")).otherwise(c)
 
 
+def number(c: str | Column) -> Column:
+    """Text that is a decimal number as a double; other text, also what Java alone reads as one, is null."""
+    c = _col(c)
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
+
+
 def strip(c: str | Column) -> Column:
     """Remove surrounding white space, Unicode aware (tabs and no-break spaces too)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

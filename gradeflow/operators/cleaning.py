@@ -59,7 +59,7 @@ def dedupe(df: DataFrame, copies: str | None = None) -> DataFrame:
     """
     df = normalise_values(df)
     keys = data_columns(df)
-    earliest = F.min(F.struct(*[F.col(c) for c in LINEAGE])).alias("_first")
+    earliest = F.min(F.struct("loaded_at", "source_file", "sheet_name", "row_number")).alias("_first")
     aggs = [earliest] + ([F.count(F.lit(1)).alias(copies)] if copies else [])
     out = df.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *[F.col("_first." + c).alias(c) for c in LINEAGE],

@@ -158,3 +158,52 @@ def combine_arrivals(states: DataFrame) -> DataFrame:
     return states.groupBy(*keys).agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"), F.sum("copies").alias("copies"))
+
+
+# Name history ----------------------------------------------------------------
+
+def name_arrivals(rows: DataFrame) -> DataFrame:
+    """The name each student had at each arrival time; of rows that arrived together the last one's.
+
+    Taking the last again over several batches' results gives the same, so
+    batches may come in any order and more than once.
+    """
+    order = F.struct("source_file", "row_number", "sheet_name")
+    return (rows.filter(F.col("student_id").isNotNull()).groupBy("student_id", "loaded_at")
+            .agg(F.max(F.struct(order.alias("o"), "student_name")).alias("_m"))
+            .select("student_id", "loaded_at", "_m.o.*", "_m.student_name"))
+
+
+def name_versions(arrivals: DataFrame) -> DataFrame:
+    """One row per version of a student's name with the time it was valid."""
+    by_time = Window.partitionBy("student_id").orderBy("loaded_at")
+    changed = F.lag("loaded_at").over(by_time).isNull() | ~F.col("student_name").eqNullSafe(
+        F.lag("student_name").over(by_time))
+    starts = arrivals.withColumn("_changed", changed).filter("_changed")
+    following = F.lead("loaded_at").over(by_time)
+    return starts.select("student_id", F.row_number().over(by_time).cast("long").alias("version"), "student_name",
+                         F.col("loaded_at").alias("valid_from"), following.alias("valid_to"),
+                         following.isNull().alias("is_current"))
+
+
+# Reconciliation --------------------------------------------------------------
+
+def reconcile(raw: DataFrame, rejected: F.Column, silver: DataFrame, failing: DataFrame | None,
+              entity: str) -> DataFrame:
+    """Per workbook of one entity: rows delivered, rejected, repeated, kept in Silver, and failing a rule.
+
+    A Silver row carries the lineage of the delivered row it is credited to.
+    """
+    delivered = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("input_rows"),
+                                               F.count_if(rejected).alias("rejected_rows"))
+    kept = silver.groupBy("source_file").agg(F.count(F.lit(1)).alias("silver_rows"))
+    out = delivered.join(kept, "source_file", "left")
+    if failing is None:
+        out = out.withColumn("failed_rows", F.lit(0))
+    else:
+        out = out.join(failing.groupBy("source_file").agg(F.count(F.lit(1)).alias("failed_rows")),
+                       "source_file", "left")
+    out = out.fillna(0, ["silver_rows", "failed_rows"])
+    return out.select("source_file", F.lit(entity).alias("entity"), "input_rows", "rejected_rows",
+                      (F.col("input_rows") - F.col("rejected_rows") - F.col("silver_rows")).alias("repeated_rows"),
+                      "silver_rows", F.col("failed_rows").cast("long").alias("failed_rows"))

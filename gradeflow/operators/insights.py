@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.domain import PASS_MARK
 from gradeflow.functions.columns import flag
+from gradeflow.operators.components import connected_components
 
 
 # Sketches --------------------------------------------------------------------
@@ -59,28 +60,19 @@ def heavy_schools(fact: DataFrame, min_share: float = 0.05, floor_share: float =
 def school_components(teachers: DataFrame) -> DataFrame:
     """Connected components of schools linked by shared teachers.
 
-    Label propagation on the teacher-school graph: each teacher takes the least
-    label of its schools, each school the least label of its teachers, until no
-    label changes. The component id is the least school id in it.
+    Each school is linked to the least school of each of its teachers, which
+    connects a teacher's schools without listing all their pairs. The component
+    id is the least school id in it; a school without links is its own.
     """
-    edges = (teachers.filter(F.col("teacher_id").isNotNull() & F.col("school_id").isNotNull())
-             .select("teacher_id", "school_id").distinct().checkpoint())
-    labels = edges.select("school_id").distinct().withColumn("label", F.col("school_id")).checkpoint()
-    while True:
-        teacher_label = edges.join(labels, "school_id").groupBy("teacher_id").agg(
-            F.min("label").alias("tlabel"))
-        proposed = edges.join(teacher_label, "teacher_id").groupBy("school_id").agg(
-            F.min("tlabel").alias("proposed"))
-        updated = (labels.join(proposed, "school_id", "left")
-                   .select("school_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_moved"))
-                   .checkpoint())
-        moved = updated.filter(flag(F.col("_moved"))).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("school_id", F.col("label").alias("component_id"), "size")
+    places = (teachers.filter(F.col("teacher_id").isNotNull() & F.col("school_id").isNotNull())
+              .select("teacher_id", "school_id").distinct())
+    least = places.groupBy("teacher_id").agg(F.min("school_id").alias("least"))
+    groups = connected_components(places.join(least, "teacher_id"), "school_id", "least")
+    schools = teachers.filter(F.col("school_id").isNotNull()).select("school_id").distinct()
+    labelled = (schools.join(groups.withColumnRenamed("node", "school_id"), "school_id", "left")
+                .select("school_id", F.coalesce("component", "school_id").alias("component_id")))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component_id").select("school_id", "component_id", "size")
 
 
 # Item response ---------------------------------------------------------------

@@ -29,9 +29,9 @@ def with_dense_key(df: DataFrame, key: str, order_cols=None,
     """
     cols = list(order_cols or df.columns)
     values = [F.col(c) for c in cols]
-    # Both passes below start from this one shuffle, so Spark runs it once and
-    # reuses its output for the counts.
-    tagged = df.withColumn("_kb", F.pmod(F.xxhash64(*values), F.lit(buckets))).repartition("_kb")
+    # The input is read twice: once for the counts, which are summed before they
+    # are shuffled, and once for the numbering. Store it first if it is costly.
+    tagged = df.withColumn("_kb", F.pmod(F.xxhash64(*values), F.lit(buckets)))
     counts = tagged.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
     # At most `buckets` rows: a single-task running sum is cheap and bounded.
     before = Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)

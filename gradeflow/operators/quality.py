@@ -15,11 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.domain import (DEFAULT_AS_OF, ID_RULE_COLUMNS, LEVEL_ID, LINEAGE,
-                              REQUIRED_COLUMN, TEACHER_COMPOSITE_KEY)
+from gradeflow.domain import (DEFAULT_AS_OF, ID_RULE_COLUMNS, LEVEL_ID, REQUIRED_COLUMN,
+                              TEACHER_COMPOSITE_KEY)
 from gradeflow.functions.columns import as_of_date, flag, parse_day_first
 
 RULE_PREFIX = "_rule_"
+FAILED_RULES = "_failed_rules"
 
 
 @dataclass
@@ -138,16 +139,26 @@ def check_score_range(dataset: str, fact: DataFrame, grading_groups: DataFrame,
     return Checked(dataset, flagged, [rule])
 
 
-def check_all(silver: dict[str, DataFrame], fact_results: DataFrame,
-              as_of=DEFAULT_AS_OF) -> list[Checked]:
-    """The quality stage's datasets in check order: Silver first, the fact after it."""
+def check_silver(silver: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> list[Checked]:
+    """The Silver datasets with their rules, in check order."""
     out = [check_ids(d, silver[d], c) for d, c in ID_RULE_COLUMNS.items()]
     out.append(check_composite("teachers", silver["teachers"]))
     out.append(check_date("tests", silver["tests"], as_of=as_of))
-    out.append(check_score_range("fact_test_results", fact_results, silver["grading_groups"]))
     return out
 
 
+def check_fact(silver: dict[str, DataFrame], fact_results: DataFrame) -> Checked:
+    """The result fact with its rule, which needs the scores that Silver tests have."""
+    if "standard_score" not in silver["tests"].columns:
+        fact_results = fact_results.drop("standard_score")
+    return check_score_range("fact_test_results", fact_results, silver["grading_groups"])
+
+
+def check_all(silver: dict[str, DataFrame], fact_results: DataFrame, as_of=DEFAULT_AS_OF) -> list[Checked]:
+    """All datasets in check order: Silver first, the fact after it."""
+    return [*check_silver(silver, as_of), check_fact(silver, fact_results)]
+
+
 def verdicts(checked: list[Checked]) -> DataFrame:
     """Per dataset: total rows, rows failing any rule (each once), PASSED or FAILED."""
     parts = []
@@ -216,14 +227,6 @@ def violations(checked: list[Checked], rejected: dict[str, DataFrame] | None = N
     return out
 
 
-def failed_rows(checked: list[Checked]) -> DataFrame:
-    """Every failing row once, identified by dataset and lineage, with its failed rules."""
-    parts = [c.frame.filter(c.any_failed()).select(
-        F.lit(c.dataset).alias("dataset"), *LINEAGE, c.failed_rules().alias("rules"))
-        for c in checked if c.rules]
-    return reduce(DataFrame.unionByName, parts)
-
-
 # Single-rule reports -------------------------------------------------------
 
 def null_counts(silver: dict[str, DataFrame]) -> DataFrame:
@@ -336,19 +339,17 @@ def id_variants(tests: DataFrame, students: DataFrame, col: str = "student_id")
 def level_disagreement(fact: DataFrame, grading_groups: DataFrame) -> DataFrame:
     """Results scored outside their filed level's band, by the level whose band fits the score.
 
-    Bands are the tightest per level (as the score-range rule uses them). Each
-    disagreeing result is range-joined to every level whose band contains its
-    score; a score no band contains keeps a null fitting level. The bands are
-    one row per level, so they are broadcast to the results.
+    Bands are the tightest per level (as the score-range rule uses them). Results
+    are first counted per level and score, so only distinct pairs are matched
+    with the bands; a score no band contains keeps a null fitting level.
     """
     bands = level_bands(grading_groups)
-    scored = fact.filter(F.col("standard_score").isNotNull() & ~F.isnan("standard_score")
-                         & F.col(LEVEL_ID).isNotNull())
-    outside = with_band(scored, grading_groups).filter(
-        flag((F.col("standard_score") < F.col("_low")) | (F.col("standard_score") > F.col("_high"))))
+    s = F.col("standard_score")
+    scored = (fact.filter(s.isNotNull() & ~F.isnan(s) & F.col(LEVEL_ID).isNotNull())
+              .groupBy(LEVEL_ID, "standard_score").agg(F.count(F.lit(1)).alias("rows")))
+    outside = with_band(scored, grading_groups).filter(flag((s < F.col("_low")) | (s > F.col("_high"))))
     fits = bands.select(F.col(LEVEL_ID).alias("fitting_level_id"), F.col("_low").alias("_fl"),
                         F.col("_high").alias("_fh"))
-    s = F.col("standard_score")
     inside = (F.col("_fl").isNull() | (s >= F.col("_fl"))) & (F.col("_fh").isNull() | (s <= F.col("_fh")))
-    return (outside.select(LEVEL_ID, "standard_score").join(F.broadcast(fits), inside, "left")
-            .groupBy(LEVEL_ID, "fitting_level_id").agg(F.count(F.lit(1)).alias("rows")))
+    return (outside.select(LEVEL_ID, "standard_score", "rows").join(fits, inside, "left")
+            .groupBy(LEVEL_ID, "fitting_level_id").agg(F.sum("rows").alias("rows")))

@@ -85,8 +85,13 @@ def lookup_key(fact: DataFrame, dim: DataFrame, id_col: str, key: str, spread: s
 
 
 def fact_results_with_lineage(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """fact_test_results columns plus the tests row's lineage, for quality rules."""
-    f = (fact.withColumn("test_id", F.col("assessment_type"))
+    """fact_test_results columns plus the tests row's lineage, for quality rules.
+
+    A workbook layout without exam dates or scores gives null ones.
+    """
+    absent = {c: F.lit(None).cast(kind) for c, kind in (("assessment_date", "string"), ("standard_score", "double"))
+              if c not in fact.columns}
+    f = (fact.withColumns(absent).withColumn("test_id", F.col("assessment_type"))
          .withColumn("exam_date", parse_day_first("assessment_date"))
          .withColumn("score", F.col("standard_score")))
     spread = "fact_test_key"

@@ -8,6 +8,8 @@ leaves the previous version current and a rerun repeats the merge safely.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,25 +63,50 @@ def upsert_students(spark: SparkSession, batch: DataFrame, root: str) -> DataFra
     return history.student_table((state.read("winners"), state.read("names")))
 
 
+def update_name_history(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
+    """Add a roster batch to the history of student names and return the history.
+
+    The result is the same whatever the batches and their order; a batch that is
+    loaded again changes nothing.
+    """
+    state = VersionedState(spark, root)
+    arrivals = history.name_arrivals(batch)
+    if state.current() is not None:
+        arrivals = history.name_arrivals(state.read("arrivals").unionByName(arrivals))
+    state.commit({"arrivals": arrivals})
+    return history.name_versions(state.read("arrivals"))
+
+
 class TestsAppender:
     """Silver tests kept by appending, batch by batch, only what is new.
 
-    ``silver`` holds each distinct data tuple once, with the lineage of its
-    first arrival; ``arrivals`` holds per-batch counts per tuple; ``watermark``
-    records the greatest loaded_at loaded so far. A batch reads only rows
-    later than the watermark, so a rerun with no new rows appends nothing.
+    ``silver`` holds each distinct data tuple once; ``arrivals`` holds per-batch
+    counts per tuple. A load writes both into folders of its own and becomes
+    part of the table with one row in the log of loads, which also names the
+    greatest loaded_at it read. A load that stops before that row leaves nothing
+    behind that is read, and the next one reads the same rows again.
     """
 
+    LOADS = "load_id string, loaded_until timestamp_ntz, new_tuples long"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _loads(self) -> DataFrame | None:
+        return read_optional(self.spark, f"{self.root}/_loads")
+
+    def _read(self, part: str) -> DataFrame | None:
+        """The rows of finished loads."""
+        loads = self._loads()
+        if loads is None:
+            return None
+        finished = loads.select("load_id")
+        return self.spark.read.parquet(f"{self.root}/{part}").join(finished, "load_id", "left_semi").drop("load_id")
 
     def watermark(self):
-        log = read_optional(self.spark, self._path("watermark"))
-        return None if log is None else log.agg(F.max("loaded_until")).first()[0]
+        loads = self._loads()
+        return None if loads is None else loads.agg(F.max("loaded_until")).first()[0]
 
     def load(self, tests: DataFrame, until=None) -> int:
         """Append the rows later than the watermark (and not after ``until``); returns new tuples."""
@@ -90,29 +117,31 @@ class TestsAppender:
         if until is not None:
             rows = rows.filter(F.col("loaded_at") <= F.lit(until))
         rows = normalise_values(rows)
-        if rows.isEmpty():
+        top = rows.agg(F.max("loaded_at")).first()[0]
+        if top is None:
             return 0
+        load_id = uuid.uuid4().hex
+        batch = self._write(history.tests_batch_state(rows), "arrivals", load_id)
         keys = data_columns(rows)
-        batch = history.tests_batch_state(rows)
-        storage.append_frame(batch, self._path("arrivals"))
-        known = read_optional(self.spark, self._path("silver"))
-        new = batch.select(*keys, "first_loaded_at")
+        new = batch.select(*keys)
+        known = self._read("silver")
         if known is not None:
-            known_keys = known.select(*keys)
-            new = new.join(known_keys, _null_safe_cond(new, known_keys, keys), "left_anti")
-        added = new.count()
-        if added:
-            new.write.mode("append").parquet(self._path("silver"))
-        top = rows.agg(F.max("loaded_at")).first()[0]
-        storage.append_rows(self.spark, [(top,)], "loaded_until timestamp_ntz", self._path("watermark"))
+            new = new.join(known, _null_safe_cond(new, known, keys), "left_anti")
+        added = self._write(new, "silver", load_id).count()
+        storage.append_rows(self.spark, [(load_id, top, added)], self.LOADS, f"{self.root}/_loads")
         return added
 
+    def _write(self, df: DataFrame, part: str, load_id: str) -> DataFrame:
+        path = f"{self.root}/{part}/load_id={load_id}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def table(self) -> DataFrame:
         """One row per distinct tuple with first and last arrival and its copies."""
-        silver = self.spark.read.parquet(self._path("silver"))
-        keys = [c for c in silver.columns if c != "first_loaded_at"]
-        agg = history.combine_arrivals(self.spark.read.parquet(self._path("arrivals")))
-        return silver.select(*keys).join(agg, _null_safe_cond(silver, agg, keys)).select(
+        silver = self._read("silver")
+        keys = silver.columns
+        agg = history.combine_arrivals(self._read("arrivals"))
+        return silver.join(agg, _null_safe_cond(silver, agg, keys)).select(
             *[silver[k] for k in keys], "first_loaded_at", "last_loaded_at", "copies")
 
 

@@ -1,16 +1,20 @@
 """One entry per query: each takes a SparkSession and the folder holding the
-input tables and returns a lazy DataFrame (nothing is collected to the driver).
+input tables and returns a DataFrame.
 
-Queries over the Gold fact plan the whole chain (raw -> Silver -> Gold) from
-the given tables, so their work grows with the data.
+Reports and checks read Silver and Gold as stored for this input and build them
+when they are not there yet. Pipeline stages, sinks, incremental loads and
+streams write when called and return what they wrote.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.domain import DEFAULT_AS_OF, LEVEL_ID
+from gradeflow.domain import (DATA_COLUMNS, DEFAULT_AS_OF, ENTITIES, LEVEL_ID, LINEAGE,
+                              REQUIRED_COLUMN)
 from gradeflow.operators import cleaning, quality, reports
 from gradeflow.plans.layers import gold_layers, layers
 from gradeflow.sources.tables import read_entity
@@ -360,12 +364,35 @@ def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.silver_stage(spark, layers(spark, source_dir).raw, folders, run_id, audit)
 
 
+def workbook_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six Silver entities built from the raw sheets of all workbooks, stacked by column name."""
+    from gradeflow.plans import stages
+    from gradeflow.sources.tables import read_table
+    folders, audit, run_id = _run(spark, "workbooks")
+    stages.bronze_stage(spark, read_table(spark, source_dir, "sheet_rows"), folders, run_id, audit)
+    silver = stages.workbook_silver_stage(spark, folders, run_id, audit)
+    parts = [df.drop(*LINEAGE).withColumn("entity", F.lit(e)) for e, df in silver.items()]
+    columns = dict.fromkeys(c for e in ("students", "teachers", "schools", "test_details", "grading_groups", "tests")
+                            for c in DATA_COLUMNS[e])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("entity", *columns)
+
+
+def workbook_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per workbook and entity: rows delivered, rejected, repeated, kept, and failing a quality rule."""
+    from gradeflow.operators import history
+    g = gold_layers(spark, source_dir)
+    failing = {c.dataset: c.frame.filter(c.any_failed()) for c in quality.check_silver(g.silver, DEFAULT_AS_OF)}
+    return reduce(DataFrame.unionByName, [
+        history.reconcile(g.raw[e], cleaning.invalid_flag(g.raw[e], REQUIRED_COLUMN[e]), g.silver[e], failing.get(e), e)
+        for e in ENTITIES])
+
+
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the quality rules, quarantine failing rows, store verdicts per dataset."""
     from gradeflow.plans import stages
     folders, audit, run_id = _run(spark, "quality")
     g = gold_layers(spark, source_dir)
-    return stages.quality_stage(spark, g.silver, g.star.fact_results_lineage, folders, run_id, audit,
+    return stages.quality_stage(spark, g.silver, lambda: g.star.fact_results_lineage, folders, run_id, audit,
                                 DEFAULT_AS_OF)
 
 
@@ -385,43 +412,29 @@ def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the Gold tables in schema gold and read each back by its qualified name."""
+    """Publish the Gold tables in schema gold, read each back by its qualified name, then audit."""
     from gradeflow.domain import GOLD_TABLES
     from gradeflow.plans import storage
-    star = gold_layers(spark, source_dir).star
-    storage.publish(star.tables(), storage.fresh_dir(spark, "gold"), "gold")
+    folders, audit, run_id = _run(spark, "publish")
+    storage.publish(gold_layers(spark, source_dir).star.tables(), f"{folders.root}/gold", "gold")
     rows = [(t, spark.table(f"gold.{t}").count(), spark.table(f"gold.{t}").columns)
             for t in GOLD_TABLES]
+    audit.record(run_id, "gold_materialization", "SUCCESS", sum(r[1] for r in rows))
     return spark.createDataFrame(rows, "table_name string, row_count long, column_names array<string>")
 
 
 def quarantine_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the run's quarantine outputs; rows written per output with rows."""
-    from gradeflow.plans import storage
+    """Write the run's quarantine outputs; rows read back per output with rows."""
+    from gradeflow.plans import stages, storage
     folders, _, run_id = _run(spark, "quarantine")
-    g = gold_layers(spark, source_dir)
-    rejected = cleaning.quarantine_union(g.raw)
-    written = [("invalid_records",
-                storage.write_run_output(rejected, folders.quarantine, run_id, "invalid_records"))]
-    checked = quality.check_all(g.silver, g.star.fact_results_lineage, DEFAULT_AS_OF)
-    written += [(f"{c.dataset}_dq_failed", n) for c, n in _write_failing(checked, folders, run_id)]
+    g, checked = _checked(spark, source_dir)
+    written = [("invalid_records", storage.write_run_output(cleaning.quarantine_union(g.raw), folders.quarantine,
+                                                            run_id, "invalid_records"))]
+    written += [(f"{c.dataset}_dq_failed", stages.quarantine_failing(c, folders, run_id)[1])
+                for c in checked if c.rules]
     return spark.createDataFrame([w for w in written if w[1] > 0], "name string, rows_written long")
 
 
-def _write_failing(checked, folders, run_id):
-    """Copy each dataset's failing rows to the run's quarantine; one count pass per dataset."""
-    from gradeflow.plans import storage
-    out = []
-    for c in checked:
-        if not c.rules:
-            continue
-        failed = c.frame.agg(F.count_if(c.any_failed())).first()[0]
-        failing = c.frame.filter(c.any_failed()).select(*c.data().columns)
-        out.append((c, storage.write_run_output(failing, folders.quarantine, run_id,
-                                                f"{c.dataset}_dq_failed", rows=failed)))
-    return out
-
-
 def write_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy sheet rows to a target twice; the second call finds it complete."""
     from gradeflow.plans import storage
@@ -446,10 +459,13 @@ def quarantine_union(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_failed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every failing Silver or fact row with the names of the rules it fails."""
+    from gradeflow.plans import stages
     folders, _, run_id = _run(spark, "quality")
     _, checked = _checked(spark, source_dir)
-    _write_failing(checked, folders, run_id)
-    return quality.failed_rows(checked)
+    parts = [stages.quarantine_failing(c, folders, run_id)[0].select(
+        F.lit(c.dataset).alias("dataset"), *LINEAGE, F.col(quality.FAILED_RULES).alias("rules"))
+        for c in checked if c.rules]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -477,6 +493,13 @@ def student_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.upsert_students(spark, read_entity(spark, source_dir, "students"), root)
 
 
+def student_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each student's name with the time it was valid."""
+    from gradeflow.plans import incremental, storage
+    root = storage.fresh_dir(spark, "student-history")
+    return incremental.update_name_history(spark, read_entity(spark, source_dir, "students"), root)
+
+
 def tests_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver tests appended batch by batch behind a loaded_at watermark."""
     from gradeflow.plans import incremental, storage

@@ -1,19 +1,23 @@
 """Silver and Gold from a folder of entity tables: planned lazily, or materialised once.
 
 ``layers`` plans everything from the raw tables on each call. ``gold_layers``
-writes Silver and the star schema once per input version into the session's
-shared checkpoint folder and returns DataFrames that read those files, so the
-reports that follow scan compact Gold tables instead of re-deriving them. An
-input version is identified by the paths, sizes and modification times of the
-input files; a changed input gets a new build.
+writes Silver, and the star schema when something asks for it, once per input
+version into the session's shared checkpoint folder, so the reports that follow
+scan compact tables instead of deriving them again. An input version is a hash of
+the tables' rows: files that were replaced without a new size or time are seen.
+Every build writes into a folder of its own and is published by one row after its
+last table, so two sessions that build at once do not disturb each other.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
+from functools import cached_property, reduce
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +27,8 @@ from gradeflow.operators import cleaning
 from gradeflow.operators.keys import with_dense_key
 from gradeflow.operators.star import (FACT_RESULT_COLUMNS, Star, build_star, dim_test, dimension,
                                       enriched_tests, fact_results_with_lineage)
-from gradeflow.sources.tables import read_entities, table_path
+from gradeflow.plans import storage
+from gradeflow.sources.tables import read_entities, read_optional
 
 
 @dataclass
@@ -57,65 +62,98 @@ def layers(spark: SparkSession, source_dir: str, entities=ENTITIES) -> Layers:
 
 
 class StoredLayers:
-    """Silver and Gold read back from one completed build folder, each table on first use."""
+    """Silver and Gold read back from finished builds; each layer is built when first used."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+    def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.root = root
         self._tables: dict[str, DataFrame] = {}
 
-    def _read(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}")
-        return self._tables[name]
+    def _read(self, path: str) -> DataFrame:
+        if path not in self._tables:
+            self._tables[path] = self.spark.read.parquet(path)
+        return self._tables[path]
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
         return read_entities(self.spark, self.source_dir, ENTITIES)
 
+    @cached_property
+    def version(self) -> str:
+        return f"{code_version()}-{input_version(self.raw)}"
+
+    @cached_property
+    def silver_root(self) -> str:
+        return build_once(self.spark, f"silver/{self.version}",
+                          lambda root: write_silver(self.spark, self.raw, root))
+
+    @cached_property
+    def gold_root(self) -> str:
+        return build_once(self.spark, f"gold/{self.version}",
+                          lambda root: write_star(self.spark, self.silver, root, publishable=False))
+
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
-        return {e: self._read(f"silver/{e}") for e in ENTITIES}
+        return {e: self._read(f"{self.silver_root}/silver/{e}") for e in ENTITIES}
 
     @cached_property
     def star(self) -> Star:
         dims = {t: self.dim(t) for t in [t for _, t, _ in DIMENSIONS] + ["dim_test"]}
-        return Star(dims, self._read("gold/fact_tests"), self._read("gold/fact_results_lineage"))
+        return Star(dims, self.fact_tests, self._read(f"{self.gold_root}/gold/fact_results_lineage"))
 
     @property
     def fact(self) -> DataFrame:
-        return self._read("gold/fact_results_lineage").select(*FACT_RESULT_COLUMNS)
+        return self._read(f"{self.gold_root}/gold/fact_results_lineage").select(*FACT_RESULT_COLUMNS)
 
     @property
     def fact_tests(self) -> DataFrame:
-        return self._read("gold/fact_tests")
+        return self._read(f"{self.gold_root}/gold/fact_tests")
 
     def dim(self, name: str) -> DataFrame:
-        return self._read(f"gold/{name}")
+        return self._read(f"{self.gold_root}/gold/{name}")
 
 
 def code_version() -> str:
-    """A fingerprint of this package's source, so a changed library never reuses an old build."""
-    package = Path(__file__).resolve().parent.parent
+    """A fingerprint of this package's source, so a changed library never reuses an old build.
+
+    The source is found as a package resource, which also works from a zip file.
+    """
     digest = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        digest.update(path.relative_to(package).as_posix().encode())
-        digest.update(path.read_bytes())
+
+    def add(folder: Traversable, name: str) -> None:
+        for item in sorted(folder.iterdir(), key=lambda i: i.name):
+            if item.is_dir():
+                add(item, f"{name}/{item.name}")
+            elif item.name.endswith(".py"):
+                digest.update(f"{name}/{item.name}".encode())
+                digest.update(item.read_bytes())
+
+    add(resources.files("gradeflow"), "gradeflow")
     return digest.hexdigest()[:12]
 
 
-def input_version(spark: SparkSession, source_dir: str, entities=ENTITIES) -> str:
-    """A fingerprint of the input files: path, size and modification time of each.
+def input_version(tables: dict[str, DataFrame]) -> str:
+    """A fingerprint of the tables' rows, whatever their order: one scan without a shuffle of rows."""
+    parts = [df.select(F.xxhash64(F.lit(name), *df.columns).alias("h")) for name, df in tables.items()]
+    row = reduce(DataFrame.unionAll, parts).agg(
+        F.count("h").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.shiftright("h", 24)).alias("s")).first()
+    return f"{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{(row['s'] or 0) & 0xFFFFFFFFFFFF:012x}-{row['n']}"
+
+
+def build_once(spark: SparkSession, name: str, build: Callable[[str], object]) -> str:
+    """The folder of the finished build called ``name``; builds it if there is none.
 
-    The files are listed as binary files with their content column pruned, so
-    nothing but the listing is read; the result is one row.
+    A build that stops midway is never published, and the next call builds anew
+    elsewhere. Of builds that finish side by side, all sessions use the first.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([table_path(source_dir, e) for e in entities])
-             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
-    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x")).first()
-    return f"{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{row['n']}"
+    base = f"{storage.shared_dir(spark)}/gradeflow/{name}"
+    finished = read_optional(spark, f"{base}/_published")
+    if finished is None:
+        root = f"{base}/{uuid.uuid4().hex}"
+        build(root)
+        storage.append_rows(spark, [(root, storage.utc_now())], "root string, at timestamp_ntz", f"{base}/_published")
+        finished = spark.read.parquet(f"{base}/_published")
+    return finished.orderBy("at", "root").first()["root"]
 
 
 def write_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
@@ -133,10 +171,8 @@ def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str,
                publishable: bool = True) -> None:
     """Write the dimensions and both facts under ``<root>/gold`` from Silver.
 
-    Each step reads the previous step's files. The numbered fact makes two
-    passes over the enriched tests (bucket counts, then numbering); both scan
-    the stored Silver tests and join two small tables, which is cheaper than
-    writing the enriched rows out. ``publishable`` also writes
+    Each step reads the previous step's files. Tests are joined to their details
+    once and stored, as numbering reads them twice. ``publishable`` also writes
     ``fact_test_results`` in its published column layout.
     """
     def put(df: DataFrame, name: str) -> DataFrame:
@@ -145,33 +181,16 @@ def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str,
 
     dims = {t: put(dimension(silver[e], e, k), t) for e, t, k in DIMENSIONS}
     dims["dim_test"] = put(dim_test(silver["test_details"]), "dim_test")
-    unkeyed = enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"])
+    unkeyed = enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"]).checkpoint()
     facts = put(with_dense_key(unkeyed, "fact_test_key"), "fact_tests")
     results = put(fact_results_with_lineage(facts, dims), "fact_results_lineage")
     if publishable:
         put(results.select(*FACT_RESULT_COLUMNS), "fact_test_results")
 
 
-def build_layers(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> None:
-    """Write Silver, the dimensions and both facts under ``root``."""
-    write_star(spark, write_silver(spark, raw, root), root, publishable=False)
-
-
 def gold_layers(spark: SparkSession, source_dir: str) -> StoredLayers:
-    """Silver and Gold for this input, built on first use and read back afterwards.
-
-    The build folder is named by the code and input versions; a completion marker written
-    after the last table tells a finished build from an interrupted one, which
-    is simply built again.
-    """
-    from gradeflow.plans.storage import is_complete, mark_complete, shared_dir
-    version = f"{code_version()}-{input_version(spark, source_dir)}"
-    root = f"{shared_dir(spark)}/gradeflow/layers/{version}"
-    if not is_complete(spark, root):
-        build_layers(spark, read_entities(spark, source_dir, ENTITIES), root)
-        mark_complete(spark, root)
-    return StoredLayers(spark, source_dir, root)
+    """Silver and Gold for this input, each built on first use and read back afterwards."""
+    return StoredLayers(spark, source_dir)
 
 
-__all__ = ["FACT_RESULT_COLUMNS", "Layers", "StoredLayers", "build_layers", "gold_layers",
-           "input_version", "layers"]
+__all__ = ["FACT_RESULT_COLUMNS", "Layers", "StoredLayers", "gold_layers", "input_version", "layers"]

@@ -63,35 +63,6 @@ def _pass_rate(score: str = "score") -> str:
     return _r2(f"100.0::DOUBLE * COUNT_IF(COALESCE({score} >= 55, FALSE)) / COUNT(*)")
 
 
-AVG_SCORE_BY_SCHOOL = _with(f"""
-SELECT s.school_name, {_r2('AVG(f.score)')} AS avg_score
-FROM f JOIN s_schools s ON f.school_id = s.school_id GROUP BY s.school_name""")
-
-GRADE_DISTRIBUTION = _with("""
-SELECT grading_group, COUNT(*) AS student_count FROM f GROUP BY grading_group""")
-
-TOP_STUDENTS = _with(f"""
-SELECT st.student_id, st.student_name, {_r2('AVG(f.score)')} AS avg_score
-FROM f JOIN s_students st ON f.student_id = st.student_id
-GROUP BY st.student_id, st.student_name
-ORDER BY avg_score DESC NULLS LAST, student_id, student_name LIMIT 10""")
-
-TEACHER_EFFECTIVENESS = _with(f"""
-SELECT t.teacher_name, {_r2('AVG(f.score)')} AS avg_student_score
-FROM f JOIN s_teachers t ON f.teacher_id = t.teacher_id GROUP BY t.teacher_name""")
-
-SCHOOL_PASS_RATE = _with(f"""
-SELECT s.school_name, {_pass_rate('f.score')} AS pass_rate_percent
-FROM f JOIN s_schools s ON f.school_id = s.school_id GROUP BY s.school_name""")
-
-TEST_DIFFICULTY = _with(f"""
-SELECT d.test_name, {_r2('AVG(f.score)')} AS avg_score, {_r2('STDDEV_SAMP(f.score)')} AS score_stddev
-FROM f JOIN s_details d ON f.test_id = d.assessment_type GROUP BY d.test_name""")
-
-MONTHLY_TREND = _with(f"""
-SELECT CAST(date_trunc('month', exam_date) AS DATE) AS exam_month, {_r2('AVG(score)')} AS avg_score
-FROM f GROUP BY 1""")
-
 SCHOOL_REPORT_CARD = _with(f"""
 , per AS (
   SELECT school_id, COUNT(*) AS results, COUNT(DISTINCT student_id) AS students,
@@ -349,8 +320,7 @@ nh AS (
          MIN(position) FILTER (WHERE column_name = 'teacher_id') AS p_teacher_id,
          MIN(position) FILTER (WHERE column_name = 'school_id') AS p_school_id,
          MIN(position) FILTER (WHERE column_name = 'assessment_type') AS p_assessment_type,
-         COALESCE(MIN(position) FILTER (WHERE column_name = 'assessement_level_id'),
-                  MIN(position) FILTER (WHERE column_name = 'assessment_level_id')) AS p_level,
+         MIN(position) FILTER (WHERE column_name IN ('assessement_level_id', 'assessment_level_id')) AS p_level,
          MIN(position) FILTER (WHERE column_name = 'assessment_date') AS p_assessment_date,
          MIN(position) FILTER (WHERE column_name = 'standard_score') AS p_standard_score
   FROM nh GROUP BY ALL)
@@ -359,9 +329,10 @@ SELECT b.source_file, b.sheet_index, b.row_index,
        {_value('cells[p_teacher_id + 1]')} AS teacher_id,
        {_value('cells[p_school_id + 1]')} AS school_id,
        {_value('cells[p_assessment_type + 1]')} AS assessment_type,
-       {_value('cells[p_level + 1]')} AS assessment_level_id,
+       {_value('cells[p_level + 1]')} AS assessement_level_id,
        {_value('cells[p_assessment_date + 1]')} AS assessment_date,
-       TRY_CAST({_value('cells[p_standard_score + 1]')} AS DOUBLE) AS standard_score
+       CASE WHEN regexp_full_match(cells[p_standard_score + 1], '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+            THEN TRY_CAST(cells[p_standard_score + 1] AS DOUBLE) END AS standard_score
 FROM body b LEFT JOIN pos ON b.source_file = pos.source_file AND b.sheet_index = pos.sheet_index"""
 
 RESUME_RUN = """

@@ -9,6 +9,7 @@ between them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,63 +68,62 @@ def _audited(audit: storage.AuditLog, run_id: str, stage: str, body):
 # Bronze --------------------------------------------------------------------
 
 def workbook_versions(rows: DataFrame) -> DataFrame:
-    """A fingerprint of each workbook's decoded content: rows and an order-free hash."""
-    h = F.xxhash64("sheet_index", "sheet_name", "row_index", "cells")
-    return rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
-                                          F.bit_xor(h).alias("fingerprint"))
+    """A fingerprint of each workbook's decoded content, whatever the order of its rows."""
+    return rows.groupBy("source_file").agg(
+        F.bit_xor(F.xxhash64("sheet_index", "sheet_name", "row_index", "cells")).alias("fingerprint"))
+
+
+def _versions(sheet_rows: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """Each workbook with its size and time in the newest listing, or else with a hash of its content."""
+    if manifest is None:
+        return workbook_versions(sheet_rows).select(
+            "source_file", "fingerprint", F.lit(None).cast("long").alias("size_bytes"),
+            F.lit(None).cast("timestamp_ntz").alias("modified_at"))
+    latest = (manifest.groupBy("source_file")
+              .agg(F.max_by(F.struct("size_bytes", "modified_at"), "listed_at").alias("_m"))
+              .select("source_file", "_m.size_bytes", "_m.modified_at"))
+    listed = sheet_rows.select("source_file").distinct().join(latest, "source_file")
+    unlisted = sheet_rows.join(latest, "source_file", "left_anti")
+    return (listed.withColumn("fingerprint", F.lit(None).cast("long"))
+            .unionByName(workbook_versions(unlisted), allowMissingColumns=True))
 
 
 def bronze_stage(spark: SparkSession, sheet_rows: DataFrame, folders: Folders, run_id: str,
                  audit: storage.AuditLog, manifest: DataFrame | None = None) -> DataFrame:
     """Load every new or changed workbook's sheet rows into Bronze; skip unchanged ones.
 
-    A workbook is unchanged when its content fingerprint (and, when an upload
-    listing is given, its size and modification time) match its last load.
-    Bronze is append-only: each run writes its loaded workbooks into its own
-    ``load_id`` folder (overwritten if the same run is repeated), and a
-    workbook's current rows are those of its latest load (``current_bronze``).
-    Returns per-sheet row counts of the loaded workbooks.
+    A workbook is unchanged when its size and modification time in the upload
+    listing match its last load; workbooks that no listing names are compared by
+    content. Every load writes into a folder of its own and counts once the log
+    of loads names it, so a repeated or broken-off load never touches rows that
+    are already there. A workbook's current rows are those of its latest load
+    (``current_bronze``). Returns per-sheet row counts of the loaded workbooks.
     """
     stage = "bronze_ingestion"
+    version = ("fingerprint", "size_bytes", "modified_at")
 
     def body():
-        versions = workbook_versions(sheet_rows)
-        if manifest is not None:
-            latest = (manifest.groupBy("source_file")
-                      .agg(F.max_by(F.struct("size_bytes", "modified_at"), "listed_at").alias("_m")))
-            versions = versions.join(latest.select("source_file", "_m.size_bytes", "_m.modified_at"),
-                                     "source_file", "left")
-        else:
-            versions = versions.withColumn("size_bytes", F.lit(None).cast("long")) \
-                .withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
+        todo = _versions(sheet_rows, manifest)
         loaded = read_optional(spark, folders.bronze_loads)
-        todo = versions
         if loaded is not None:
-            last = loaded.groupBy("source_file").agg(
-                F.max_by(F.struct("rows", "fingerprint", "size_bytes", "modified_at"),
-                         "loaded_at").alias("_l"))
-            same = (F.col("rows") == F.col("_l.rows")) & (F.col("fingerprint") == F.col("_l.fingerprint")) \
-                & F.col("size_bytes").eqNullSafe(F.col("_l.size_bytes")) \
-                & F.col("modified_at").eqNullSafe(F.col("_l.modified_at"))
-            todo = (versions.join(last, "source_file", "left")
-                    .filter(F.col("_l").isNull() | ~same).drop("_l"))
+            last = (loaded.groupBy("source_file").agg(F.max_by(F.struct(*version), "loaded_at").alias("_l"))
+                    .select("source_file", F.col("_l").alias("_last")))
+            todo = (todo.join(last, "source_file", "left")
+                    .filter(F.col("_last").isNull() | ~F.struct(*version).eqNullSafe(F.col("_last"))).drop("_last"))
         # One row per workbook: small next to the rows it selects.
         todo = todo.checkpoint()
-        files = todo.select("source_file")
-        chosen = sheet_rows.join(files, "source_file", "left_semi")
+        chosen = sheet_rows.join(todo.select("source_file"), "source_file", "left_semi")
         summary = workbooks.sheet_summary(chosen)
-        if files.isEmpty():
+        if todo.isEmpty():
             audit.record(run_id, stage, "SKIPPED", 0)
             return summary
-        load_dir = f"{folders.bronze}/load_id={storage.path_segment(run_id)}"
-        workbooks.bronze_rows(chosen).write.mode("overwrite").parquet(load_dir)
-        written = spark.read.parquet(load_dir).count()
-        storage.append_frame(todo.select("source_file", "rows", "fingerprint", "size_bytes",
-                                         "modified_at", F.lit(run_id).alias("run_id"),
-                                         F.lit(storage.path_segment(run_id)).alias("load_id"),
-                                         F.lit(storage.utc_now().isoformat(sep=" "))
-                                         .cast("timestamp_ntz").alias("loaded_at")),
-                             folders.bronze_loads)
+        load_id = uuid.uuid4().hex
+        load_dir = f"{folders.bronze}/load_id={load_id}"
+        workbooks.bronze_rows(chosen).write.parquet(load_dir)
+        written = spark.read.parquet(load_dir).filter("row_index > 0").count()
+        (todo.select("source_file", *version, F.lit(run_id).alias("run_id"), F.lit(load_id).alias("load_id"),
+                     F.lit(storage.utc_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"))
+         .write.mode("append").parquet(folders.bronze_loads))
         audit.record(run_id, stage, "SUCCESS", written)
         return summary
 
@@ -134,7 +134,7 @@ def current_bronze(spark: SparkSession, folders: Folders) -> DataFrame:
     """Each workbook's rows from its latest load."""
     loads = spark.read.parquet(folders.bronze_loads)
     latest = loads.groupBy("source_file").agg(F.max_by("load_id", "loaded_at").alias("load_id"))
-    return spark.read.parquet(folders.bronze).join(latest, ["source_file", "load_id"], "left_semi")
+    return spark.read.parquet(folders.bronze).join(latest, ["source_file", "load_id"], "left_semi").drop("load_id")
 
 
 # Silver --------------------------------------------------------------------
@@ -168,9 +168,7 @@ def silver_stage(spark: SparkSession, raw: dict[str, DataFrame], folders: Folder
             kept_df = kept_df.unionByName(part)
         kept = {r["entity"]: r["count"] for r in kept_df.groupBy("entity").count().collect()}
         counts = [(e, stats[e][0], stats[e][1], kept.get(e, 0)) for e in ENTITIES]
-        rejected_total = sum(c[2] for c in counts if cleaning.REQUIRED_COLUMN[c[0]] is not None)
-        storage.write_run_output(cleaning.quarantine_union(raw), folders.quarantine, run_id,
-                                 "invalid_records", rows=rejected_total)
+        storage.write_run_output(cleaning.quarantine_union(raw), folders.quarantine, run_id, "invalid_records")
         required = [("silver_transform", e, "required", cleaning.REQUIRED_COLUMN[e], n)
                     for e, _, n, _ in counts if cleaning.REQUIRED_COLUMN[e] is not None and n > 0]
         if required:
@@ -185,43 +183,88 @@ def silver_stage(spark: SparkSession, raw: dict[str, DataFrame], folders: Folder
     return _audited(audit, run_id, stage, body)
 
 
+def workbook_silver_stage(spark: SparkSession, folders: Folders, run_id: str,
+                          audit: storage.AuditLog) -> dict[str, DataFrame]:
+    """Build the six Silver entities from the workbooks' current Bronze rows.
+
+    Rows without their required id go to quarantine with their entity; of rows
+    equal in all columns one stays. Lineage is the sheet row, and the time of the
+    load for its arrival.
+    """
+    stage = "silver_transform"
+
+    def body():
+        bronze = current_bronze(spark, folders)
+        loads = spark.read.parquet(folders.bronze_loads).groupBy("source_file").agg(
+            F.max("loaded_at").alias("loaded_at"))
+        silver, rejected, kept, refused = {}, None, 0, 0
+        for entity in ENTITIES:
+            rows = (workbooks.entity_sheet_rows(bronze, entity).join(loads, "source_file")
+                    .withColumn("row_number", F.col("row_index") + 1).drop("sheet_index", "row_index"))
+            storage.overwrite(cleaning.dedupe(rows.filter("NOT rejected").drop("rejected")), folders.silver(entity))
+            silver[entity] = spark.read.parquet(folders.silver(entity))
+            bad = rows.filter("rejected").drop("rejected").withColumn("source_entity", F.lit(entity))
+            rejected = bad if rejected is None else rejected.unionByName(bad, allowMissingColumns=True)
+            kept += silver[entity].count()
+        refused = storage.write_run_output(rejected, folders.quarantine, run_id, "invalid_records")
+        audit.record(run_id, stage, "SUCCESS", kept + refused, valid_count=kept, invalid_count=refused)
+        return silver
+
+    return _audited(audit, run_id, stage, body)
+
+
 def read_silver(spark: SparkSession, folders: Folders) -> dict[str, DataFrame]:
     return {e: spark.read.parquet(folders.silver(e)) for e in ENTITIES}
 
 
 # Quality -------------------------------------------------------------------
 
-def quality_stage(spark: SparkSession, silver: dict[str, DataFrame], fact_results: DataFrame,
+def failing_rows(checked: quality.Checked) -> DataFrame:
+    """A dataset's failing rows with the names of the rules they fail, computed once and stored."""
+    return (checked.frame.filter(checked.any_failed())
+            .select(*checked.data().columns, checked.failed_rules().alias(quality.FAILED_RULES)).checkpoint())
+
+
+def quarantine_failing(checked: quality.Checked, folders: Folders, run_id: str) -> tuple[DataFrame, int]:
+    """Copy a dataset's failing rows to the run's quarantine; the rows, and how many were read back."""
+    failing = failing_rows(checked)
+    return failing, storage.write_run_output(failing.drop(quality.FAILED_RULES), folders.quarantine, run_id,
+                                             f"{checked.dataset}_dq_failed")
+
+
+def quality_stage(spark: SparkSession, silver: dict[str, DataFrame], fact_results: Callable[[], DataFrame],
                   folders: Folders, run_id: str, audit: storage.AuditLog,
                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """Check Silver, then the result fact; copy failing rows to quarantine; store verdicts.
 
-    ``fact_results`` is the result fact with its tests rows' lineage. Each
-    dataset is aggregated once for all its rules; the reports are built from
-    those few counts.
+    ``fact_results`` gives the result fact with its tests rows' lineage. It is
+    called after Silver was checked, so a run builds Gold only then. All counts
+    come from each dataset's failing rows, which are found once.
     """
     stage = "data_quality"
 
     def body():
-        checked = quality.check_all(silver, fact_results, as_of)
         report, violations, verdicts = [], [], []
-        for c in checked:
-            aggs = [F.count(F.lit(1)).alias("_total"), F.count_if(c.any_failed()).alias("_failed")]
-            aggs += [F.count_if(c.flag_col(r)).alias(r.name) for r in c.rules]
-            counts = c.frame.agg(*aggs).first()
+
+        def check(c: quality.Checked, data: DataFrame) -> None:
+            failed, counts = 0, {}
             if c.rules:
-                failing = c.frame.filter(c.any_failed()).select(*c.data().columns)
-                storage.write_run_output(failing, folders.quarantine, run_id,
-                                         f"{c.dataset}_dq_failed", rows=counts["_failed"])
+                failing, failed = quarantine_failing(c, folders, run_id)
+                counts = {r["rule"]: r["n"] for r in failing.select(F.explode(quality.FAILED_RULES).alias("rule"))
+                          .groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
             for r in c.rules:
-                n = counts[r.name]
+                n = counts.get(r.name, 0)
                 report.append((c.dataset, r.name, "FAILED" if n > 0 else "PASSED", n))
                 if n > 0:
                     violations.append(("data_quality", c.dataset, r.name, r.column_label, n))
             for r in c.skipped:
                 report.append((c.dataset, r.name, "SKIPPED", None))
-            verdicts.append((c.dataset, counts["_total"], counts["_failed"],
-                             "FAILED" if counts["_failed"] > 0 else "PASSED"))
+            verdicts.append((c.dataset, data.count(), failed, "FAILED" if failed > 0 else "PASSED"))
+
+        for c in quality.check_silver(silver, as_of):
+            check(c, silver[c.dataset])
+        fact = fact_results()
+        check(quality.check_fact(silver, fact), fact)
         audit.record_frame(spark.createDataFrame(report, "dataset string, check_type string, "
                                                          "status string, failed_records long"),
                            run_id, audit.quality_path)
@@ -263,18 +306,30 @@ def gold_stage(spark: SparkSession, silver: dict[str, DataFrame] | None, folders
 
 # Whole run -----------------------------------------------------------------
 
+def finished_stages(audit: storage.AuditLog, run_id: str) -> set[str]:
+    """Stages whose latest outcome in this run was a success, or nothing left to do."""
+    runs = audit.runs()
+    if runs is None:
+        return set()
+    last = (runs.filter(F.col("run_id") == run_id).groupBy("stage")
+            .agg(F.max_by("status", "created_at").alias("status")))
+    return {r["stage"] for r in last.collect() if r["status"] in ("SUCCESS", "SKIPPED")}
+
+
 def run_pipeline(spark: SparkSession, source_dir: str, root: str, run_id: str | None = None,
                  as_of=DEFAULT_AS_OF, start_stage: str = STAGES[0], schema: str = "gold") -> str:
     """Run the stages in order under one run id, starting at ``start_stage``.
 
-    Restarting at a later stage reuses what the done stages wrote. Returns the run id.
+    Stages that the run's audit shows as done are not repeated: calling this
+    again with the id of a run that broke off goes on at the stage that failed.
+    Returns the run id.
     """
     run_id = run_id or str(uuid.uuid4())
     folders = Folders(root)
     audit = storage.AuditLog(spark, folders.audit)
     audit.register()
-    order = list(STAGES)
-    todo = order[order.index(start_stage):]
+    done = finished_stages(audit, run_id)
+    todo = [stage for stage in STAGES[STAGES.index(start_stage):] if stage not in done]
     if "bronze_ingestion" in todo:
         manifest = read_optional(spark, table_path(source_dir, "file_manifest"))
         bronze_stage(spark, read_table(spark, source_dir, "sheet_rows"), folders, run_id, audit,
@@ -282,17 +337,17 @@ def run_pipeline(spark: SparkSession, source_dir: str, root: str, run_id: str |
     if "silver_transform" in todo:
         silver_stage(spark, read_entities(spark, source_dir, ENTITIES), folders, run_id, audit)
     silver = read_silver(spark, folders)
-    if "data_quality" in todo or "gold_materialization" in todo:
-        # Gold's files are written once, from this run's Silver: quality checks
-        # the written fact and the Gold stage publishes the same files. A
-        # failure here is the Gold stage's failure.
-        _audited(audit, run_id, "gold_materialization",
-                 lambda: write_star(spark, silver, folders.root))
+
+    def build_gold() -> DataFrame:
+        write_star(spark, silver, folders.root)
+        return spark.read.parquet(folders.gold("fact_results_lineage"))
+
     if "data_quality" in todo:
-        fact = spark.read.parquet(folders.gold("fact_results_lineage"))
-        quality_stage(spark, silver, fact, folders, run_id, audit, as_of)
+        # Gold's files are written once, between the checks of Silver and of the fact.
+        quality_stage(spark, silver, build_gold, folders, run_id, audit, as_of)
     if "gold_materialization" in todo:
-        gold_stage(spark, None, folders, run_id, audit, schema)
+        written = "data_quality" in todo or "data_quality" in done
+        gold_stage(spark, None if written else silver, folders, run_id, audit, schema)
     return run_id
 
 

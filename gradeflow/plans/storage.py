@@ -92,30 +92,28 @@ def run_dir(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={path_segment(run_id)}"
 
 
-def write_run_output(df: DataFrame, root: str, run_id: str, name: str,
-                     rows: int | None = None) -> int:
-    """Write one quarantine output of a run; returns its rows.
+def write_run_output(df: DataFrame, root: str, run_id: str, name: str) -> int:
+    """Write one quarantine output of a run; returns its rows as read back.
 
     Outputs with no rows are not written, but an earlier output of the same run
     is overwritten with the empty result so that a rerun never leaves stale rows.
-    ``rows``, when the caller already counted them, saves a pass over the data.
     """
     spark = df.sparkSession
     path = f"{run_dir(root, run_id)}/{name}"
-    empty = df.isEmpty() if rows is None else rows == 0
-    if empty:
+    if df.isEmpty():
         if read_optional(spark, path) is not None:
             overwrite(df, path)
         return 0
     overwrite(df, path)
-    return spark.read.parquet(path).count() if rows is None else rows
+    return spark.read.parquet(path).count()
 
 
 def append_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    append_report(spark.createDataFrame(rows, schema), path)
 
 
-def append_frame(df: DataFrame, path: str) -> None:
+def append_report(df: DataFrame, path: str) -> None:
+    """Append a report of a few rows as one file; tables that grow are written in parallel instead."""
     df.coalesce(1).write.mode("append").parquet(path)
 
 
@@ -149,7 +147,7 @@ class AuditLog:
         """Append a small report with the run id and one audit time."""
         stamped = df.select(F.lit(run_id).alias("run_id"), "*",
                             F.lit(utc_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"))
-        append_frame(stamped, path)
+        append_report(stamped, path)
 
     def runs(self) -> DataFrame | None:
         return read_optional(self.spark, self.runs_path)
@@ -157,8 +155,8 @@ class AuditLog:
     def register(self, schema: str = "audit") -> None:
         """Create the three typed audit tables in the catalog if absent, over this log's folders.
 
-        Appends go to the same folders, so the tables show every row; a table
-        that already exists is left as it is.
+        Appends go to the same folders, so the tables show every row. A table that
+        already exists keeps its columns and shows this log from now on.
         """
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         for name, cols, path in (("audit_pipeline_runs", AUDIT_RUNS_SCHEMA, self.runs_path),
@@ -166,6 +164,7 @@ class AuditLog:
                                  ("audit_dq_violations", AUDIT_VIOLATIONS_SCHEMA, self.violations_path)):
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({cols}) USING parquet "
                            f"LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {schema}.{name} SET LOCATION '{path}'")
 
 
 def publish_table(df: DataFrame, name: str, path: str, schema: str = "gold") -> None:

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.domain import LEVEL_ID, LEVEL_ID_ALT, NULL_MARKERS, SHEET_ALIASES
-from gradeflow.functions.columns import cell_value, clean_header, light_header, strip
+from gradeflow.domain import (DATA_COLUMNS, LEVEL_ID, LEVEL_ID_ALT, NULL_MARKERS, REQUIRED_COLUMN,
+                              SHEET_ALIASES)
+from gradeflow.functions.columns import cell_value, clean_header, light_header, number, strip
 
 SHEET = ["source_file", "sheet_index"]
 
-# Test-sheet columns extracted by cleaned header name, in output order.
-TEST_SHEET_COLUMNS = ("student_id", "teacher_id", "school_id", "assessment_type",
-                      LEVEL_ID_ALT, "assessment_date", "standard_score")
+# Columns read as numbers; all others are text.
+NUMERIC_COLUMNS = ("standard_score", "score_min", "score_max")
 
 
 def is_blank_row(cells: str = "cells") -> F.Column:
@@ -105,36 +105,33 @@ def route_sheets(rows: DataFrame) -> DataFrame:
                          used.alias("used"))
 
 
-def extract_entity_rows(rows: DataFrame, entity: str, columns: dict[str, tuple[str, ...]],
-                        numeric: tuple[str, ...] = ()) -> DataFrame:
+def entity_sheet_rows(rows: DataFrame, entity: str) -> DataFrame:
     """Typed rows of one entity from the sheets routed to it.
 
-    ``columns`` maps each output column to the cleaned header names that may
-    hold it, in order of preference; an absent column is null, other sheet
-    columns are ignored. ``numeric`` columns are read as decimal numbers and
-    text that is not a number becomes null.
+    Columns are matched by cleaned header name, the leftmost of several; either
+    spelling of the level id will do. An absent column is null, other sheet
+    columns are ignored. Scores and bounds are read as decimal numbers.
+    ``rejected`` marks rows without the entity's required id, unless the whole
+    sheet lacks that column.
     """
     used = route_sheets(rows).filter((F.col("entity") == entity) & F.col("used")).select(*SHEET)
     sheet_rows = rows.join(used, SHEET, "left_semi")
-    names = header_names(sheet_rows)
-    aggs = []
-    for out, candidates in columns.items():
-        per = [F.min(F.when(F.col("column_name") == c, F.col("position"))) for c in candidates]
-        aggs.append(F.coalesce(*per).alias("_p_" + out))
-    positions = names.groupBy(*SHEET).agg(*aggs)
+    place = {c: "_p_" + c for c in DATA_COLUMNS[entity]}
+    spellings = {c: (LEVEL_ID, LEVEL_ID_ALT) if c == LEVEL_ID else (c,) for c in place}
+    positions = header_names(sheet_rows).groupBy(*SHEET).agg(*[
+        F.min(F.when(F.col("column_name").isin(*spellings[c]), F.col("position"))).alias(p)
+        for c, p in place.items()])
     body = data_rows(sheet_rows, sheet_facts(sheet_rows)).join(positions, SHEET, "left")
-    values = []
-    for out in columns:
-        v = cell_value(F.try_element_at("cells", F.col("_p_" + out) + 1))
-        values.append((v.try_cast("double") if out in numeric else v).alias(out))
-    return body.select("source_file", "sheet_index", "row_index", *values)
+    cell = {c: cell_value(F.try_element_at("cells", F.col(p) + 1)) for c, p in place.items()}
+    values = [(number(v) if c in NUMERIC_COLUMNS else v).alias(c) for c, v in cell.items()]
+    required = REQUIRED_COLUMN[entity]
+    rejected = F.lit(False) if required is None else F.col(place[required]).isNotNull() & cell[required].isNull()
+    return body.select("source_file", "sheet_name", "sheet_index", "row_index", *values, rejected.alias("rejected"))
 
 
 def extract_tests(rows: DataFrame) -> DataFrame:
     """Typed test rows from every workbook's used test sheet."""
-    columns = {c: (c,) for c in TEST_SHEET_COLUMNS}
-    columns[LEVEL_ID_ALT] = (LEVEL_ID, LEVEL_ID_ALT)
-    return extract_entity_rows(rows, "tests", columns, numeric=("standard_score",))
+    return entity_sheet_rows(rows, "tests").drop("sheet_name", "rejected")
 
 
 def sheet_summary(rows: DataFrame) -> DataFrame:
@@ -150,7 +147,11 @@ def sheet_summary(rows: DataFrame) -> DataFrame:
 
 
 def bronze_rows(rows: DataFrame) -> DataFrame:
-    """Bronze: every sheet's data rows (trailing blank rows dropped), null markers as null."""
-    body = data_rows(rows, sheet_facts(rows))
-    return body.select("source_file", "sheet_name", "sheet_index", "row_index",
-                       F.transform("cells", lambda c: cell_value(c)).alias("cells"))
+    """Bronze: each sheet's header as typed, and its data rows with null markers as null.
+
+    Trailing blank rows are dropped.
+    """
+    body = data_rows(rows, sheet_facts(rows)).select(
+        "source_file", "sheet_name", "sheet_index", "row_index",
+        F.transform("cells", lambda c: cell_value(c)).alias("cells"))
+    return body.unionByName(rows.filter("row_index = 0").select(*body.columns))

@@ -8,8 +8,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from gradeflow.operators import cleaning, quality, reports
+from gradeflow.operators import cleaning, history, quality, reports
 from gradeflow.plans.layers import Layers
 
 AT = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -110,3 +111,69 @@ def test_fact_keys_are_least_dimension_keys(golden):
         for id_col, key in (("student_id", "student_key"), ("teacher_id", "teacher_key"),
                             ("school_id", "school_key"), ("test_id", "test_key")):
             assert r[key] == least.get((key, r[id_col]))
+
+
+def bag(df):
+    return sorted(rows(df), key=str)
+
+
+def test_reports_per_school_and_teacher(golden):
+    fact, dims, day = golden.fact, golden.star.dims, dt.date
+    assert bag(reports.school_report_card(fact, dims["dim_school"])) == [
+        ("k1", "North", 3, 2, 65.0, 100.0), ("k2", "South", 3, 2, 70.0, 33.33)]
+    assert bag(reports.school_monthly_trend(fact)) == [
+        ("k1", day(2024, 1, 1), 1, 80.0), ("k1", day(2024, 2, 1), 1, 55.0), ("k2", day(2024, 1, 1), 1, None),
+        ("k2", day(2024, 6, 1), 1, 100.0), ("k2", day(2099, 1, 1), 1, 40.0)]
+    assert bag(reports.teacher_pass_rate(fact)) == [
+        ("t1", 3, 65.0, 100.0), ("t2", 2, 40.0, 0.0), ("t3", 1, 100.0, 100.0)]
+    assert bag(reports.teacher_load(golden.silver["teachers"], fact)) == [
+        ("t1", 2, 1, 3, 2), ("t2", 2, 1, 2, 2), ("t3", 1, 1, 1, 1)]
+    assert bag(reports.municipality_rollup(fact, dims["dim_school"])) == [
+        ("municipality", "M1", None, 3, 65.0), ("municipality", "M2", None, 3, 70.0),
+        ("school", "M1", "North", 3, 65.0), ("school", "M2", "South", 3, 70.0), ("total", None, None, 6, 67.0)]
+
+
+def test_reports_per_student_and_test(golden):
+    fact = golden.fact
+    assert bag(reports.top_students_per_school(fact)) == [
+        ("k1", "s1", 67.5, 1), ("k1", "s2", 60.0, 2), ("k2", "s3", 70.0, 1)]
+    assert bag(reports.score_percentile_by_test(fact)) == [
+        ("A", 2, 60.0, 80.0), ("B", 1, 55.0, 55.0), ("C", 1, 100.0, 100.0), ("Z", 1, 40.0, 40.0)]
+    assert bag(reports.student_progress(fact, dt.date(2024, 6, 30))) == [
+        ("s1", dt.date(2024, 1, 15), dt.date(2024, 2, 1), 80.0, 55.0, -25.0)]
+    assert bag(reports.subject_pass_matrix(golden.star.fact_tests)) == [
+        ("k1", "Math", 2, 100.0), ("k1", "Science", 1, 100.0), ("k2", "Science", 2, 50.0), ("k2", None, 1, 0.0)]
+    assert bag(quality.level_disagreement(fact, golden.silver["grading_groups"])) == [("1", "2", 1)]
+
+
+def test_outliers(spark):
+    scores = [50.0] * 20 + [100.0, None]
+    results = spark.createDataFrame([("A", f"s{i}", None, s) for i, s in enumerate(scores)],
+                                    "test_id string, student_id string, exam_date date, score double")
+    (found,) = reports.score_outliers(results).collect()
+    # Mean 1100/21, squared deviations 20 * 2.38095^2 + 47.61905^2, divided by 20: z = 4.36436.
+    assert (found.student_id, round(found.z, 4)) == ("s20", 4.3644)
+
+
+def test_orphans_and_resent_results(golden, spark):
+    silver = golden.silver
+    orphans = quality.orphan_ids(silver["tests"], [("assessment_type", silver["test_details"], "assessment_type"),
+                                                   ("school_id", silver["schools"], "school_id")])
+    assert rows(orphans) == [("assessment_type", "Z", 1)]
+    again = golden.raw["tests"].filter("student_id = 's2'").withColumn("source_file", F.lit("later.xlsx")).withColumn(
+        "loaded_at", F.lit(AT + dt.timedelta(days=3)))
+    resent = history.resent_rows(golden.raw["tests"].unionByName(again))
+    assert bag(resent.select("student_id", "files", "copies", "first_loaded_at", "last_loaded_at")) == [
+        ("s2", 2, 2, AT, AT + dt.timedelta(days=3))] * 2
+
+
+def test_where_runs_resume(spark):
+    at = lambda minute: AT + dt.timedelta(minutes=minute)
+    log = [("r1", "bronze_ingestion", "SUCCESS", 5, None, at(0)), ("r1", "silver_transform", "FAILED", 0, "disk", at(1)),
+           ("r2", "bronze_ingestion", "SKIPPED", 0, None, at(0)), ("r2", "silver_transform", "FAILED", 0, "x", at(1)),
+           ("r2", "silver_transform", "SUCCESS", 4, None, at(2)), ("r2", "data_quality", "SUCCESS", 1, None, at(3)),
+           ("r2", "gold_materialization", "SUCCESS", 9, None, at(4)), ("r3", "bronze_ingestion", "FAILED", 0, "y", at(0))]
+    runs = history.resume_points(spark.createDataFrame(
+        log, "run_id string, stage string, status string, row_count long, error_message string, created_at timestamp_ntz"))
+    assert bag(runs) == [("r1", "bronze_ingestion", "silver_transform", 1), ("r2", "gold_materialization", None, 1),
+                         ("r3", None, "bronze_ingestion", 1)]
