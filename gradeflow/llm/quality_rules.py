@@ -26,7 +26,7 @@ STOPS = b".!?"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
           "n_upper", "n_stops", "n_distinct_words")
 
-# Labelled documents the rules are learned from, at most.
+# Labelled documents the rules are learned from, about.
 TRAINING_ROWS = 20_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -193,12 +193,12 @@ def rejecting_rule(rules: list[Rule]) -> Column:
 
 def fit_rules(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
               training_rows: int = TRAINING_ROWS, **settings) -> list[Rule]:
-    """Learn rules from at most ``training_rows`` labelled documents, drawn by a hash of their id."""
+    """Learn rules from about ``training_rows`` labelled documents, or all if fewer, drawn by a hash of their id."""
     known = labels.filter(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 0).alias("bad"))
-    drawn = (counts.join(known, "id").select("bad", *[c.alias(n) for n, c in features().items()],
-                                             F.xxhash64("id").alias("draw"))
-             .orderBy("draw").limit(training_rows).toPandas())
+    share = training_rows / max(known.count(), 1)
+    drawn = (counts.join(known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)), "id")
+             .select("bad", *[c.alias(n) for n, c in features().items()]).toPandas())
     table = {n: drawn[n].to_numpy(np.float64) for n in features()}
     return learn_rules(table, drawn["bad"].to_numpy(bool), **settings)
 
