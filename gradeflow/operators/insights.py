@@ -78,7 +78,7 @@ def school_components(teachers: DataFrame) -> DataFrame:
 # Item response ---------------------------------------------------------------
 
 def rasch_fit(fact: DataFrame, prior_sd: float = 2.0, tolerance: float = 1e-3,
-              pass_mark: float = PASS_MARK) -> tuple[DataFrame, DataFrame]:
+              pass_mark: float = PASS_MARK, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Jointly estimate test difficulty and student ability from pass/fail results.
 
     Rasch model P(pass) = 1 / (1 + exp(b_test - theta_student)), fitted by
@@ -86,9 +86,14 @@ def rasch_fit(fact: DataFrame, prior_sd: float = 2.0, tolerance: float = 1e-3,
     and all-fail students and tests finite, and difficulties are centred on
     zero after every round, which fixes the scale's origin and removes the
     slowly converging common shift. Responses are first reduced to
-    (student, test, attempts, passes). Iterates until no estimate moves by more
-    than ``tolerance``. Returns (tests, students).
+    (student, test, attempts, passes). Steps are held to two units, so that an
+    estimate cannot overshoot, and repeated until none moves by more than
+    ``tolerance``; an error says if that takes over ``max_rounds`` rounds.
+    Returns (tests, students).
     """
+    def step(slope: F.Column, curve: F.Column) -> F.Column:
+        return F.greatest(F.lit(-2.0), F.least(F.lit(2.0), slope / curve))
+
     pairs = (fact.filter(F.col("student_id").isNotNull() & F.col("test_id").isNotNull()
                          & F.col("score").isNotNull())
              .groupBy("student_id", "test_id").agg(
@@ -105,20 +110,19 @@ def rasch_fit(fact: DataFrame, prior_sd: float = 2.0, tolerance: float = 1e-3,
             F.sum(F.col("k") - F.col("n") * F.col("_p")).alias("g"),
             F.sum(F.col("n") * F.col("_p") * (1 - F.col("_p"))).alias("h"))
 
-    while True:
-        # One row per test: small enough to broadcast to the pairs.
-        step_t = newton(pairs.join(theta, "student_id").join(F.broadcast(b), "test_id"), "student_id")
+    for _ in range(max_rounds):
+        step_t = newton(pairs.join(theta, "student_id").join(b, "test_id"), "student_id")
         new_theta = theta.join(step_t, "student_id").select(
             "student_id", "theta",
-            (F.col("theta") + (F.col("g") - F.col("theta") * precision)
-             / (F.col("h") + precision)).alias("_new"))
+            (F.col("theta") + step(F.col("g") - F.col("theta") * precision, F.col("h") + precision))
+            .alias("_new"))
         new_theta = new_theta.checkpoint()
         step_b = newton(pairs.join(new_theta.select("student_id", F.col("_new").alias("theta")),
-                                   "student_id").join(F.broadcast(b), "test_id"), "test_id")
+                                   "student_id").join(b, "test_id"), "test_id")
         new_b = b.join(step_b, "test_id").select(
             "test_id", "b",
-            (F.col("b") + (-F.col("g") - F.col("b") * precision)
-             / (F.col("h") + precision)).alias("_new")).checkpoint()
+            (F.col("b") + step(-F.col("g") - F.col("b") * precision, F.col("h") + precision))
+            .alias("_new")).checkpoint()
         shift = new_b.agg(F.avg("_new")).first()[0] or 0.0
         moved = (new_theta.select(F.abs(F.col("_new") - shift - F.col("theta")).alias("d"))
                  .unionByName(new_b.select(F.abs(F.col("_new") - shift - F.col("b")).alias("d")))
@@ -127,6 +131,8 @@ def rasch_fit(fact: DataFrame, prior_sd: float = 2.0, tolerance: float = 1e-3,
         b = new_b.select("test_id", (F.col("_new") - shift).alias("b"))
         if moved is None or moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"no convergence in {max_rounds} rounds: an estimate still moves by {moved:.3g}")
     tests = b.join(pairs.groupBy("test_id").agg(F.sum("n").alias("results"),
                                                 F.sum("k").alias("passes")), "test_id")
     tests = tests.select("test_id", F.col("b").alias("difficulty"), "results",

@@ -2,8 +2,8 @@
 
 Rows are identified by their lineage (workbook, sheet, row, arrival time); a row
 delivered twice counts once, however long after the first time. The identities
-of accepted rows are stored by arrival day, and each micro-batch is compared with
-the days its own rows arrived on, so what a batch reads does not grow with the
+of accepted rows are stored by arrival month, and each micro-batch is compared with
+the months its own rows arrived in, so what a batch reads does not grow with the
 stream's age. Everything is written into folders named by the micro-batch and
 overwritten on replay, so a restart from the checkpoint neither loses nor repeats
 rows.
@@ -45,15 +45,16 @@ def _batch_dir(root: str, batch_id: int) -> str:
 def new_rows(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """The batch's rows that no earlier batch had, each once; stores their identities."""
     session, path = batch.sparkSession, f"{root}/accepted"
-    arrived = F.to_date("loaded_at").alias("arrival_day")
+    month = F.trunc(F.to_date("loaded_at"), "month").alias("arrival_month")
     rows = batch.dropDuplicates(list(LINEAGE))
     accepted = read_optional(session, path)
     if accepted is not None:
-        days = batch.select(arrived).distinct()
-        known = accepted.filter(F.col("batch_id") < batch_id).join(days, "arrival_day", "left_semi")
+        months = batch.select(month).distinct()
+        known = accepted.filter(F.col("batch_id") < batch_id).join(months, "arrival_month", "left_semi")
         rows = rows.join(known.select(*LINEAGE), list(LINEAGE), "left_anti")
-    (rows.select(*LINEAGE, arrived).write.mode("overwrite").partitionBy("arrival_day")
-     .parquet(_batch_dir(path, batch_id)))
+    # Small months share a task, large ones are split.
+    (rows.select(*LINEAGE, month).hint("rebalance", "arrival_month").write.mode("overwrite")
+     .partitionBy("arrival_month").parquet(_batch_dir(path, batch_id)))
     return rows
 
 
