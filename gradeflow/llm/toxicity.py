@@ -19,7 +19,7 @@ import re
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -145,25 +145,32 @@ def copy_key(words: list[str]) -> int:
     return min((zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(max(1, len(words) - 4))))
 
 
-def toxic_marks(documents: list[set[str]], toxic: np.ndarray, min_ratio: float = 4.0) -> set[str]:
-    """Features that mark a toxic document's word as toxic, from the words of each document.
+def toxic_marks(documents: list[Counter], toxic: np.ndarray, min_ratio: float = 4.0) -> set[str]:
+    """Features that mark a toxic document's word as toxic, from the word counts of each document.
 
-    Their share among toxic documents is at least ``min_ratio`` times that among
-    the others, even if chance has added 2.2 standard deviations to their number.
+    They occur at least ``min_ratio`` times as often in toxic documents as in
+    others, even if chance has added 2.2 standard deviations to the number of
+    toxic documents that have them. A document counts up to five times.
     """
-    def spread(bad: bool, among: Counter | None = None) -> Counter:
-        found: Counter = Counter()
+    def spread(bad: bool, among: Collection[str] | None = None) -> tuple[Counter, Counter]:
+        holders, times = Counter(), Counter()
         for words, own in zip(documents, toxic):
             if own == bad:
-                features = {f for word in words for f in word_features(word)}
-                found.update(features if among is None else features & among.keys())
-        return found
+                features: Counter = Counter()
+                for word, n in words.items():
+                    for f in word_features(word):
+                        if among is None or f in among:
+                            features[f] += n
+                holders.update(features.keys())
+                times.update({f: min(n, 5) for f, n in features.items()})
+        return holders, times
 
     bad, good = toxic.sum(), (~toxic).sum()
-    least = max(3, 0.015 * bad)
-    inside = Counter({f: n for f, n in spread(True).items() if n >= least})
-    outside = spread(False, inside)
-    return {f for f, n in inside.items() if (n - 2.2 * n ** 0.5) / bad >= min_ratio * (outside[f] + 0.5) / good}
+    holders, inside = spread(True)
+    common = {f: n for f, n in holders.items() if n >= max(3, 0.015 * bad)}
+    outside = spread(False, common)[1]
+    return {f for f, n in common.items()
+            if inside[f] * (1 - 2.2 / n ** 0.5) / bad >= min_ratio * (outside[f] + 0.5) / good}
 
 
 def train(texts: Iterable[str], toxic: np.ndarray, frequency: float | None = None, steps: int = 40,
@@ -185,7 +192,8 @@ def train(texts: Iterable[str], toxic: np.ndarray, frequency: float | None = Non
             distinct[key] = np.array([types.setdefault(w, len(types)) for w in words], np.int32)
     documents, toxic = list(distinct.values()), np.array([bad for bad, _ in distinct])
     names = list(types)
-    marks = toxic_marks([{names[t] for t in np.unique(own)} for own in documents], toxic)
+    marks = toxic_marks([Counter({names[t]: int(n) for t, n in zip(*np.unique(own, return_counts=True))})
+                         for own in documents], toxic)
     tokens, sizes = np.concatenate(documents), np.array([len(own) for own in documents])
     first = np.zeros(len(tokens), bool)
     first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
