@@ -46,10 +46,9 @@ def test_lines(spark):
     got[4] = got[4][:1]
     for i, text in enumerate(TEXTS):
         text, spans, at = text or "", [], 0
-        for line in text.splitlines(keepends=True) if "\r" not in text else text.replace("\r\n", "\r\n").split("\n"):
-            size = len(line) + (0 if "\r" not in text else 1)
-            spans.append((at, min(at + size, len(text))))
-            at += size
+        for line in text.split("\n"):
+            spans.append((at, min(at + len(line) + 1, len(text))))
+            at += len(line) + 1
         spans = [s for s in spans if s[0] < s[1]]
         rows = sorted(got.get(i, []))
         assert [r[1:3] for r in rows] == spans
