@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.domain import PASS_MARK
-from gradeflow.functions.columns import flag
 from gradeflow.operators.components import connected_components
 
 
