@@ -135,9 +135,10 @@ def exam_day_counts(spark: SparkSession, source_dir: str, root: str, lateness_da
 
     A result is late when its exam day is more than ``lateness_days`` before the
     newest exam day among results that arrived on earlier days, in this
-    micro-batch or before. Only rows with a valid, non-future exam date take part,
-    so a mistyped future date cannot move the allowance. The newest exam day per
-    arrival day is kept, a table with a row per calendar day and micro-batch.
+    micro-batch or before. Only rows with a valid, non-future exam date take part.
+    An exam day after its row's own arrival is mistyped: it is counted but does not
+    move the newest exam day. The newest exam day per arrival day is kept, a table
+    with a row per calendar day and micro-batch.
     """
     arrived = F.to_date("loaded_at").alias("arrival_day")
 
@@ -145,7 +146,8 @@ def exam_day_counts(spark: SparkSession, source_dir: str, root: str, lateness_da
         session = rows.sparkSession
         dated = (rows.select(parse_day_first("assessment_date").alias("exam_date"), arrived)
                  .filter(F.col("exam_date") <= as_of_date(as_of)))
-        (dated.groupBy("arrival_day").agg(F.max("exam_date").alias("newest"))
+        possible = F.when(F.col("exam_date") <= F.col("arrival_day"), F.col("exam_date"))
+        (dated.groupBy("arrival_day").agg(F.max(possible).alias("newest"))
          .write.mode("overwrite").parquet(_batch_dir(f"{root}/newest", batch_id)))
         earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
         allowance = (session.read.parquet(f"{root}/newest").filter(F.col("batch_id") <= batch_id)

@@ -64,24 +64,35 @@ def test_single_file_table(spark, data_dir):
     assert total == read_entity(spark, source, "tests").dropDuplicates(list(LINEAGE)).count()
 
 
-def test_exam_day_allowance(spark):
-    # Made-up arrivals. The second file arrives a day later, with one row 70 days
-    # older than the newest exam day seen; the third holds rows that arrived first.
+def exam_days(spark, files):
+    """Results per exam day when files of (exam day, arrival) rows arrive one after another."""
     source, out = scratch(), scratch()
     cols = ("student_id string, teacher_id string, school_id string, assessment_type string, "
             "assessement_level_id string, assessment_date string, standard_score double, "
             "source_file string, sheet_name string, row_number long, loaded_at timestamp_ntz")
-    row = lambda day, file, number, at: ("s", "t", "k", "A", "1", day, 60.0, file, "tests", number, at)
-    files = [[row(f"{d}/3/2024", "a.xlsx", d, dt.datetime(2024, 3, 6, 9)) for d in range(1, 6)],
-             [row(day, "b.xlsx", n, dt.datetime(2024, 3, 11, 9))
-              for n, day in enumerate(["10/3/2024", "20/2/2024", "1/1/2024", "1/1/2099", "TBC", None])],
-             [row(day, "c.xlsx", n, dt.datetime(2024, 1, 5, 9)) for n, day in enumerate(["1/1/2024", "2/11/2023"])]]
-    for rows in files:
+    for file, rows in enumerate(files):
+        rows = [("s", "t", "k", "A", "1", day, 60.0, f"{file}.xlsx", "tests", n, at) for n, (day, at) in enumerate(rows)]
         spark.createDataFrame(rows, cols).coalesce(1).write.mode("append").parquet(f"{source}/tests.parquet")
         time.sleep(1.1)
     tests_stream.exam_day_counts(spark, source, out, max_files_per_trigger=1)
     tests_stream.exam_day_counts(spark, source, out, max_files_per_trigger=1)
-    days = {r["exam_date"]: r["results"] for r in tests_stream.current_day_counts(spark, out).collect()}
+    return {r["exam_date"]: r["results"] for r in tests_stream.current_day_counts(spark, out).collect()}
+
+
+def test_exam_day_allowance(spark):
+    # Made-up arrivals. The second file arrives a day later, with one row 70 days
+    # older than the newest exam day seen; the third holds rows that arrived first.
+    files = [[(f"{d}/3/2024", dt.datetime(2024, 3, 6, 9)) for d in range(1, 6)],
+             [(day, dt.datetime(2024, 3, 11, 9))
+              for day in ["10/3/2024", "20/2/2024", "1/1/2024", "1/1/2099", "TBC", None]],
+             [(day, dt.datetime(2024, 1, 5, 9)) for day in ["1/1/2024", "2/11/2023"]]]
     expected = [dt.date(2024, 3, d) for d in (1, 2, 3, 4, 5, 10)] + [dt.date(2024, 2, 20), dt.date(2024, 1, 1),
                                                                      dt.date(2023, 11, 2)]
-    assert days == {day: 1 for day in expected}
+    assert exam_days(spark, files) == {day: 1 for day in expected}
+
+
+def test_exam_day_after_its_arrival_makes_no_others_late(spark):
+    # Made-up arrivals; the second row's month is mistyped.
+    files = [[("5/3/2024", dt.datetime(2024, 3, 6, 9)), ("5/6/2024", dt.datetime(2024, 3, 6, 9))],
+             [("10/3/2024", dt.datetime(2024, 3, 11, 9)), ("1/1/2024", dt.datetime(2024, 3, 11, 9))]]
+    assert exam_days(spark, files) == {dt.date(2024, 3, 5): 1, dt.date(2024, 6, 5): 1, dt.date(2024, 3, 10): 1}
