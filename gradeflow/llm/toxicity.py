@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
+# The same for Spark's SQL functions.
+SQL_WORD = r"(?U)\w+"
 AFFIX_LENGTHS = (4, 5, 6, 7)
 # Documents the model is trained on, at most about half of them toxic.
 TRAINING_DOCUMENTS = 1_200
@@ -254,11 +256,23 @@ def _logistic(rows: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: f
 
 # Spark -----------------------------------------------------------------------
 
+def even_limit(sizes: list[int], total: int) -> int:
+    """The largest size, at least 1, to which all can be cut so that they add up to ``total`` at most."""
+    ordered = np.sort(np.array(sizes, np.int64))
+    if ordered.sum() <= total:
+        return max(1, int(ordered.max(initial=0)))
+    # What each size and all larger ones may have if the smaller ones stay whole.
+    level = (total - (np.cumsum(ordered) - ordered)) // np.arange(len(ordered), 0, -1)
+    return max(1, int(level[level < ordered][0]))
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", training_documents: int = TRAINING_DOCUMENTS) -> Tagger | None:
     """Train on a bounded number of labelled documents, drawn by a hash of their id.
 
-    Both kinds get half the room, and are weighed back to their true shares.
+    Both kinds get half the room, and are weighed back to their true shares. If
+    the drawn texts together exceed ``TRAINING_WORDS``, the longest are each
+    represented by a window of their words, placed by a hash; none is left out.
     """
     known = labels.filter(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
@@ -269,13 +283,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     room = F.when(F.col("toxic"), training_documents / 2 / counts[True]).otherwise(
         training_documents / 2 / counts[False])
     drawn = F.broadcast(known.filter(draw < room))  # about training_documents rows
-    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-            .join(drawn, "id").select("text", "toxic").toLocalIterator())
-    texts, toxic, room = [], [], TRAINING_WORDS
-    for text, bad in rows:
-        room -= text.count(" ")
-        if room < 0:
-            break
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = (docs.select(F.col(id_col).alias("id"), text.alias("text")).join(drawn, "id")
+            .select("text", "toxic", F.regexp_count("text", F.lit(SQL_WORD)).alias("size")).checkpoint())
+    most = even_limit([r["size"] for r in rows.select("size").collect()], TRAINING_WORDS)
+    start = F.pmod(F.xxhash64("text"), F.col("size") - most + 1).cast("int") + 1
+    window = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(SQL_WORD), F.lit(0)), start, most), " ")
+    texts, toxic = [], []
+    for text, bad in rows.select(F.when(F.col("size") > most, window).otherwise(F.col("text")), "toxic").toLocalIterator():
         texts.append(text)
         toxic.append(bad)
     return train(texts, np.array(toxic, bool), counts[True] / (counts[True] + counts[False]))

@@ -72,3 +72,20 @@ def test_without_labels(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id int, toxic int")
     tagger = toxicity.fit(docs, labels)
     assert [tuple(r) for r in toxicity.score_documents(docs, tagger).orderBy("doc_id").collect()] == [(1, 0.0, []), (2, 0.0, [])]
+
+
+def test_even_limit():
+    assert toxicity.even_limit([], 5) == 1
+    assert toxicity.even_limit([3, 1, 2], 6) == 3
+    assert toxicity.even_limit([100, 1, 4, 50], 25) == 10
+
+
+def test_very_long_document_does_not_end_training(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_WORDS", 20_000)
+    texts, toxic = made_up()
+    texts, toxic = ["the river " * 15_000, *texts], [False, *toxic]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id int, toxic int")
+    tagger = toxicity.fit(docs, labels)
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, tagger).collect()}
+    assert [scores[i] >= 0.5 for i in range(1, len(texts))] == toxic[1:]
