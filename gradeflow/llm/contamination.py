@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from gradeflow.llm.words import text_mark, without_rows
+
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 # Part of the threshold left to terms that are not pivots.
@@ -215,10 +217,12 @@ def _searcher(shared: Broadcast, key_type: pa.DataType, min_overlap: float):
     return search
 
 
-def without_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+def without_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       **settings) -> DataFrame:
     """The documents in which no test item is found, with all their columns.
 
-    Rows that share an id, or have none, go together if an item is in any of them.
+    Rows that share an id, or have none, stay or go by their own texts.
     """
-    leaked = find_test_items(docs, items, id_col, **settings).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaked, docs[id_col].eqNullSafe(leaked["_leaked"]), "left_anti")
+    row = F.struct(F.col(id_col).alias("id"), text_mark(F.col(text_col)).alias("mark"))
+    leaked = find_test_items(docs.select(row.alias("row"), F.col(text_col).alias("text")), items, "row", **settings)
+    return without_rows(docs, leaked.select("row.id", "row.mark"), id_col, text_col)

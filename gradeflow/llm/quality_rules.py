@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.llm.words import text_mark, without_rows
+
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 UPPER_CASE = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -62,17 +64,19 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 
 def with_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and the ``COUNTS`` (long) of every document's whole text."""
-    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    """``id``, ``mark`` (a hash of the text) and the ``COUNTS`` (long) of every document's whole text."""
+    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                         text_mark(F.col(text_col)).alias("mark"))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.array([text_counts(t) for t in batch.column("text").to_pylist()], np.int64)
             columns = [pa.array(c) for c in rows.reshape(-1, len(COUNTS)).T]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("mark"), *columns],
+                                                 ["id", "mark", *COUNTS])
 
     kind = picked.schema["id"].dataType.simpleString()
-    return picked.mapInArrow(counts, f"id {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
+    return picked.mapInArrow(counts, f"id {kind}, mark long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def features() -> dict[str, Column]:
@@ -203,6 +207,17 @@ def fit_rules(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
     return learn_rules(table, drawn["bad"].to_numpy(bool), **settings)
 
 
+def _verdicts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, min_words: int = MIN_WORDS,
+              max_repeat_percent: int = MAX_REPEAT_PERCENT, **settings) -> DataFrame:
+    """What :func:`judge` returns, with ``id`` and ``mark`` to tell the rows apart."""
+    counts = with_counts(docs, id_col, text_col).checkpoint()
+    rules = fit_rules(counts, labels, id_col, **settings)
+    failed = ((F.col("n_words") < min_words)
+              | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+    return (counts.withColumn("base_failed", failed).withColumn("rule", rejecting_rule(rules))
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT, **settings) -> DataFrame:
     """One row per document: id, its ``COUNTS``, ``base_failed``, ``rule`` and ``kept``.
@@ -213,21 +228,15 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     that rejects the document. Without labels of both kinds only the base check
     rejects. Every row keeps its own verdict, also repeated rows and null ids.
     """
-    counts = with_counts(docs, id_col, text_col).checkpoint()
-    rules = fit_rules(counts, labels, id_col, **settings)
-    failed = ((F.col("n_words") < min_words)
-              | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (counts.withColumn("base_failed", failed).withColumn("rule", rejecting_rule(rules))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
-            .withColumnRenamed("id", id_col))
+    return (_verdicts(docs, labels, id_col, text_col, min_words, max_repeat_percent, **settings)
+            .drop("mark").withColumnRenamed("id", id_col))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               **settings) -> DataFrame:
     """The documents that :func:`judge` keeps, with all their columns.
 
-    Rows that share an id, or have none, stay only if every one of them is kept.
+    Rows that share an id, or have none, stay or go by their own texts.
     """
-    rejected = (judge(docs, labels, id_col, text_col, **settings).filter(~F.col("kept"))
-                .select(F.col(id_col).alias("_rejected")).distinct())
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["_rejected"]), "left_anti")
+    rejected = _verdicts(docs, labels, id_col, text_col, **settings).filter(~F.col("kept"))
+    return without_rows(docs, rejected, id_col, text_col)

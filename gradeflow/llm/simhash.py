@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.words import utf8_values
+from gradeflow.llm.words import text_mark, utf8_values, without_rows
 from gradeflow.operators.components import connected_components
 
 HASH_SEED = 42
@@ -62,16 +62,18 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle_words: int = 3) -> DataFrame:
-    """``id, code``: each document's fingerprint as a signed long."""
-    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    """``id, mark, code``: a hash of each document's text, and its fingerprint as a signed long."""
+    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                         text_mark(F.col(text_col)).alias("mark"))
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in utf8_values(batch.column("text"))],
                              dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found)], ["id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("mark"), pa.array(found)],
+                                                 ["id", "mark", "code"])
 
-    return picked.mapInArrow(codes, f"id {picked.schema['id'].dataType.simpleString()}, code long")
+    return picked.mapInArrow(codes, f"id {picked.schema['id'].dataType.simpleString()}, mark long, code long")
 
 
 # BK-trees --------------------------------------------------------------------
@@ -192,6 +194,20 @@ def link_codes(codes: DataFrame, max_bits: int = 3) -> DataFrame:
     return units.groupBy("shard").applyInPandas(_link_shard(max_bits), "a long, b long")
 
 
+def _classes(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
+             max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``id, mark, code``, and for each code the ``first`` document of its group.
+
+    First is the least id, null last, and among equal ids the least mark.
+    """
+    prints = with_fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    codes = prints.groupBy("code").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "mark")).alias("least"))
+    groups = connected_components(link_codes(codes, max_bits), "a", "b").withColumnRenamed("node", "code")
+    named = groups.join(codes, "code").groupBy("component").agg(F.min("least").alias("first"))
+    linked = groups.join(named, "component").select("code", "first")
+    return prints, codes.join(linked, "code", "left").select("code", F.coalesce("first", "least").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -203,25 +219,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component has no other. An empty table gives an empty result. Columns other
     than the two named are not read.
     """
-    prints = with_fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    codes = prints.groupBy("code").agg(F.min("id").alias("least_id"))
-    groups = connected_components(link_codes(codes, max_bits), "a", "b").withColumnRenamed("node", "code")
-    named = (groups.join(codes, "code").groupBy("component").agg(F.min("least_id").alias("component_id")))
-    linked = groups.join(named, "component").select("code", "component_id")
-    classes = (codes.join(linked, "code", "left")
-               .select("code", F.coalesce("component_id", "least_id").alias("component_id")))
+    prints, classes = _classes(docs, id_col, text_col, shingle_words, max_bits)
     return prints.join(classes, "code").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
-        "component_id")
+        F.col("first.id").alias("component_id"))
 
 
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The documents that name their group of near copies, with all their columns.
+def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                  max_bits: int = 3) -> DataFrame:
+    """One document of each group of near copies, that with the least id, with all its columns.
 
-    Rows that share an id, or have none, go together if one of them is an extra
-    copy of another document.
+    Rows that share an id, or have none, are told apart by their texts. Of rows
+    equal in id and text one stays.
     """
-    extra = (near_duplicates(docs, id_col, text_col, **settings)
-             .filter(~F.col(id_col).eqNullSafe(F.col("component_id")))
-             .select(F.col(id_col).alias("_extra")).distinct())
-    return docs.join(extra, docs[id_col].eqNullSafe(extra["_extra"]), "left_anti")
+    prints, classes = _classes(docs, id_col, text_col, shingle_words, max_bits)
+    first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("mark") == F.col("first.mark"))
+    kept = without_rows(docs, prints.join(classes, "code").filter(~first), id_col, text_col)
+    repeated = prints.groupBy("id", "mark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Most tables have no repeated rows, and are spared comparing whole texts.
+    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col, text_col])

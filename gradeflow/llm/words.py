@@ -7,7 +7,7 @@ functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,3 +21,15 @@ def word_count(text: Column) -> Column:
 def utf8_values(column) -> list[bytes]:
     """An Arrow string column as UTF-8 bytes, nulls as empty texts."""
     return [value or b"" for value in column.cast("binary").to_pylist()]
+
+
+def text_mark(text: Column) -> Column:
+    """A hash that, beside its id, tells a document's row from others with the same id or none."""
+    return F.xxhash64(text.cast("string"))
+
+
+def without_rows(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents other than those whose id and :func:`text_mark` are among ``id, mark`` of ``rows``."""
+    gone = rows.select(F.col("id").alias("_gone_id"), F.col("mark").alias("_gone_mark")).distinct()
+    same = docs[id_col].eqNullSafe(gone["_gone_id"]) & (text_mark(docs[text_col]) == gone["_gone_mark"])
+    return docs.join(gone, same, "left_anti")

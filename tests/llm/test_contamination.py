@@ -75,3 +75,10 @@ def test_separate_answers(spark):
                                  "doc_id int, text string")
     found = c.find_test_items(docs, items, question_col="question", answer_col="answer").collect()
     assert [(r.doc_id, r.question_overlap, r.answer_overlap) for r in found] == [(2, 1.0, 1.0)]
+
+
+def test_rows_that_share_an_id_go_by_their_own_texts(spark):
+    items = spark.createDataFrame(ITEMS[:5], "item_id int, text string")
+    docs = spark.createDataFrame([(None, "clean"), (None, ITEMS[0][1]), (1, None), (1, ITEMS[1][1])],
+                                 "doc_id int, text string")
+    assert sorted(map(tuple, c.without_test_items(docs, items).collect()), key=str) == [(1, None), (None, "clean")]

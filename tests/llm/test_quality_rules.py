@@ -68,3 +68,10 @@ def test_odd_rows_and_missing_labels(spark):
     assert [r.doc_id for r in q.keep_good(docs, none).collect()] == [99]
     assert q.keep_good(docs, none).columns == docs.columns
     assert q.judge(docs.limit(0), none).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    good = " ".join(map(str, range(80)))
+    docs = spark.createDataFrame([(None, good), (None, "short"), (1, good), (1, None)], "doc_id int, text string")
+    kept = q.keep_good(docs, spark.createDataFrame([], "doc_id int, quality int"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, good), (None, good)]

@@ -86,3 +86,10 @@ def test_null_ids_are_kept(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (None, "q")], "doc_id long, text string")
     got = simhash.near_duplicates(docs).groupBy("doc_id", "component_id").agg(F.count("*").alias("n")).collect()
     assert {(r.doc_id, r.component_id, r.n) for r in got} == {(None, 4, 1), (4, 4, 1), (None, None, 1)}
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "d e f"), (None, "q"), (None, "q"), (None, "r s"), (7, "d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, simhash.keep_one_each(docs).collect()), key=str)
+    assert got == sorted([(4, "a b c"), (4, "d e f"), (None, "q"), (None, "r s")], key=str)
