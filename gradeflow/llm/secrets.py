@@ -1,13 +1,15 @@
 """Find credentials in texts and drop false alarms with a random forest.
 
-Any run of 16 or more characters that keys are written in is a candidate; most
+Any run of 16 or more characters that keys are written in is a candidate, and so
+is any value assigned to a credential's name, whatever its length and symbols. Most
 are long words, numbers, paths or addresses. A random forest, trained on findings
 with known verdicts, tells them apart by length, changes between kinds of
 characters, coverage by dictionary words, path marks and neighbouring words. The
 dictionary is the corpus's own: short words that several documents use.
 
 Everything runs as DataFrame and SQL expressions and Spark ML inside the JVM.
-Texts are split into words once and only candidates leave that step.
+Candidates are marked in the text before it is split into words, and only they
+leave that step.
 """
 
 from __future__ import annotations
@@ -19,9 +21,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeflow.llm.words import text_mark
+
 MIN_LENGTH = 16
-CANDIDATE = rf"[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}"
-CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+CREDENTIAL_NAME = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+# What stands before an assigned value: the sign alone, which is quick to rule out, then the name too.
+_SIGN = r"[=:]>?[ \t]{0,8}"
+_NAMED = rf"{CREDENTIAL_NAME}[\w.\-]{{0,24}}[\"'`\]]{{0,2}}[ \t]{{0,8}}[=:]?{_SIGN}"
+# A quoted value ends at its quote, another one at white space, closing marks, a tag or the next URL parameter.
+_QUOTED = rf"(?<=[\"'`])(?<={_SIGN}[\"'`])(?<={_NAMED}([\"'`]))(?!\1)[^\n]+?(?=(?<!\\)\1)"
+_BARE = (rf"(?<=[=:>\s\"'`])(?<={_SIGN}[\"'`]?)(?<={_NAMED}[\"'`]?)[^\s\"'`=:>]\S*?"
+         r"(?=[,;.)\]}\"'`]{0,4}(?:\s|$)|[\"'`,][>,;)\]}\"'`]|&\w{1,40}=|</?\w)")
+CANDIDATE = rf"{_QUOTED}|{_BARE}|[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}"
+# Stands before each candidate while a text is split into words.
+MARK = "\x01"
 PLACEHOLDER = "[SECRET]"
 
 DICTIONARY_LETTERS = (4, 8)
@@ -45,15 +58,22 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``word_at`` counts words from 0, ``lead`` is what the word holds before the
     candidate, ``before`` the two words before it and ``after`` the next one.
     """
-    words = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col).cast("string")).alias("words"))
-    places = F.transform("words", lambda w, i: F.when(F.length(w) >= MIN_LENGTH, i))
-    found = F.transform(F.filter(places, lambda i: i.isNotNull()), lambda i: F.struct(
-        i.alias("word_at"), F.get("words", i).alias("word"),
-        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
-        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))
-    return (words.select("id", F.explode(found).alias("f")).select("id", "f.*")
-            .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
-            .withColumn("lead", F.expr("substring_index(word, candidate, 1)")))
+    text = F.col(text_col).cast("string")
+    marked = F.regexp_replace(F.translate(text, MARK, "\x02"), CANDIDATE, f"{MARK}$0")
+    words = docs.select(F.col(id_col).alias("id"), _words(marked).alias("words"),
+                        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidates"))
+    plain = lambda word: F.translate(word, MARK, "")
+    places = F.filter(F.transform("words", lambda w, i: F.when(w.contains(MARK), i)), lambda i: i.isNotNull())
+    # A word's text before its first, second, ... mark leads to its first, second, ... candidate.
+    found = F.flatten(F.transform(places, lambda i: F.transform(
+        F.sequence(F.lit(1), F.size(F.split(F.get("words", i), MARK)) - 1), lambda n: F.struct(
+            i.alias("word_at"), plain(F.get("words", i)).alias("word"),
+            plain(F.concat_ws("", F.slice(F.split(F.get("words", i), MARK), F.lit(1), n))).alias("lead"),
+            plain(F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))).alias("before"),
+            plain(F.coalesce(F.get("words", i + 1), F.lit(""))).alias("after")))))
+    return (words.select("id", F.explode(F.arrays_zip(found.alias("f"), F.col("candidates").alias("c"))).alias("z"))
+            .select("id", "z.f.*", F.col("z.c").alias("candidate"))
+            .select("id", "word_at", "candidate", "lead", "word", "before", "after"))
 
 
 def dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -68,7 +88,7 @@ def dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def _dictionary_share(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """``candidate, dictionary_share``: the part of a candidate that dictionary words cover."""
     low, high = DICTIONARY_LETTERS
-    distinct = candidates.select("candidate").distinct()
+    distinct = candidates.select("candidate").distinct().filter(F.length("candidate") >= low)
     starts = F.sequence(F.lit(1), F.length("candidate") - low + 1)
     pieces = (distinct.withColumn("start", F.explode(starts))
               .withColumn("n", F.explode(F.array(*[F.lit(n) for n in range(low, high + 1)])))
@@ -98,7 +118,7 @@ def with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
                 "distinct_share": F.size(F.array_distinct(F.split(F.substring(c, 1, 64), ""))) / F.least(n, F.lit(64)),
                 "path_marks": F.regexp_count("word", F.lit("[/@.]")) / F.length("word"),
                 "near_name": context.rlike(CREDENTIAL_NAME).cast("double"),
-                "near_assignment": context.rlike(r"[=:]\s*[\"'`]?$").cast("double"),
+                "near_assignment": context.rlike(r"[=:]>?\s*[\"'`]?$").cast("double"),
                 "quoted": F.col("lead").rlike("[\"'`]$").cast("double")}))
 
 
@@ -107,10 +127,11 @@ def with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
 def verdicts_by_context(findings: DataFrame) -> DataFrame:
     """Label clear findings for training: ``label`` 1, 0, or null where the context does not tell.
 
-    A value assigned to the name of a credential is a secret; plain words, plain
-    numbers and parts of addresses are not.
+    A value assigned to the name of a credential is a secret; plain words and
+    sentences, plain numbers and parts of addresses are not.
     """
-    plain = F.col("candidate").rlike(r"^([A-Za-z.\-]+|[0-9.\-]+)$") | F.col("lead").contains("@")
+    plain = (F.col("candidate").rlike(r"^([A-Za-z.\-]+|[0-9.\-]+|[A-Za-z,.;:'?!\-]+ [A-Za-z ,.;:'?!\-]+)$")
+             | F.col("lead").contains("@"))
     return findings.withColumn(
         "label", F.when((F.col("near_name") > 0) & (F.col("near_assignment") > 0) & ~plain, 1.0)
         .when(plain, 0.0))
@@ -157,14 +178,17 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5,
            **settings) -> DataFrame:
     """All documents, with each secret in their text replaced by ``[SECRET]``; nothing else changes."""
-    secrets = (scan(docs, id_col=id_col, text_col=text_col, **settings).filter(F.col("probability") >= threshold)
-               .groupBy("id").agg(F.collect_set("candidate").alias("_secrets"))
-               .select(F.col("id").alias("_id"), "_secrets"))
+    row = F.struct(F.col(id_col).alias("id"), text_mark(F.col(text_col)).alias("mark"))
+    secrets = (scan(docs.select(row.alias("row"), F.col(text_col).alias("text")), id_col="row", **settings)
+               .filter(F.col("probability") >= threshold)
+               .groupBy("id.id", "id.mark").agg(F.collect_set("candidate").alias("_secrets"))
+               .select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "_secrets"))
     text = F.col(text_col)
     pieces = F.zip_with(
         F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
         lambda piece, candidate: F.concat(piece, F.when(F.array_contains("_secrets", candidate), F.lit(PLACEHOLDER))
                                           .otherwise(F.coalesce(candidate, F.lit("")))))
     cleaned = F.when(F.col("_secrets").isNull(), text).otherwise(F.array_join(pieces, ""))
-    return (docs.join(secrets, docs[id_col].eqNullSafe(secrets["_id"]), "left")
+    same = docs[id_col].eqNullSafe(secrets["_id"]) & (text_mark(docs[text_col]) == secrets["_mark"])
+    return (docs.join(secrets, same, "left")
             .select(*[cleaned.alias(c) if c == text_col else F.col(c) for c in docs.columns]))

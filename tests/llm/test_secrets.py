@@ -71,3 +71,22 @@ def test_without_candidates_or_rows(spark):
 def test_labels_of_one_kind(spark):
     docs = spark.createDataFrame([(1, f"commit {made_up_secret(1)}")], "doc_id int, text string")
     assert [r.probability for r in secrets.scan(docs).collect()] == [1.0]
+
+
+def test_assigned_values_of_any_length_and_symbols(spark):
+    # Made-up credentials and look-alikes.
+    found = {'password = "Summer2024!" # x': "Summer2024!", "pwd: a#9, then": "a#9", "DB_PASSWD='it is; 4 me'": "it is; 4 me",
+             '{"password":"p$1","user":"x"}': "p$1", "/login?auth_token=k%7&user=x": "k%7", 'my_api_key => "q"': "q",
+             'password = ""': None, "the password was short": None, "ratio: 5%": None}
+    docs = spark.createDataFrame(list(enumerate(found)), "doc_id int, text string")
+    got = {r.id: (r.candidate, r.near_name, r.near_assignment) for r in secrets.scan(docs).collect()}
+    assert got == {i: (value, 1.0, 1.0) for i, value in enumerate(found.values()) if value}
+
+
+def test_short_passwords_are_redacted(spark):
+    # Made-up passwords among the made-up texts.
+    rows = [(i, t) for i, t, _ in texts(200)]
+    rows += [(1000 + i, f'stone password = "Sum{i}mer!" river') for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.text for r in secrets.redact(docs, trees=15).filter("doc_id >= 1000").collect()}
+    assert got == {'stone password = "[SECRET]" river'}
