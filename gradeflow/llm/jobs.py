@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import (contamination, mixing, ngram_model, quality_rules, secrets, simhash, token_counts,
-                           toxicity, warc)
+from gradeflow.llm import (contamination, mixing, ngram_model, pieces, quality_rules, secrets, simhash,
+                           token_counts, toxicity, warc)
 from gradeflow.plans.storage import fresh_dir, utc_now
 from gradeflow.sources.tables import read_table
 
@@ -72,3 +72,11 @@ def line_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document's words are under an n-gram model of all other documents."""
     return ngram_model.score_documents(read_table(spark, source_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and hash of every document's SentencePiece ids, and a hash of the text they decode to."""
+    encoded = pieces.encode(read_table(spark, source_dir, "documents"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
