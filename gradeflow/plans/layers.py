@@ -3,8 +3,8 @@
 ``layers`` plans everything from the raw tables on each call. ``gold_layers``
 writes Silver, and the star schema when something asks for it, once per input
 version into the session's shared checkpoint folder, so the reports that follow
-scan compact tables instead of deriving them again. An input version is a hash of
-the tables' rows: files that were replaced without a new size or time are seen.
+scan compact tables instead of deriving them again. An input version comes from
+the listing of the tables' files, so a report on unchanged files reads no raw rows.
 Every build writes into a folder of its own and is published by one row after its
 last table, so two sessions that build at once do not disturb each other.
 """
@@ -19,7 +19,7 @@ from functools import cached_property, reduce
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.domain import DIMENSIONS, ENTITIES
@@ -28,7 +28,10 @@ from gradeflow.operators.keys import with_dense_key
 from gradeflow.operators.star import (FACT_RESULT_COLUMNS, Star, build_star, dim_test, dimension,
                                       enriched_tests, fact_results_with_lineage)
 from gradeflow.plans import storage
-from gradeflow.sources.tables import read_entities, read_optional
+from gradeflow.sources.tables import read_entities, read_entity, read_optional, table_path
+
+# Larger files are hashed row by row.
+HASHED_FILE_BYTES = 128 << 20
 
 
 @dataclass
@@ -80,7 +83,7 @@ class StoredLayers:
 
     @cached_property
     def version(self) -> str:
-        return f"{code_version()}-{input_version(self.raw)}"
+        return f"{code_version()}-{input_version(self.spark, self.source_dir)}"
 
     @cached_property
     def silver_root(self) -> str:
@@ -132,12 +135,33 @@ def code_version() -> str:
     return digest.hexdigest()[:12]
 
 
-def input_version(tables: dict[str, DataFrame]) -> str:
-    """A fingerprint of the tables' rows, whatever their order: one scan without a shuffle of rows."""
-    parts = [df.select(F.xxhash64(F.lit(name), *df.columns).alias("h")) for name, df in tables.items()]
-    row = reduce(DataFrame.unionAll, parts).agg(
-        F.count("h").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.shiftright("h", 24)).alias("s")).first()
-    return f"{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{(row['s'] or 0) & 0xFFFFFFFFFFFF:012x}-{row['n']}"
+def input_version(spark: SparkSession, source_dir: str, entities=ENTITIES) -> str:
+    """A fingerprint of the tables' files: their paths, lengths and modification times.
+
+    Some stores keep no times. Only tables that lie there are read: their files
+    are hashed as they are, or row by row if one is too large to be held whole.
+    """
+    def files(entity: str) -> DataFrame:
+        return spark.read.format("binaryFile").load(table_path(source_dir, entity))
+
+    listing = reduce(DataFrame.unionAll, [files(e).select(F.lit(e).alias("entity"), "path", "length", "modificationTime")
+                                          for e in entities])
+    tables = listing.groupBy("entity").agg(
+        _fingerprint(*listing.columns), F.max("length").alias("largest"),
+        F.min(F.unix_millis("modificationTime")).alias("oldest")).orderBy("entity").collect()
+    untimed = [files(t["entity"]).select("path", "content") if t["largest"] <= HASHED_FILE_BYTES
+               else read_entity(spark, source_dir, t["entity"]) for t in tables if t["oldest"] <= 0]
+    prints = [t["print"] for t in tables]
+    if untimed:
+        hashes = [df.select(F.xxhash64(*df.columns).alias("row")) for df in untimed]
+        prints.append(reduce(DataFrame.unionAll, hashes).agg(_fingerprint("row")).first()["print"])
+    return hashlib.sha1("-".join(prints).encode()).hexdigest()
+
+
+def _fingerprint(*columns: str) -> Column:
+    """Aggregate: a fingerprint of all rows, whatever their order."""
+    row = F.xxhash64(*columns)
+    return F.concat_ws("-", F.hex(F.bit_xor(row)), F.hex(F.sum(F.shiftright(row, 24))), F.count(F.lit(1))).alias("print")
 
 
 def build_once(spark: SparkSession, name: str, build: Callable[[str], object]) -> str:

@@ -109,6 +109,24 @@ def test_stored_layers_see_changes_that_keep_size_and_time(spark, small):
     assert layers.gold_layers(spark, source).silver_root == second.silver_root and names
 
 
+def test_input_version(spark, small, monkeypatch):
+    source = scratch()
+    for entity in ENTITIES:
+        read_entity(spark, small, entity).limit(20).write.parquet(f"{source}/{entity}.parquet")
+    read, opened = layers.read_entity, []
+    monkeypatch.setattr(layers, "read_entity", lambda *a: opened.append(a[2]) or read(*a))
+    monkeypatch.setattr(layers, "HASHED_FILE_BYTES", 0)  # so that files are hashed by row, if at all
+    first = layers.input_version(spark, source)
+    assert layers.input_version(spark, source) == first and not opened
+    folder = f"{source}/schools.parquet"
+    part, = (os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-"))
+    os.utime(part, (0, 0))  # as in a store without times
+    untimed = layers.input_version(spark, source)
+    assert untimed != first and opened == ["schools"]
+    monkeypatch.undo()
+    assert layers.input_version(spark, source) == layers.input_version(spark, source) != untimed
+
+
 def test_builds_at_once_and_broken_builds(spark):
     name, built = f"test/{os.path.basename(scratch())}", []
 
