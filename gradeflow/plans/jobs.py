@@ -411,6 +411,14 @@ def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.run_audit(spark, folders.root, run_id)
 
 
+def gold_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the result fact by exam month, load by load; the months that each quarter's arrivals changed."""
+    from gradeflow.plans import fact_store
+    folders, audit, run_id = _run(spark, "fact")
+    tables = layers(spark, source_dir, ("tests", "test_details", "grading_groups")).raw
+    return fact_store.load_quarters(fact_store.FactStore(spark, folders.gold("results_by_month")), tables, run_id, audit)
+
+
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the Gold tables in schema gold, read each back by its qualified name, then audit."""
     from gradeflow.domain import GOLD_TABLES
@@ -500,6 +508,14 @@ def student_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.update_name_history(spark, read_entity(spark, source_dir, "students"), root)
 
 
+def results_with_past_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every result with the student's name as it was on the exam day."""
+    from gradeflow.operators import asof, history
+    names = history.name_versions(history.name_arrivals(read_entity(spark, source_dir, "students")))
+    return asof.results_with_past_names(gold_layers(spark, source_dir).fact, names).select(
+        "student_id", "test_id", "exam_date", "score", "version", "student_name")
+
+
 def tests_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver tests appended batch by batch behind a loaded_at watermark."""
     from gradeflow.plans import incremental, storage

@@ -56,7 +56,7 @@ class Folders:
         return f"{self.root}/audit"
 
 
-def _audited(audit: storage.AuditLog, run_id: str, stage: str, body):
+def audited(audit: storage.AuditLog, run_id: str, stage: str, body):
     """Run a stage body; on error append a FAILED row with the message and re-raise."""
     try:
         return body()
@@ -127,7 +127,7 @@ def bronze_stage(spark: SparkSession, sheet_rows: DataFrame, folders: Folders, r
         audit.record(run_id, stage, "SUCCESS", written)
         return summary
 
-    return _audited(audit, run_id, stage, body)
+    return audited(audit, run_id, stage, body)
 
 
 def current_bronze(spark: SparkSession, folders: Folders) -> DataFrame:
@@ -180,7 +180,7 @@ def silver_stage(spark: SparkSession, raw: dict[str, DataFrame], folders: Folder
         return spark.createDataFrame(counts, "entity string, input_rows long, rejected_rows long, "
                                              "silver_rows long")
 
-    return _audited(audit, run_id, stage, body)
+    return audited(audit, run_id, stage, body)
 
 
 def workbook_silver_stage(spark: SparkSession, folders: Folders, run_id: str,
@@ -210,7 +210,7 @@ def workbook_silver_stage(spark: SparkSession, folders: Folders, run_id: str,
         audit.record(run_id, stage, "SUCCESS", kept + refused, valid_count=kept, invalid_count=refused)
         return silver
 
-    return _audited(audit, run_id, stage, body)
+    return audited(audit, run_id, stage, body)
 
 
 def read_silver(spark: SparkSession, folders: Folders) -> dict[str, DataFrame]:
@@ -275,7 +275,7 @@ def quality_stage(spark: SparkSession, silver: dict[str, DataFrame], fact_result
         return spark.createDataFrame(verdicts, "dataset string, total_records long, "
                                                "failed_records long, status string")
 
-    return _audited(audit, run_id, stage, body)
+    return audited(audit, run_id, stage, body)
 
 
 # Gold ----------------------------------------------------------------------
@@ -301,7 +301,7 @@ def gold_stage(spark: SparkSession, silver: dict[str, DataFrame] | None, folders
         audit.record(run_id, stage, "SUCCESS", audited)
         return spark.createDataFrame(counts, "table_name string, row_count long")
 
-    return _audited(audit, run_id, stage, body)
+    return audited(audit, run_id, stage, body)
 
 
 # Whole run -----------------------------------------------------------------
