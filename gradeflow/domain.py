@@ -32,6 +32,12 @@ DATA_COLUMNS = {
               "assessment_date", "standard_score"),
 }
 
+# Columns of all entities stacked in one table.
+STACKED_COLUMNS = (
+    "student_id", "student_name", "teacher_id", "teacher_name", "school_id", "school_name", "municipality",
+    "school_year", "course_name", "course_no", "assessment_type", "test_name", "subject", LEVEL_ID,
+    "grading_group", "score_min", "score_max", "assessment_date", "standard_score")
+
 # Column that must be present (not null) for a row to enter Silver; tests has none.
 REQUIRED_COLUMN = {
     "students": "student_id",

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.domain import (DATA_COLUMNS, DEFAULT_AS_OF, ENTITIES, LEVEL_ID, LINEAGE,
-                              REQUIRED_COLUMN)
+from gradeflow.domain import (DEFAULT_AS_OF, ENTITIES, LEVEL_ID, LINEAGE, REQUIRED_COLUMN,
+                              STACKED_COLUMNS)
 from gradeflow.operators import cleaning, quality, reports
 from gradeflow.plans.layers import gold_layers, layers
 from gradeflow.sources.tables import read_entity
@@ -372,9 +372,7 @@ def workbook_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     stages.bronze_stage(spark, read_table(spark, source_dir, "sheet_rows"), folders, run_id, audit)
     silver = stages.workbook_silver_stage(spark, folders, run_id, audit)
     parts = [df.drop(*LINEAGE).withColumn("entity", F.lit(e)) for e, df in silver.items()]
-    columns = dict.fromkeys(c for e in ("students", "teachers", "schools", "test_details", "grading_groups", "tests")
-                            for c in DATA_COLUMNS[e])
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("entity", *columns)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("entity", *STACKED_COLUMNS)
 
 
 def workbook_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,7 +190,7 @@ def workbook_silver_stage(spark: SparkSession, folders: Folders, run_id: str,
 
     Rows without their required id go to quarantine with their entity; of rows
     equal in all columns one stays. Lineage is the sheet row, and the time of the
-    load for its arrival.
+    load for its arrival. The audit counts all rows delivered, repeated ones too.
     """
     stage = "silver_transform"
 
@@ -197,7 +198,7 @@ def workbook_silver_stage(spark: SparkSession, folders: Folders, run_id: str,
         bronze = current_bronze(spark, folders)
         loads = spark.read.parquet(folders.bronze_loads).groupBy("source_file").agg(
             F.max("loaded_at").alias("loaded_at"))
-        silver, rejected, kept, refused = {}, None, 0, 0
+        silver, rejected, delivered = {}, None, []
         for entity in ENTITIES:
             rows = (workbooks.entity_sheet_rows(bronze, entity).join(loads, "source_file")
                     .withColumn("row_number", F.col("row_index") + 1).drop("sheet_index", "row_index"))
@@ -205,9 +206,10 @@ def workbook_silver_stage(spark: SparkSession, folders: Folders, run_id: str,
             silver[entity] = spark.read.parquet(folders.silver(entity))
             bad = rows.filter("rejected").drop("rejected").withColumn("source_entity", F.lit(entity))
             rejected = bad if rejected is None else rejected.unionByName(bad, allowMissingColumns=True)
-            kept += silver[entity].count()
+            delivered.append(rows.select("rejected"))
         refused = storage.write_run_output(rejected, folders.quarantine, run_id, "invalid_records")
-        audit.record(run_id, stage, "SUCCESS", kept + refused, valid_count=kept, invalid_count=refused)
+        total = reduce(DataFrame.union, delivered).count()
+        audit.record(run_id, stage, "SUCCESS", total, valid_count=total - refused, invalid_count=refused)
         return silver
 
     return audited(audit, run_id, stage, body)

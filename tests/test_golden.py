@@ -177,3 +177,74 @@ def test_where_runs_resume(spark):
         log, "run_id string, stage string, status string, row_count long, error_message string, created_at timestamp_ntz"))
     assert bag(runs) == [("r1", "bronze_ingestion", "silver_transform", 1), ("r2", "gold_materialization", None, 1),
                          ("r3", None, "bronze_ingestion", 1)]
+
+
+def test_quality_reports(golden):
+    silver, dims = dict(golden.silver), golden.star.dims
+    silver["tests"] = silver["tests"].withColumn("assessment_date", F.expr("if(student_id = 's3', null, assessment_date)"))
+    assert {(r.dataset, r.column_name): r.null_rows for r in quality.null_counts(silver).collect()} == {
+        ("schools", "school_id"): 0, ("students", "student_id"): 0, ("grading_groups", "assessement_level_id"): 0,
+        ("test_details", "assessment_type"): 0, ("tests", "assessment_date"): 2}
+    assert rows(quality.repeated_ids(silver)) == [("students", "s3", 2)]
+    assert bag(quality.composite_key_failures(silver["teachers"])) == [
+        ("t2", "k2", "2024", "Math", "1", "repeated", 2), ("t3", "k2", "2024", None, "3", "null_part", 1)]
+    assert bag(quality.invalid_dates(golden.silver["tests"], as_of=dt.date(2024, 6, 29))) == [
+        ("01/01/2099", "future", 1), ("30/06/2024", "future", 1), ("31/02/2024", "unparseable", 1)]
+    doubled = golden.fact.withColumn("standard_score", F.col("standard_score") * 2)
+    assert rows(quality.global_range(doubled, silver["grading_groups"])) == [(0.0, 100.0, 4)]
+    assert bag(quality.foreign_key_report(golden.fact, [
+        ("student_id", dims["dim_student"], "student_id"), ("test_id", dims["dim_test"], "test_id"),
+        ("assessement_level_id", dims["dim_grading_group"], "assessement_level_id")])) == [
+        ("assessement_level_id", 1, 1), ("student_id", 0, 0), ("test_id", 1, 1)]
+
+
+def test_primary_keys(golden, spark):
+    keys = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    assert rows(quality.primary_key_report({"t": (keys, "k"), "dim_student": (golden.star.dims["dim_student"], "student_key")})) == [
+        ("t", "k", 1, 2), ("dim_student", "student_key", 0, 0)]
+
+
+def test_needed_columns(golden):
+    tables = dict(golden.raw)
+    tables["grading_groups"] = tables["grading_groups"].drop("score_max").withColumnRenamed(
+        "assessement_level_id", "assessment_level_id")
+    tables["tests"] = tables["tests"].drop("assessement_level_id")
+    del tables["schools"]
+    absent = {(e, c) for e, c, present in cleaning.schema_guard(tables) if not present}
+    assert absent == {("grading_groups", "score_max"), ("tests", "assessement_level_id"), ("schools", "school_id")}
+    assert len(cleaning.schema_guard(tables)) == 15
+
+
+def test_id_variants(spark):
+    tests = spark.createDataFrame([("s1",), (" S1",), (" S1",), ("s1 ",), ("s2",), (None,)], "student_id string")
+    students = spark.createDataFrame([("s1",), ("s1",), (None,)], "student_id string")
+    assert bag(quality.id_variants(tests, students)) == [(" S1", "s1", 2), ("s1 ", "s1", 1)]
+
+
+def test_run_history(spark):
+    at = lambda minute: AT + dt.timedelta(minutes=minute)
+    log = [("r1", "bronze_ingestion", "SUCCESS", None, at(0)), ("r1", "silver_transform", "FAILED", "disk", at(1)),
+           ("r2", "bronze_ingestion", "SKIPPED", None, at(0)), ("r2", "silver_transform", "FAILED", "full", at(2)),
+           ("r2", "silver_transform", "SUCCESS", None, at(3)), ("r2", "silver_transform", "SUCCESS", None, at(3))]
+    found = history.run_history(spark.createDataFrame(
+        log, "run_id string, stage string, status string, error_message string, created_at timestamp_ntz"))
+    assert bag(found) == [("bronze_ingestion", 2, 1, 0, 1, 0, None), ("silver_transform", 2, 1, 2, 0, 1, "full")]
+
+
+def test_changed_workbooks(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    listings = [("a", 10, day(1), day(2)), ("a", 10, day(1), day(3)), ("a", 11, day(4), day(5)), ("a", 11, day(6), day(7)),
+                ("b", 10, day(1), day(3)), ("b", 10, day(1), day(3))]
+    found = history.changed_files(spark.createDataFrame(
+        listings, "source_file string, size_bytes long, modified_at timestamp_ntz, listed_at timestamp_ntz"))
+    assert bag(found.select("source_file", F.dayofmonth("listed_at"), "change")) == [
+        ("a", 2, "new"), ("a", 5, "changed"), ("a", 7, "changed"), ("b", 3, "new")]
+
+
+def test_late_arrivals(spark):
+    arrivals = [("k1", "1/1/2024", dt.datetime(2024, 1, 31)), ("k1", "1/1/2024", dt.datetime(2024, 1, 31, 0, 1)),
+                ("k1", "TBC", dt.datetime(2024, 1, 5)), (None, None, dt.datetime(2024, 2, 5))]
+    tests = spark.createDataFrame([(*a, "w.xlsx", "tests", n) for n, a in enumerate(arrivals)] * 2,
+                                  "school_id string, assessment_date string, loaded_at timestamp_ntz, source_file string, "
+                                  "sheet_name string, row_number long")
+    assert bag(history.late_arrivals(tests)) == [("k1", dt.date(2024, 1, 1), 3, 1, 30), (None, dt.date(2024, 2, 1), 1, 0, None)]

@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gradeflow.operators import history
-from gradeflow.plans import incremental, jobs
+from gradeflow.domain import STACKED_COLUMNS
+from gradeflow.plans import incremental, jobs, stages, storage
 from tests.conftest import as_bag
 
 SHEETS = "source_file string, sheet_name string, sheet_index int, row_index long, cells array<string>"
@@ -35,6 +36,7 @@ def test_entities_from_sheets(spark):
     source = scratch()
     spark.createDataFrame(rows, SHEETS).write.parquet(f"{source}/sheet_rows.parquet")
     got = jobs.workbook_silver(spark, source)
+    assert got.columns == ["entity", *STACKED_COLUMNS]
     found = {tuple((k, v) for k, v in r.asDict().items() if v is not None) for r in got.collect()}
     test = lambda student, score=None, level=None: tuple(
         (k, v) for k, v in (("entity", "tests"), ("student_id", student), ("assessement_level_id", level),
@@ -47,6 +49,15 @@ def test_entities_from_sheets(spark):
         test("s1", 80.0, "1"), test("s2", None, "2"), test("s3", None, "2"), test("s4", None, "2"), test("s5", 70.0)}
 
 
+    # Every row of the used sheets counts: repeated ones, the one without an id and the blank one between others.
+    folders = stages.Folders(scratch())
+    audit = storage.AuditLog(spark, folders.audit)
+    stages.bronze_stage(spark, spark.read.parquet(f"{source}/sheet_rows.parquet"), folders, "run-1", audit)
+    stages.workbook_silver_stage(spark, folders, "run-1", audit)
+    count, = audit.runs().filter("stage = 'silver_transform'").select("row_count", "valid_count", "invalid_count").collect()
+    assert tuple(count) == (13, 11, 2)
+
+
 def test_name_history_in_any_batches(spark):
     at = lambda day: dt.datetime(2024, 1, day)
     rows = [("s", "Ann", "a", "x", 2, at(1)), ("s", "Ann", "b", "x", 2, at(2)), ("s", "Bea", "b", "x", 9, at(3)),
