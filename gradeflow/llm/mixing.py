@@ -98,45 +98,55 @@ def allot(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
 
     stop = _first_beyond_budget(placed, max_repeats)
     if stop is None:
-        copies = F.lit(0)
+        copies = F.lit(max_repeats)
     else:
         end = F.struct(F.lit(stop["finish"]), F.lit(stop["order"]).cast("long"), F.lit(stop["copy"]))
         taken = [F.when(F.struct(_finish(n), F.col("order"), F.lit(n)) < end, 1).otherwise(0)
                  for n in range(max_repeats)]
-        copies = F.when(F.col("size") > 0, sum(taken[1:], taken[0])).otherwise(0)
+        copies = sum(taken[1:], taken[0])
+    copies = F.when(F.col("size") > 0, copies).otherwise(0)
     return placed.select("id", "source", "mark", "size", "source_size", "target", copies.alias("copies"),
                          F.when(F.col("size") > 0, _finish(0)).alias("finish"))
 
 
 def _first_beyond_budget(placed: DataFrame, max_repeats: int) -> Row | None:
-    """The first (finish, order, copy) in the common queue that the budget no longer covers."""
+    """The first (finish, order, copy) in the common queue that the budget no longer covers, if there is one."""
     budget = placed.agg(F.sum("size")).first()[0]
-    if not budget:
-        return None
     copies = (placed.filter("size > 0")
               .withColumn("copy", F.explode(F.array(*[F.lit(n) for n in range(max_repeats)])))
               .select("size", F.struct(_finish(F.col("copy")).alias("finish"), "order", "copy").alias("at"))
               .withColumn("range", F.floor(F.log2("at.finish") * RANGES_PER_OCTAVE)))
     ranges = copies.groupBy("range").agg(F.sum("size").alias("words"))
     cut = (ranges.withColumn("until", F.sum("words").over(Window.orderBy("range")))
-           .filter(F.col("until") > budget).orderBy("range").first())
+           .filter(F.col("until") > F.lit(budget)).orderBy("range").first())
+    if cut is None:
+        return None
     left = budget - (cut["until"] - cut["words"])
     return (copies.filter(F.col("range") == cut["range"])
             .withColumn("running", F.sum("size").over(Window.orderBy("at")))
             .filter(F.col("running") > left).agg(F.min("at")).first()[0])
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The mixed corpus: each document's row as often as the mix takes it.
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        **settings) -> DataFrame:
+    """The mixed corpus in its order: each document's row as often as the mix takes it.
 
-    Adds ``mix_copy`` (0 for the first) and ``mix_finish``, by which a loader
-    that reads in order serves all sources evenly. Rows equal in id and text are
-    taken equally often. Settings are those of :func:`allot`.
+    Adds ``mix_finish``, each copy's own virtual finish time, and ``mix_copy`` (0
+    for the first). The result is sorted by them over all partitions, so whoever
+    reads it in order is served by all sources in proportion to their targets at
+    any moment. Rows equal in id, source and text are taken equally often.
+    Settings are those of :func:`allot`.
     """
-    plan = (allot(docs, id_col, text_col, **settings).filter("copies > 0")
-            .groupBy("id", "mark").agg(F.max("copies").alias("copies"), F.min("finish").alias("finish")))
-    same_text = F.xxhash64(F.col(f"d.{text_col}").cast("string")) == F.col("p.mark")
-    joined = docs.alias("d").join(
-        plan.alias("p"), F.col(f"d.{id_col}").eqNullSafe(F.col("p.id")) & same_text)
-    return (joined.select("d.*", F.col("finish").alias("mix_finish"),
-                          F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("mix_copy")))
+    plan = (allot(docs, id_col, text_col, source_col, **settings).filter("copies > 0")
+            .groupBy("id", "source", "mark")
+            .agg(F.max("copies").alias("copies"), F.min("finish").alias("finish"),
+                 F.max(F.col("source_size") / F.col("target")).alias("round")))
+    same = (F.col(f"d.{id_col}").eqNullSafe(F.col("p.id"))
+            & F.col(f"d.{source_col}").cast("string").eqNullSafe(F.col("p.source"))
+            & (F.xxhash64(F.col(f"d.{text_col}").cast("string")) == F.col("p.mark")))
+    copies = F.explode(F.sequence(F.lit(0), F.col("p.copies") - 1)).alias("mix_copy")
+    return (docs.alias("d").join(plan.alias("p"), same)
+            .select("d.*", F.col("p.finish").alias("_first"), F.col("p.round").alias("_round"), copies)
+            .withColumn("mix_finish", F.col("_first") + F.col("mix_copy") * F.col("_round"))
+            .select(*[F.col(f"`{c}`") for c in docs.columns], "mix_finish", "mix_copy")
+            .orderBy("mix_finish", "mix_copy", F.col(f"`{id_col}`")))

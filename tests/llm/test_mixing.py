@@ -72,8 +72,8 @@ def test_reruns_agree_whatever_the_partitions(spark):
 
 
 def test_mixed_corpus_repeats_rows(spark):
-    docs = spark.createDataFrame([(i, "w " * (i % 9), "ab"[i % 2], i) for i in range(60)],
-                                 "doc_id long, text string, source string, size int")
+    docs = spark.createDataFrame([(i, "w " * (i % 9), "ab"[i % 2], i, "x", "y") for i in range(60)],
+                                 "doc_id long, text string, source string, size int, finish string, copies string")
     plan = {r.id: r.copies for r in mixing.allot(docs).collect()}
     counts = defaultdict(int)
     mixed = mixing.mix(docs)
@@ -83,6 +83,27 @@ def test_mixed_corpus_repeats_rows(spark):
     assert dict(counts) == {i: n for i, n in plan.items() if n}
 
 
+def test_sources_are_served_evenly_in_order(spark):
+    # The small source is repeated; weights 1 and 2 give it a third of the words at any time.
+    docs = spark.createDataFrame([(i, "w " * (5 + i % 7), "b" if i % 9 == 0 else "a") for i in range(3000)],
+                                 "doc_id long, text string, source string").repartition(7)
+    settings = {"weights": (2, 1)}
+    rows = mixing.mix(docs, **settings).collect()
+    assert [r.mix_finish for r in rows] == sorted(r.mix_finish for r in rows)
+    assert {r.mix_copy for r in rows if r.source == "b"} == {0, 1, 2}
+    targets = {r.source: r.target for r in mixing.allot(docs, **settings).collect()}
+    share = targets["b"] / sum(targets.values())
+    for tenth in range(10):
+        part = rows[len(rows) * tenth // 10:len(rows) * (tenth + 1) // 10]
+        words = sum(len(r.text.split()) for r in part)
+        assert sum(len(r.text.split()) for r in part if r.source == "b") / words == pytest.approx(share, abs=0.02)
+
+
+def test_everything_once(spark):
+    docs = spark.createDataFrame([(i, "w " * i, "abc"[i % 3]) for i in range(30)], "doc_id long, text string, source string")
+    assert sorted((r.doc_id, r.mix_copy) for r in mixing.mix(docs, max_repeats=1).collect()) == [(i, 0) for i in range(1, 30)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a")]])
 def test_nothing_to_take(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
