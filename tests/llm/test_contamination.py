@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+
+import pytest
 
 from gradeflow.llm import contamination as c
 
@@ -15,7 +18,24 @@ def prose(n):
 
 
 ITEMS = [(i, prose(RNG.randrange(8, 40)) + ". " + prose(6) + ".") for i in range(60)] + [
-    (60, None), (61, ""), (62, "the"), (63, "Ä ö ü, é ñ? Yes! no")]
+    (60, None), (61, ""), (62, "the"), (63, "Ä ö ü, é ñ? Yes! no"), (64, "zebra, crossing"), (65, "dix-neuf ânes"),
+    (66, "地球は太陽の周りを回りますか？はい。"), (67, "水的化学式是什么"), (68, "กรุงเทพ เป็นเมืองหลวง"), (69, "日本")]
+
+
+def shingles_of(text):
+    """Five words in a row, or all if there are fewer; characters are words in scripts without spaces."""
+    words = re.findall(r"[0-9a-zäöüéñâ]+|[\u0e00-\u0e7f\u3001-\u9fff\uff1f]", (text or "").lower())
+    return [tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))]
+
+
+def holds(text, item):
+    """Whether at least 0.8 of the item's shingles are in the text."""
+    wanted, own = set(shingles_of(item)), set(shingles_of(text))
+    if len(wanted) == 1 and 1 < len(*wanted) < 5:
+        words = re.findall(r"[0-9a-zäöüéñâ]+|[\u0e00-\u0e7f\u3001-\u9fff\uff1f]", (text or "").lower())
+        size = len(*wanted)
+        own = {tuple(words[i:i + size]) for i in range(len(words))}
+    return bool(wanted) and len(next(iter(wanted))) > 1 and len(wanted & own) >= 0.8 * len(wanted)
 
 
 def planted():
@@ -29,7 +49,9 @@ def planted():
             words = ITEMS[i % 60][1].split()
             text += " " + " ".join(words[:len(words) // 2]) + " " + prose(30)
         rows.append((i, text, i))
-    return rows + [(900, None, 0), (901, prose(30_000) + " " + ITEMS[5][1], 0), (None, ITEMS[3][1], 0)]
+    short = [(800 + i, prose(20) + " " + ITEMS[i][1] + " " + prose(20), 0) for i in range(63, 70)]
+    short += [(880, "crossing zebra", 0), (881, "日 的 本", 0), (882, "他说" + ITEMS[67][1] + "呢，日本人。", 0)]
+    return rows + short + [(900, None, 0), (901, prose(30_000) + " " + ITEMS[5][1], 0), (None, ITEMS[3][1], 0)]
 
 
 def test_every_item_and_nothing_else(spark):
@@ -37,12 +59,8 @@ def test_every_item_and_nothing_else(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id long").repartition(4)
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     got = {(r.doc_id, r.item_id) for r in c.find_test_items(docs, items).collect()}
-    expected = set()
-    shingles = {i: set(c._shingles(c.normalised_words(t))) for i, t in ITEMS}
-    for doc, text, _ in rows:
-        own = set(c._shingles(c.normalised_words(text)))
-        expected |= {(doc, i) for i, s in shingles.items() if s and len(s & own) >= 0.8 * len(s)}
-    assert got == expected and len(got) >= 42
+    expected = {(doc, i) for doc, text, _ in rows for i, item in ITEMS if holds(text, item)}
+    assert got == expected and len(got) >= 50 and {(800 + i, i) for i in range(63, 70)} <= got
     kept = c.without_test_items(docs, items)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {d for d, _, _ in rows} - {d for d, _ in expected}
@@ -50,19 +68,29 @@ def test_every_item_and_nothing_else(spark):
 
 def test_skipping_loses_no_item_above_the_threshold(monkeypatch):
     monkeypatch.setattr(c, "BLOCK_ITEMS", 4)
-    index = c.Index([c.read_item(*i) for i in ITEMS[:60]], 0.3)
-    for _ in range(300):
-        passage = set(c.normalised_words(prose(60)))
+    items = [c.read_item(*i) for i in ITEMS[:60]]
+    index = c.Index(items, c.Terms(items), 0.3)
+    for n in range(300):
+        passage = set(prose(60).encode().split()) | set(items[n % 60].words[:n % 15])
         scores = [sum(share for word, share in weights.items() if word in passage) for weights in index.weights]
         above = {n for n, score in enumerate(scores) if score >= 0.3}
         assert {n for n, _ in index.retrieve(passage)} == above
 
 
-def test_several_indexes_and_empty_tables(spark, monkeypatch):
-    monkeypatch.setattr(c, "INDEX_ITEMS", 25)
+@pytest.mark.parametrize("index_items", [25, 40_000])
+def test_splitting_the_index_changes_nothing(spark, monkeypatch, index_items):
+    docs = spark.createDataFrame([(i, "x " + t) for i, t in ITEMS[:60]], "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id int, text string")
+    whole = sorted(map(tuple, c.find_test_items(docs, items).collect()))
+    monkeypatch.setattr(c, "INDEX_ITEMS", index_items)
+    drop_passage = lambda rows: [r[:5] for r in rows]
+    assert drop_passage(sorted(map(tuple, c.find_test_items(docs, items).collect()))) == drop_passage(whole)
+    assert {r[:2] for r in whole} >= {(i, i) for i in range(60)}
+
+
+def test_empty_tables(spark):
     docs = spark.createDataFrame([(i, "x " + t) for i, t in ITEMS[:60]], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
-    assert {(r.doc_id, r.item_id) for r in c.find_test_items(docs, items).collect()} >= {(i, i) for i in range(60)}
     assert c.without_test_items(docs, items.limit(0)).count() == 60
     assert c.find_test_items(docs.limit(0), items).count() == 0
 
