@@ -38,7 +38,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
     """Every candidate for a credential in the documents, masked, with the forest's verdict."""
     found = secrets.scan(read_table(spark, source_dir, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "word_at", F.substring("candidate", 1, 4).alias("starts_with"),
+    return found.select(F.col("id").alias("doc_id"), "nth", F.substring("candidate", 1, 4).alias("starts_with"),
                         F.sha2("candidate", 256).alias("candidate_sha256"), F.col("length").cast("int").alias("length"),
                         "probability", (F.col("probability") >= threshold).alias("is_secret"))
 

@@ -1,15 +1,17 @@
 """Find credentials in texts and drop false alarms with a random forest.
 
 Any run of 16 or more characters that keys are written in is a candidate, and so
-is any value assigned to a credential's name, whatever its length and symbols. Most
-are long words, numbers, paths or addresses. A random forest, trained on findings
-with known verdicts, tells them apart by length, changes between kinds of
-characters, coverage by dictionary words, path marks and neighbouring words. The
-dictionary is the corpus's own: short words that several documents use.
+is any value assigned to a credential's name or standing as the password of an
+address, whatever its length and symbols. Most are long words, numbers, paths or
+addresses. A random forest, trained on findings with known verdicts, tells them
+apart by length, changes between kinds of characters, coverage by dictionary words,
+path marks and neighbouring words. The dictionary is the corpus's own: short words
+that several documents use. The forest sees every training example a second time
+without its neighbours, so it also knows credentials that stand alone.
 
 Everything runs as DataFrame and SQL expressions and Spark ML inside the JVM.
-Candidates are marked in the text before it is split into words, and only they
-leave that step.
+Candidates are marked in the text before it is cut into pieces, and only they and
+a short context leave that step.
 """
 
 from __future__ import annotations
@@ -32,9 +34,13 @@ _NAMED = rf"{CREDENTIAL_NAME}[\w.\-]{{0,24}}[\"'`\]]{{0,2}}[ \t]{{0,8}}[=:]?{_SI
 _QUOTED = rf"(?<=[\"'`])(?<={_SIGN}[\"'`])(?<={_NAMED}([\"'`]))(?!\1)[^\n]+?(?=(?<!\\)\1)"
 _BARE = (rf"(?<=[=:>\s\"'`])(?<={_SIGN}[\"'`]?)(?<={_NAMED}[\"'`]?)[^\s\"'`=:>]\S*?"
          r"(?=[,;.)\]}\"'`]{0,4}(?:\s|$)|[\"'`,][>,;)\]}\"'`]|&\w{1,40}=|</?\w)")
-CANDIDATE = rf"{_QUOTED}|{_BARE}|[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}"
-# Stands before each candidate while a text is split into words.
+_ADDRESS = r"://[^\s:/@]{0,64}:"
+_IN_ADDRESS = rf"(?<={_ADDRESS})[^\s@/]{{1,256}}(?=@)"
+CANDIDATE = rf"{_IN_ADDRESS}|{_QUOTED}|{_BARE}|[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}"
+# Stands before each candidate while a text is cut into pieces.
 MARK = "\x01"
+# Characters on either side of a candidate that count as its context.
+CONTEXT = 64
 PLACEHOLDER = "[SECRET]"
 
 DICTIONARY_LETTERS = (4, 8)
@@ -42,8 +48,9 @@ DICTIONARY_DOCUMENTS = 3
 # Findings the forest is trained on, about, drawn by a hash from all labelled ones.
 TRAINING_ROWS = 20_000
 
+NEIGHBOURS = ("near_name", "near_assignment", "quoted")
 FEATURES = ("length", "changes", "digit_share", "upper_share", "distinct_share", "dictionary_share",
-            "path_marks", "near_name", "near_assignment", "quoted")
+            "path_marks", *NEIGHBOURS)
 
 
 def _words(text: Column) -> Column:
@@ -53,27 +60,25 @@ def _words(text: Column) -> Column:
 # Candidates ------------------------------------------------------------------
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, word_at, candidate, lead, word, before, after`` for every candidate of every document.
+    """``id, nth, candidate, lead, before, after`` for every candidate of every document.
 
-    ``word_at`` counts words from 0, ``lead`` is what the word holds before the
-    candidate, ``before`` the two words before it and ``after`` the next one.
+    ``nth`` counts a document's candidates from 0. ``lead`` and ``after`` are what
+    touches the candidate on its left and right, ``before`` is ``lead`` with the two
+    words before it; all are cut to a short context.
     """
-    text = F.col(text_col).cast("string")
-    marked = F.regexp_replace(F.translate(text, MARK, "\x02"), CANDIDATE, f"{MARK}$0")
-    words = docs.select(F.col(id_col).alias("id"), _words(marked).alias("words"),
+    text = F.translate(F.col(text_col).cast("string"), MARK, "\x02")
+    pieces = F.split(F.regexp_replace(text, CANDIDATE, f"{MARK}$0"), MARK)
+    # Each piece but the first begins with its candidate. A context may reach back over one piece.
+    ends = F.transform("pieces", lambda p: F.right(p, F.lit(CONTEXT)))
+    found = F.transform("candidates", lambda c, i: F.struct(
+        c.alias("candidate"), F.right(F.concat(F.coalesce(F.get("ends", i - 1), F.lit("")), F.get("ends", i)), F.lit(CONTEXT)).alias("left"),
+        F.substring(F.get("pieces", i + 1), F.length(c) + 1, F.lit(CONTEXT)).alias("right")))
+    return (docs.select(F.col(id_col).alias("id"), pieces.alias("pieces"),
                         F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidates"))
-    plain = lambda word: F.translate(word, MARK, "")
-    places = F.filter(F.transform("words", lambda w, i: F.when(w.contains(MARK), i)), lambda i: i.isNotNull())
-    # A word's text before its first, second, ... mark leads to its first, second, ... candidate.
-    found = F.flatten(F.transform(places, lambda i: F.transform(
-        F.sequence(F.lit(1), F.size(F.split(F.get("words", i), MARK)) - 1), lambda n: F.struct(
-            i.alias("word_at"), plain(F.get("words", i)).alias("word"),
-            plain(F.concat_ws("", F.slice(F.split(F.get("words", i), MARK), F.lit(1), n))).alias("lead"),
-            plain(F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))).alias("before"),
-            plain(F.coalesce(F.get("words", i + 1), F.lit(""))).alias("after")))))
-    return (words.select("id", F.explode(F.arrays_zip(found.alias("f"), F.col("candidates").alias("c"))).alias("z"))
-            .select("id", "z.f.*", F.col("z.c").alias("candidate"))
-            .select("id", "word_at", "candidate", "lead", "word", "before", "after"))
+            .withColumn("ends", ends).select("id", F.posexplode(found).alias("nth", "f"))
+            .select("id", "nth", "f.candidate", F.regexp_extract("f.left", r"\S*\z", 0).alias("lead"),
+                    F.regexp_extract("f.left", r"(\S+\s+){0,2}\S*\z", 0).alias("before"),
+                    F.regexp_extract("f.right", r"^\S*", 0).alias("after")))
 
 
 def dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -107,18 +112,18 @@ def with_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
     c, n = F.col("candidate"), F.length("candidate")
     runs = F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / n
-    context = F.concat_ws(" ", "before", "lead")
+    word = F.concat("lead", "candidate", "after")
     return (candidates.join(_dictionary_share(candidates, known), "candidate", "left")
             .fillna(0.0, ["dictionary_share"])
             .withColumns({
-                "length": F.least(n, F.lit(1000)).cast("double"),
+                "length": n.cast("double"),
                 "changes": (F.length(runs) - 1) / n,
                 "digit_share": share("[0-9]"),
                 "upper_share": share("[A-Z]"),
-                "distinct_share": F.size(F.array_distinct(F.split(F.substring(c, 1, 64), ""))) / F.least(n, F.lit(64)),
-                "path_marks": F.regexp_count("word", F.lit("[/@.]")) / F.length("word"),
-                "near_name": context.rlike(CREDENTIAL_NAME).cast("double"),
-                "near_assignment": context.rlike(r"[=:]>?\s*[\"'`]?$").cast("double"),
+                "distinct_share": F.size(F.array_distinct(F.split(c, ""))) / F.least(n, F.lit(64)),
+                "path_marks": F.regexp_count(word, F.lit("[/@.]")) / F.length(word),
+                "near_name": F.col("before").rlike(f"{CREDENTIAL_NAME}|{_ADDRESS}$").cast("double"),
+                "near_assignment": F.col("before").rlike(r"[=:]>?\s*[\"'`]?$").cast("double"),
                 "quoted": F.col("lead").rlike("[\"'`]$").cast("double")}))
 
 
@@ -150,9 +155,10 @@ def judge(findings: DataFrame, labelled: DataFrame, training_rows: int = TRAININ
     if len(counts) < 2:
         return findings.withColumn("probability", F.lit(float(next(iter(counts), 1.0))))
     # Both kinds get the same room, so that rare secrets are not outvoted.
-    draw = F.pmod(F.xxhash64("id", "word_at", "candidate", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("id", "nth", "candidate", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     room = F.when(F.col("label") == 1, training_rows / 2 / counts[1.0]).otherwise(training_rows / 2 / counts[0.0])
     sample = labelled.filter(draw < room).select("label", *FEATURES)
+    sample = sample.unionByName(sample.withColumns({c: F.lit(0.0) for c in NEIGHBOURS}))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features",
                                     labelCol="label", probabilityCol="p", rawPredictionCol="votes",
                                     predictionCol="guess")
@@ -163,7 +169,7 @@ def judge(findings: DataFrame, labelled: DataFrame, training_rows: int = TRAININ
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
          **settings) -> DataFrame:
-    """Every candidate with ``id, word_at, candidate``, its ``FEATURES`` and ``probability``.
+    """Every candidate with ``id, nth, candidate``, its ``FEATURES`` and ``probability``.
 
     Null and empty texts have no candidates. Repeated rows give repeated
     findings. Without ``labelled`` findings, those whose context tells are used.
@@ -172,7 +178,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_
     candidates = find_candidates(docs, "id").checkpoint()
     findings = with_features(candidates, dictionary(docs)).checkpoint()
     labelled = verdicts_by_context(findings) if labelled is None else labelled
-    return judge(findings, labelled, **settings).select("id", "word_at", "candidate", "probability", *FEATURES)
+    return judge(findings, labelled, **settings).select("id", "nth", "candidate", "probability", *FEATURES)
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5,

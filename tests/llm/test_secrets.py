@@ -77,12 +77,52 @@ def test_assigned_values_of_any_length_and_symbols(spark):
     # Made-up credentials and look-alikes.
     found = {'password = "Summer2024!" # x': "Summer2024!", "pwd: a#9, then": "a#9", "DB_PASSWD='it is; 4 me'": "it is; 4 me",
              '{"password":"p$1","user":"x"}': "p$1", "/login?auth_token=k%7&user=x": "k%7", 'my_api_key => "q"': "q",
-             'password = ""': None, "the password was short": None, "ratio: 5%": None}
+             "postgres://bob:hunter-2@db/x": "hunter-2", 'password = ""': None, "the password was short": None, "ratio: 5%": None}
     docs = spark.createDataFrame(list(enumerate(found)), "doc_id int, text string")
     got = {r.id: (r.candidate, r.near_name, r.near_assignment) for r in secrets.scan(docs).collect()}
     assert got == {i: (value, 1.0, 1.0) for i, value in enumerate(found.values()) if value}
 
 
+def slow_candidates(text):
+    """Every run of key characters by a plain loop."""
+    found, run = [], ""
+    for letter in text + " ":
+        if letter.isascii() and (letter.isalnum() or letter in "+/_.-"):
+            run += letter
+        else:
+            found, run = found + [run] * (len(run) >= 16), ""
+    return found
+
+
+def test_candidates_and_their_context(spark):
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices(["stone", "Green7", "+/", " ", "  ", "\n", ",", "é", "(", "-1."], k=200))) for i in range(60)]
+    got = {}
+    for r in secrets.find_candidates(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("id", "nth").collect():
+        got.setdefault(r.id, []).append(r.candidate)
+        assert (r.lead[-20:] + r.candidate + r.after[:20]) in rows[r.id][1] and r.before.endswith(r.lead)
+    assert got == {i: slow_candidates(text) for i, text in rows if slow_candidates(text)}
+
+
+def test_long_text_without_spaces(spark):
+    text = ",".join(f'"{made_up_secret(i)}":{i}' for i in range(22_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    found = secrets.find_candidates(docs).agg(F.count("*"), F.max(F.length("before"))).first()
+    assert len(text) > 1_000_000 and tuple(found) == (22_000, secrets.CONTEXT)
+
+
+def test_credentials_without_context(spark):
+    """Made-up credentials of kinds that the training texts do not have, with nothing beside them that names them."""
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    pick = lambda n, of=letters: "".join(rng.choices(of, k=n))
+    kinds = [lambda: "AKIA" + pick(16, letters[:26] + letters[52:]), lambda: "ghp_" + pick(36),
+             lambda: f"eyJ{pick(33)}.eyJ{pick(60)}.{pick(43)}", lambda: "xoxb-" + pick(12, letters[52:]) + "-" + pick(24)]
+    rows = [(i, t) for i, t, _ in texts(300)] + [(1000 + i, f"stone river {kinds[i % 4]()} under") for i in range(80)]
+    found = secrets.scan(spark.createDataFrame(rows, "doc_id int, text string"), trees=15).filter("id >= 1000").collect()
+    assert len(found) == 80 and sum(r.probability >= 0.5 for r in found) >= 72
+
+
 def test_short_passwords_are_redacted(spark):
     # Made-up passwords among the made-up texts.
     rows = [(i, t) for i, t, _ in texts(200)]
