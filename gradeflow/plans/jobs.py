@@ -553,6 +553,15 @@ def stream_exam_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return tests_stream.current_day_counts(spark, root)
 
 
+def stream_fail_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for students who fail three times in a row, raised by a stream of results."""
+    from gradeflow.plans import storage
+    from gradeflow.streaming import fail_alerts
+    root = storage.fresh_dir(spark, "stream-alerts")
+    fail_alerts.raise_fail_alerts(spark, source_dir, root)
+    return fail_alerts.raised_alerts(spark, root)
+
+
 # Estimates, components and models -----------------------------------------
 
 def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -586,6 +595,12 @@ def pass_risk_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.pass_risk(gold_layers(spark, source_dir).fact)
 
 
+def at_risk_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each student at half-yearly cutoffs, and whether they failed afterwards."""
+    from gradeflow.operators import training_set
+    return training_set.at_risk_training_set(cleaning.dedupe(read_entity(spark, source_dir, "tests")))
+
+
 def test_difficulty_irt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test difficulty from a Rasch model fitted jointly with student ability."""
     from gradeflow.operators import insights

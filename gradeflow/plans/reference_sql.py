@@ -652,3 +652,95 @@ SELECT o.assessement_level_id, b.assessement_level_id AS fitting_level_id, COUNT
 FROM o LEFT JOIN bands b
   ON (b.lo IS NULL OR o.standard_score >= b.lo) AND (b.hi IS NULL OR o.standard_score <= b.hi)
 GROUP BY 1, 2""")
+
+RESULTS_WITH_PAST_NAMES = _with("""
+, arrivals AS (
+  SELECT student_id, loaded_at, arg_max(struct_pack(n := student_name),
+         struct_pack(a := source_file, b := row_number, c := sheet_name)).n AS student_name
+  FROM students WHERE student_id IS NOT NULL GROUP BY student_id, loaded_at),
+marked AS (
+  SELECT *, lag(loaded_at) OVER w IS NULL OR student_name IS DISTINCT FROM lag(student_name) OVER w AS starts
+  FROM arrivals WINDOW w AS (PARTITION BY student_id ORDER BY loaded_at)),
+versions AS (
+  SELECT student_id, student_name, loaded_at AS valid_from,
+         row_number() OVER (PARTITION BY student_id ORDER BY loaded_at) AS version
+  FROM marked WHERE starts),
+days AS (SELECT DISTINCT student_id, exam_date FROM f WHERE student_id IS NOT NULL AND exam_date IS NOT NULL),
+valid AS (
+  SELECT d.student_id, d.exam_date, max(v.version) AS version
+  FROM days d JOIN versions v ON d.student_id = v.student_id
+       AND (v.version = 1 OR v.valid_from < CAST(d.exam_date + 1 AS TIMESTAMP))
+  GROUP BY d.student_id, d.exam_date)
+SELECT f.student_id, f.test_id, f.exam_date, f.score, v.version, v.student_name
+FROM f LEFT JOIN valid USING (student_id, exam_date)
+LEFT JOIN versions v ON v.student_id = valid.student_id AND v.version = valid.version""")
+
+AT_RISK_TRAINING_SET = f"""
+WITH rows AS (
+  SELECT student_id, {_nan('standard_score')} AS score, {_DATE.format(c='assessment_date')} AS exam_date,
+         MIN(loaded_at) AS loaded_at
+  FROM tests GROUP BY student_id, teacher_id, school_id, assessment_type, assessement_level_id, assessment_date,
+       {_nan('standard_score')}),
+used AS (SELECT * FROM rows WHERE student_id IS NOT NULL AND score IS NOT NULL AND exam_date <= CAST(loaded_at AS DATE)),
+cutoffs AS (SELECT CAST(c AS DATE) AS cutoff FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2024-01-01',
+                                                                  INTERVAL 6 MONTH) AS g(c)),
+known AS (
+  SELECT cutoff, student_id, COUNT(*) AS results, AVG(score) AS avg_score,
+         100.0 * COUNT(*) FILTER (score >= 55) / COUNT(*) AS pass_rate_percent, MAX(exam_date) AS last_exam_date
+  FROM cutoffs JOIN used ON exam_date < cutoff AND loaded_at < cutoff GROUP BY cutoff, student_id),
+outcomes AS (
+  SELECT cutoff, student_id, AVG(score) < 55 AS at_risk
+  FROM cutoffs JOIN used ON exam_date >= cutoff AND exam_date < cutoff + INTERVAL 6 MONTH GROUP BY cutoff, student_id)
+SELECT cutoff, student_id, results, avg_score, CAST(pass_rate_percent AS DOUBLE) AS pass_rate_percent, last_exam_date, at_risk
+FROM known JOIN outcomes USING (cutoff, student_id)"""
+
+STREAM_FAIL_ALERTS = """
+WITH first_arrivals AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, teacher_id, school_id, assessment_type, assessement_level_id,
+         assessment_date, standard_score ORDER BY loaded_at, source_file, sheet_name, row_number) AS copy
+  FROM tests WHERE student_id IS NOT NULL AND standard_score IS NOT NULL AND NOT isnan(standard_score)),
+runs AS (
+  SELECT *, COUNT(*) FILTER (standard_score >= 55) OVER w AS run
+  FROM first_arrivals WHERE copy = 1
+  WINDOW w AS (PARTITION BY student_id ORDER BY loaded_at, source_file, sheet_name, row_number ROWS UNBOUNDED PRECEDING)),
+fails AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, run ORDER BY loaded_at, source_file, sheet_name, row_number) AS n
+  FROM runs WHERE standard_score < 55)
+SELECT student_id, row_number() OVER (PARTITION BY student_id ORDER BY run) AS alert_no,
+       MIN(loaded_at) AS first_failed_at, MAX(loaded_at) AS alerted_at, AVG(standard_score) AS avg_score
+FROM fails WHERE n <= 3 GROUP BY student_id, run HAVING COUNT(*) = 3"""
+
+_STORED = ("exam_date, score, student_id, teacher_id, school_id, test_id, grading_group, assessement_level_id, "
+           "standard_score")
+
+GOLD_FACT_REFRESH = f"""
+WITH loads AS (
+  SELECT *, lead(load_start) OVER (ORDER BY load_start) AS next_load FROM (
+    SELECT DISTINCT CAST(date_trunc('quarter', loaded_at) AS DATE) AS load_start FROM (
+      SELECT loaded_at FROM tests UNION ALL SELECT loaded_at FROM test_details UNION ALL SELECT loaded_at FROM grading_groups))),
+t AS (
+  SELECT DISTINCT load_start, student_id, teacher_id, school_id, assessment_type, assessement_level_id, assessment_date,
+         {_nan('standard_score')} AS standard_score
+  FROM loads JOIN tests ON loaded_at < load_start + INTERVAL 3 MONTH),
+d AS (SELECT DISTINCT load_start, assessment_type, test_name, subject
+      FROM loads JOIN test_details ON loaded_at < load_start + INTERVAL 3 MONTH AND assessment_type IS NOT NULL),
+g AS (SELECT DISTINCT load_start, assessement_level_id, grading_group, {_nan('score_min')} AS lo, {_nan('score_max')} AS hi
+      FROM loads JOIN grading_groups ON loaded_at < load_start + INTERVAL 3 MONTH AND assessement_level_id IS NOT NULL),
+facts AS (
+  SELECT t.load_start, {_DATE.format(c='assessment_date')} AS exam_date, standard_score AS score, student_id, teacher_id,
+         school_id, t.assessment_type AS test_id, grading_group, t.assessement_level_id, standard_score, COUNT(*) AS n
+  FROM t LEFT JOIN d ON t.load_start = d.load_start AND t.assessment_type = d.assessment_type
+  LEFT JOIN g ON t.load_start = g.load_start AND t.assessement_level_id = g.assessement_level_id
+  GROUP BY ALL),
+changes AS (
+  SELECT load_start, {_STORED}, SUM(n) AS n FROM (
+    SELECT load_start, {_STORED}, n FROM facts
+    UNION ALL SELECT next_load, {_STORED}, -n FROM facts JOIN loads USING (load_start) WHERE next_load IS NOT NULL)
+  GROUP BY ALL HAVING SUM(n) <> 0),
+after AS (SELECT load_start, CAST(date_trunc('month', exam_date) AS DATE) AS exam_month, SUM(n) AS rows_after
+          FROM facts GROUP BY ALL)
+SELECT c.load_start, c.exam_month, CAST(c.added AS BIGINT) AS added_rows, CAST(c.removed AS BIGINT) AS removed_rows,
+       CAST(COALESCE(a.rows_after, 0) AS BIGINT) AS rows_after
+FROM (SELECT load_start, CAST(date_trunc('month', exam_date) AS DATE) AS exam_month,
+             SUM(greatest(n, 0)) AS added, SUM(greatest(-n, 0)) AS removed FROM changes GROUP BY ALL) c
+LEFT JOIN after a ON c.load_start = a.load_start AND c.exam_month IS NOT DISTINCT FROM a.exam_month"""
