@@ -7,7 +7,8 @@ writes only the months whose rows it changes:
 
 ``<root>/loads/<load>/fact/exam_month=...``   the months' rows after the load
 ``<root>/loads/<load>/tests/exam_month=...``  the distinct tests behind them
-``<root>/loads/<load>/details``, ``/bands``   everything known of these so far
+``<root>/loads/<load>/test_details``,
+``<root>/loads/<load>/grading_groups``         all of these so far, if the load changed them
 ``<root>/_loads``                             one row per finished load
 
 A load counts once its row is written. One that breaks off leaves nothing that is
@@ -24,6 +25,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradeflow.domain import LEVEL_ID
 from gradeflow.functions.columns import parse_day_first
@@ -37,9 +39,18 @@ MONTH = "exam_month"
 STAGE = "fact_refresh"
 LOADS = ("load_id string, finished_at timestamp_ntz, dimensions_in string, "
          "months array<struct<exam_month: date, added_rows: long, removed_rows: long, rows_after: long>>")
+# The small entities that fact rows depend on, and what they are joined by.
+KEYS = {"test_details": "assessment_type", "grading_groups": LEVEL_ID}
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Dimension(NamedTuple):
+    """A small entity's Silver rows before and after a load."""
+
+    old: DataFrame | None
+    new: DataFrame
+
+
 class MonthChange(NamedTuple):
     exam_month: dt.date | None
     added_rows: int
@@ -66,17 +77,24 @@ def new_rows(rows: DataFrame, known: DataFrame | None) -> DataFrame:
 
 
 class FactStore:
-    """One stored fact; ``load`` merges a batch of raw entity rows, ``read`` gives the current rows."""
+    """One stored fact; ``load`` merges a batch of raw entity rows, ``read`` gives the current rows.
+
+    Only one object may load at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._loads: list | None = None
 
     # Reading -----------------------------------------------------------------
 
     def _finished(self) -> list:
-        loads = read_optional(self.spark, f"{self.root}/_loads")
-        return [] if loads is None else loads.orderBy("finished_at").collect()
+        """All finished loads in order; few and small rows."""
+        if self._loads is None:
+            stored = read_optional(self.spark, f"{self.root}/_loads")
+            self._loads = [] if stored is None else stored.orderBy("finished_at").collect()
+        return self._loads
 
     def _month_folders(self, part: str, months: Iterable[dt.date | None] | None = None) -> list[str]:
         """Where the latest load that wrote each month left it; one folder per month."""
@@ -84,33 +102,46 @@ class FactStore:
         wanted = latest if months is None else [m for m in set(months) if m in latest]
         return [f"{self.root}/loads/{latest[m]}/{part}/{MONTH}={m or NO_MONTH}" for m in wanted]
 
-    def _read_months(self, part: str, months: Iterable[dt.date | None] | None = None) -> DataFrame | None:
+    def _read_months(self, part: str, months: Iterable[dt.date | None] | None = None,
+                     schema: StructType | None = None) -> DataFrame | None:
         folders = self._month_folders(part, months)
         if not folders:
             return None
         day = F.regexp_extract(F.col("_metadata.file_path"), rf"{MONTH}=(\d+-\d+-\d+)", 1)
-        return self.spark.read.parquet(*folders).withColumn(MONTH, day.try_cast("date"))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders).withColumn(MONTH, day.try_cast("date"))
 
     def read(self, months: Iterable[dt.date | None] | None = None) -> DataFrame | None:
         """The fact as of the latest load, or only some months' rows; other months' files are not opened.
 
         None before the first load, or when none of the months has rows.
         """
+        self._loads = None
         rows = self._read_months("fact", months)
         return None if rows is None else rows.select(*STORED_COLUMNS, MONTH)
 
-    def _dimension(self, name: str, batch: DataFrame | None, entity: str) -> tuple[DataFrame | None, DataFrame | None]:
-        """A small entity's Silver rows before and after this batch."""
-        finished = self._finished()
-        old = self.spark.read.parquet(f"{self.root}/loads/{finished[-1]['dimensions_in']}/{name}") if finished else None
-        if batch is None:
-            return old, old
-        silver = silver_entity(batch, entity)
-        silver = silver.select(*data_columns(silver))
-        return old, silver if old is None else old.unionByName(new_rows(silver, old))
-
     # Loading -----------------------------------------------------------------
 
+    def _dimensions(self, batch: dict[str, DataFrame]) -> tuple[dict[str, Dimension], dict[str, list[str]]]:
+        """Details and bands before and after a batch, and the keys for which it has new rows.
+
+        Both tables are small, and so is the number of their keys.
+        """
+        finished, tables, new_keys = self._finished(), {}, []
+        for entity, key in KEYS.items():
+            old = self.spark.read.parquet(f"{self.root}/loads/{finished[-1]['dimensions_in']}/{entity}") if finished else None
+            if entity not in batch:
+                tables[entity] = Dimension(old, old)
+                continue
+            silver = silver_entity(batch[entity], entity)
+            new = new_rows(silver.select(*data_columns(silver)), old)
+            tables[entity] = Dimension(old, new if old is None else old.unionByName(new))
+            new_keys.append(new.select(F.lit(entity).alias("entity"), F.col(key).alias("key")).distinct())
+        changed = {entity: [] for entity in KEYS}
+        for row in reduce(DataFrame.union, new_keys).collect() if new_keys else []:
+            changed[row["entity"]].append(row["key"])
+        return tables, changed
+
     def load(self, batch: dict[str, DataFrame]) -> list[MonthChange]:
         """Merge raw rows of ``tests``, ``test_details`` and ``grading_groups``; the exam months that changed.
 
@@ -119,61 +150,48 @@ class FactStore:
         """
         load_id = uuid.uuid4().hex
         folder = f"{self.root}/loads/{load_id}"
-        old_details, details = self._dimension("details", batch.get("test_details"), "test_details")
-        old_bands, bands = self._dimension("bands", batch.get("grading_groups"), "grading_groups")
-        details, bands = details.checkpoint(), bands.checkpoint()
-        changed_types = _changed(old_details, details, "assessment_type")
-        changed_levels = _changed(old_bands, bands, LEVEL_ID)
-
+        dimensions, changed = self._dimensions(batch)
+        kept_in = load_id if any(changed.values()) or not self._finished() else self._finished()[-1]["dimensions_in"]
+        if kept_in == load_id:
+            for entity, table in dimensions.items():
+                storage.append_report(table.new, f"{folder}/{entity}")
+        now = [self.spark.read.parquet(f"{self.root}/loads/{kept_in}/{entity}") for entity in KEYS]
+
+        month = F.trunc(parse_day_first("assessment_date"), "month").alias(MONTH)
+        months = {r[0] for r in batch["tests"].select(month).distinct().collect()}
         tests = silver_entity(batch["tests"], "tests")
-        tests = tests.select(*data_columns(tests)).withColumn(
-            MONTH, F.trunc(parse_day_first("assessment_date"), "month")).checkpoint()
-        months = {r[0] for r in tests.select(MONTH).distinct().collect()}
-        new = new_rows(tests, self._read_months("tests", months)).checkpoint()
+        tests = tests.select(*data_columns(tests))
+        stored_as, tests = tests.schema, tests.select("*", month)
+        new = new_rows(tests, self._read_months("tests", months, stored_as)).checkpoint()
 
         # Rows that the load can change: those of new tests, and of known ones whose details or bands changed.
-        difference = fact_rows(new, details, bands).withColumns({"_change": F.lit(1), "_new": F.lit(True)})
-        known = self._read_months("tests") if changed_types or changed_levels else None
+        difference = fact_rows(new, *now).withColumns({"_change": F.lit(1), "_new": F.lit(True)})
+        known = self._read_months("tests", schema=stored_as) if any(changed.values()) else None
         if known is not None:
-            concerned = known.filter(F.col("assessment_type").isin(changed_types) | F.col(LEVEL_ID).isin(changed_levels))
-            for change, rows in ((1, fact_rows(concerned, details, bands)), (-1, fact_rows(concerned, old_details, old_bands))):
+            concerned = known.filter(reduce(Column.__or__, [F.col(key).isin(changed[e]) for e, key in KEYS.items()]))
+            before = [dimensions[entity].old for entity in KEYS]
+            for change, rows in ((1, fact_rows(concerned, *now)), (-1, fact_rows(concerned, *before))):
                 difference = difference.unionByName(rows.withColumns({"_change": F.lit(change), "_new": F.lit(False)}))
         changes = (difference.groupBy(MONTH, *STORED_COLUMNS).agg(F.sum("_change").alias("n"), F.max("_new").alias("new"))
                    .groupBy(MONTH).agg(F.sum(F.greatest("n", F.lit(0))).alias("added"),
                                        F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"), F.max("new").alias("new"))
                    .filter("added > 0 OR removed > 0 OR new").collect())
-        after = self._write_months(new, [r[MONTH] for r in changes], details, bands, folder) if changes else {}
-        rows = [MonthChange(r[MONTH], r["added"], r["removed"], after[r[MONTH]]) for r in changes]
-        self._finish(load_id, rows, details, bands, bool(changed_types or changed_levels))
-        return [r for r in rows if r.added_rows or r.removed_rows]
-
-    def _write_months(self, new: DataFrame, months: list[dt.date | None], details: DataFrame, bands: DataFrame,
-                      folder: str) -> dict[dt.date | None, int]:
-        """Write the changed months' tests and fact rows; how many rows the fact has in each."""
-        known = self._read_months("tests", months)
-        tests = new if known is None else known.unionByName(new)
-        # A month is one file unless it is large.
-        tests.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{folder}/tests")
-        written = self.spark.read.parquet(f"{folder}/tests").withColumn(MONTH, F.col(MONTH).cast("date"))
-        (fact_rows(written, details, bands).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{folder}/fact"))
-        counts = self.spark.read.parquet(f"{folder}/fact").groupBy(F.col(MONTH).cast("date").alias(MONTH)).count()
-        return {r[MONTH]: r["count"] for r in counts.collect()}
-
-    def _finish(self, load_id: str, rows: list[tuple], details: DataFrame, bands: DataFrame, dimensions: bool) -> None:
-        """Make the load count; details and bands are stored again only when they changed."""
-        finished = self._finished()
-        if dimensions or not finished:
-            storage.append_report(details, f"{self.root}/loads/{load_id}/details")
-            storage.append_report(bands, f"{self.root}/loads/{load_id}/bands")
-        kept_in = load_id if dimensions or not finished else finished[-1]["dimensions_in"]
+        if changes:
+            known = self._read_months("tests", [r[MONTH] for r in changes], stored_as)
+            self._write_months(new if known is None else known.unionByName(new), f"{folder}/tests")
+            written = self.spark.read.schema(tests.schema).parquet(f"{folder}/tests")
+            self._write_months(fact_rows(written, *now), f"{folder}/fact")
+        rows_before = {m[MONTH]: m["rows_after"] for load in self._finished() for m in load["months"]}
+        rows = [MonthChange(r[MONTH], r["added"], r["removed"], rows_before.get(r[MONTH], 0) + r["added"] - r["removed"])
+                for r in changes]
         storage.append_rows(self.spark, [(load_id, storage.utc_now(), kept_in, rows)], LOADS, f"{self.root}/_loads")
+        self._loads.append({"load_id": load_id, "dimensions_in": kept_in, "months": [r._asdict() for r in rows]})
+        return [r for r in rows if r.added_rows or r.removed_rows]
 
-
-def _changed(old: DataFrame | None, new: DataFrame, key: str) -> list[str]:
-    """Keys whose rows a load added to; their number is bounded by the small table's."""
-    if old is None:
-        return []
-    return [r[0] for r in new_rows(new, old).select(key).distinct().collect()]
+    @staticmethod
+    def _write_months(rows: DataFrame, path: str) -> None:
+        """Write rows by exam month; a month is one file unless it is large."""
+        rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
 
 
 def load_quarters(store: FactStore, tables: dict[str, DataFrame], run_id: str, audit: storage.AuditLog) -> DataFrame:
