@@ -35,7 +35,7 @@ _QUOTED = rf"(?<=[\"'`])(?<={_SIGN}[\"'`])(?<={_NAMED}([\"'`]))(?!\1)[^\n]+?(?=(
 _BARE = (rf"(?<=[=:>\s\"'`])(?<={_SIGN}[\"'`]?)(?<={_NAMED}[\"'`]?)[^\s\"'`=:>]\S*?"
          r"(?=[,;.)\]}\"'`]{0,4}(?:\s|$)|[\"'`,][>,;)\]}\"'`]|&\w{1,40}=|</?\w)")
 _ADDRESS = r"://[^\s:/@]{0,64}:"
-_IN_ADDRESS = rf"(?<={_ADDRESS})[^\s@/]{{1,256}}(?=@)"
+_IN_ADDRESS = rf"(?<=:)(?<={_ADDRESS})[^\s@/]{{1,256}}(?=@)"
 CANDIDATE = rf"{_IN_ADDRESS}|{_QUOTED}|{_BARE}|[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}"
 # Stands before each candidate while a text is cut into pieces.
 MARK = "\x01"
