@@ -375,6 +375,34 @@ def workbook_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("entity", *STACKED_COLUMNS)
 
 
+def workbook_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value in every stored version of the uploaded workbook files."""
+    from gradeflow.plans import uploads
+    from gradeflow.sources import xlsx
+    from gradeflow.sources.tables import read_table
+    _, audit, run_id = _run(spark, "decoding")
+    return xlsx.cell_rows(uploads.decode_all(spark, read_table(spark, source_dir, "workbook_files"), run_id, audit))
+
+
+def upload_folder_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring Bronze in step with the upload folder's listings; the sheets it holds then."""
+    from gradeflow.plans import uploads
+    from gradeflow.sources.tables import read_table
+    folders, audit, run_id = _run(spark, "uploads")
+    files, manifest = (read_table(spark, source_dir, t) for t in ("workbook_files", "file_manifest"))
+    uploads.load_uploads(spark, files, manifest, folders, run_id, audit)
+    return uploads.held_sheets(spark, folders)
+
+
+def upload_to_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the upload folder's workbooks through all stages to a report card of their schools."""
+    from gradeflow.plans import uploads
+    from gradeflow.sources.tables import read_table
+    folders, audit, run_id = _run(spark, "uploads")
+    files, manifest = (read_table(spark, source_dir, t) for t in ("workbook_files", "file_manifest"))
+    return uploads.report_uploads(spark, files, manifest, folders, run_id, audit)
+
+
 def workbook_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per workbook and entity: rows delivered, rejected, repeated, kept, and failing a quality rule."""
     from gradeflow.operators import history
