@@ -48,16 +48,25 @@ def required_split(tables: dict[str, DataFrame], entities=ENTITIES) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def dealt_by_data(df: DataFrame) -> DataFrame:
+    """Rows shuffled so that equal data tuples lie together; grouping by all data columns needs no other shuffle.
+
+    Grouping rewrites fractional values (-0.0 is 0.0), so only the other columns count.
+    """
+    exact = [c for c, kind in df.dtypes if c not in LINEAGE and kind not in ("double", "float")]
+    return df.repartition(*exact) if exact else df
+
+
 def dedupe(df: DataFrame, copies: str | None = None) -> DataFrame:
     """Rows equal in all data columns count once, keeping the earliest arrival's lineage.
 
     Equality treats nulls as equal, keeps text exact and reads NaN as null.
     The earliest lineage is the least (loaded_at, source_file, sheet_name,
-    row_number). The aggregation combines map-side, so even a tuple delivered
-    millions of times leaves each task as one row; no single task ever holds
-    all of a hot tuple's rows.
+    row_number). Most tuples arrive once, so combining them before the shuffle
+    would only sort each file's rows in memory for nothing: rows are dealt out
+    first and grouped in the shuffle's partitions, whose size the session bounds.
     """
-    df = normalise_values(df)
+    df = dealt_by_data(normalise_values(df))
     keys = data_columns(df)
     earliest = F.min(F.struct("loaded_at", "source_file", "sheet_name", "row_number")).alias("_first")
     aggs = [earliest] + ([F.count(F.lit(1)).alias(copies)] if copies else [])

@@ -66,6 +66,23 @@ def test_dedupe_is_idempotent_and_keeps_earliest(spark, data):
     assert sum(r["copies"] for r in once.collect()) == len(data)
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def scored(spark):
+    rows = [("s1", 0.0, "a.xlsx", "Tests", 2, AT), ("s1", -0.0, "b.xlsx", "Tests", 2, AT), ("s1", 1.0, "a.xlsx", "Tests", 3, AT)]
+    return spark.createDataFrame(rows, SCHEMA.replace("student_name string", "standard_score double"))
+
+
+def test_dedupe_shuffles_once_and_sorts_nothing_before(spark):
+    once = cleaning.dedupe(scored(spark), copies="copies")
+    plan = plan_of(once)
+    assert plan.count("Exchange ") == 1 and "Sort" not in plan[plan.index("Exchange "):]
+    assert sorted((r["standard_score"], r["source_file"], r["copies"]) for r in once.collect()) == [
+        (0.0, "a.xlsx", 2), (1.0, "a.xlsx", 1)]
+
+
 def test_quarantine_union_casts_conflicting_types(spark):
     # Made-up rejected rows: score_min is numeric in one table and text in another.
     a = spark.createDataFrame([(None, 1.0, "f", "s", 2, AT)],
