@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.domain import LINEAGE, RESUMABLE_STAGES
 from gradeflow.functions.columns import flag, parse_day_first
-from gradeflow.operators.cleaning import data_columns, normalise_values
+from gradeflow.operators.cleaning import data_columns, dealt_by_data, normalise_values
 
 _DONE = ("SUCCESS", "SKIPPED")
 
@@ -89,7 +89,7 @@ def late_arrivals(tests: DataFrame, lateness_days: int = 30) -> DataFrame:
 
 def resent_rows(tests: DataFrame) -> DataFrame:
     """Data tuples delivered in two or more workbooks, with their copies and arrival span."""
-    rows = normalise_values(tests)
+    rows = dealt_by_data(normalise_values(tests))
     keys = data_columns(rows)
     per_file = (rows.groupBy(*keys, "source_file").agg(
         F.count_distinct(*[F.col(c) for c in LINEAGE if c != "source_file"]).alias("_copies"),

@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from gradeflow.operators import cleaning
+from gradeflow.operators import cleaning, history
 from gradeflow.operators.keys import with_dense_key
 
 AT = dt.datetime(2024, 1, 1)
@@ -83,6 +83,12 @@ def test_dedupe_shuffles_once_and_sorts_nothing_before(spark):
         (0.0, "a.xlsx", 2), (1.0, "a.xlsx", 1)]
 
 
+def test_resent_rows_shuffle_once(spark):
+    resent = history.resent_rows(scored(spark))
+    assert plan_of(resent).count("Exchange ") == 1
+    assert [(r["standard_score"], r["files"], r["copies"]) for r in resent.collect()] == [(0.0, 2, 2)]
+
+
 def test_quarantine_union_casts_conflicting_types(spark):
     # Made-up rejected rows: score_min is numeric in one table and text in another.
     a = spark.createDataFrame([(None, 1.0, "f", "s", 2, AT)],
