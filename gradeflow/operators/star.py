@@ -17,6 +17,8 @@ FACT_RESULT_COLUMNS = (
     "score", "student_id", "teacher_id", "school_id", "test_id", "grading_group", LEVEL_ID,
     "standard_score",
 )
+# What reports read: the fact without its surrogate keys.
+RESULT_COLUMNS = tuple(c for c in FACT_RESULT_COLUMNS if not c.endswith("_key"))
 
 
 def dimension(silver: DataFrame, entity: str, key: str) -> DataFrame:
@@ -84,16 +86,28 @@ def lookup_key(fact: DataFrame, dim: DataFrame, id_col: str, key: str, spread: s
     return fact.withColumn("_jk", left_key).join(keys, "_jk", "left").drop("_jk")
 
 
-def fact_results_with_lineage(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """fact_test_results columns plus the tests row's lineage, for quality rules.
+def result_rows(tests: DataFrame, details: DataFrame, bands: DataFrame) -> DataFrame:
+    """Silver tests as result rows: one per matching detail and band, at least one, without surrogate keys.
 
-    A workbook layout without exam dates or scores gives null ones.
+    Details and bands are small, so no test row is shuffled. A workbook layout
+    without exam dates or scores gives null ones.
     """
+    rows = with_dates_and_scores(tests)
+    return (rows.join(details.select("assessment_type"), "assessment_type", "left")
+            .join(bands.select(LEVEL_ID, "grading_group"), LEVEL_ID, "left"))
+
+
+def with_dates_and_scores(tests: DataFrame) -> DataFrame:
     absent = {c: F.lit(None).cast(kind) for c, kind in (("assessment_date", "string"), ("standard_score", "double"))
-              if c not in fact.columns}
-    f = (fact.withColumns(absent).withColumn("test_id", F.col("assessment_type"))
-         .withColumn("exam_date", parse_day_first("assessment_date"))
-         .withColumn("score", F.col("standard_score")))
+              if c not in tests.columns}
+    return (tests.withColumns(absent).withColumn("test_id", F.col("assessment_type"))
+            .withColumn("exam_date", parse_day_first("assessment_date"))
+            .withColumn("score", F.col("standard_score")))
+
+
+def fact_results_with_lineage(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """fact_test_results columns plus the tests row's lineage, for quality rules."""
+    f = with_dates_and_scores(fact)
     spread = "fact_test_key"
     f = lookup_key(f, dims["dim_student"], "student_id", "student_key", spread)
     f = lookup_key(f, dims["dim_teacher"], "teacher_id", "teacher_key", spread)

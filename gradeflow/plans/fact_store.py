@@ -30,11 +30,11 @@ from pyspark.sql.types import StructType
 from gradeflow.domain import LEVEL_ID
 from gradeflow.functions.columns import parse_day_first
 from gradeflow.operators.cleaning import data_columns, silver_entity
-from gradeflow.operators.star import FACT_RESULT_COLUMNS
+from gradeflow.operators.star import RESULT_COLUMNS as STORED_COLUMNS
+from gradeflow.operators.star import result_rows
 from gradeflow.plans import stages, storage
 from gradeflow.sources.tables import read_optional
 
-STORED_COLUMNS = tuple(c for c in FACT_RESULT_COLUMNS if not c.endswith("_key"))
 MONTH = "exam_month"
 STAGE = "fact_refresh"
 LOADS = ("load_id string, finished_at timestamp_ntz, dimensions_in string, "
@@ -60,11 +60,7 @@ class MonthChange(NamedTuple):
 
 def fact_rows(tests: DataFrame, details: DataFrame, bands: DataFrame) -> DataFrame:
     """The stored fact's rows of some Silver tests: one per matching detail and band, at least one."""
-    columns = {"exam_date": parse_day_first("assessment_date"), "score": F.col("standard_score"),
-               "test_id": F.col("assessment_type")}
-    return (tests.join(details.select("assessment_type"), "assessment_type", "left")
-            .join(bands.select(LEVEL_ID, "grading_group"), LEVEL_ID, "left").withColumns(columns)
-            .select(MONTH, *STORED_COLUMNS))
+    return result_rows(tests, details, bands).select(MONTH, *STORED_COLUMNS)
 
 
 def same_row(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> Column:

@@ -1,9 +1,10 @@
 """Silver and Gold from a folder of entity tables: planned lazily, or materialised once.
 
 ``layers`` plans everything from the raw tables on each call. ``gold_layers``
-writes Silver, and the star schema when something asks for it, once per input
-version into the session's shared checkpoint folder, so the reports that follow
-scan compact tables instead of deriving them again. An input version comes from
+writes Silver, the dimensions and the facts, each when something asks for it, once
+per input version into the session's shared checkpoint folder, so the reports that
+follow scan compact tables instead of deriving them again. Reports that need no
+surrogate keys read results that are stored without them. An input version comes from
 the listing of the tables' files, so a report on unchanged files reads no raw rows.
 Every build writes into a folder of its own and is published by one row after its
 last table, so two sessions that build at once do not disturb each other.
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from gradeflow.domain import DIMENSIONS, ENTITIES
 from gradeflow.operators import cleaning
 from gradeflow.operators.keys import with_dense_key
-from gradeflow.operators.star import (FACT_RESULT_COLUMNS, Star, build_star, dim_test, dimension,
-                                      enriched_tests, fact_results_with_lineage)
+from gradeflow.operators.star import (FACT_RESULT_COLUMNS, RESULT_COLUMNS, Star, build_star, dim_test, dimension,
+                                      enriched_tests, fact_results_with_lineage, result_rows)
 from gradeflow.plans import storage
 from gradeflow.sources.tables import read_entities, read_entity, read_optional, table_path
 
@@ -91,9 +92,14 @@ class StoredLayers:
                           lambda root: write_silver(self.spark, self.raw, root))
 
     @cached_property
-    def gold_root(self) -> str:
-        return build_once(self.spark, f"gold/{self.version}",
-                          lambda root: write_star(self.spark, self.silver, root, publishable=False))
+    def dimensions_root(self) -> str:
+        return build_once(self.spark, f"dimensions/{self.version}",
+                          lambda root: write_dimensions(self.spark, self.silver, root))
+
+    @cached_property
+    def facts_root(self) -> str:
+        return build_once(self.spark, f"facts/{self.version}",
+                          lambda root: write_facts(self.spark, self.silver, self.dims, root))
 
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
@@ -101,19 +107,31 @@ class StoredLayers:
 
     @cached_property
     def star(self) -> Star:
-        dims = {t: self.dim(t) for t in [t for _, t, _ in DIMENSIONS] + ["dim_test"]}
-        return Star(dims, self.fact_tests, self._read(f"{self.gold_root}/gold/fact_results_lineage"))
+        return Star(self.dims, self.fact_tests, self._read(f"{self.facts_root}/gold/fact_results_lineage"))
+
+    @cached_property
+    def results_root(self) -> str:
+        return build_once(self.spark, f"results/{self.version}", lambda root: write_results(self.silver, root))
+
+    @property
+    def results(self) -> DataFrame:
+        """The rows of fact_test_results without surrogate keys; written from Silver without a shuffle."""
+        return self._read(f"{self.results_root}/gold/results")
 
     @property
     def fact(self) -> DataFrame:
-        return self._read(f"{self.gold_root}/gold/fact_results_lineage").select(*FACT_RESULT_COLUMNS)
+        return self.star.fact_test_results
 
     @property
     def fact_tests(self) -> DataFrame:
-        return self._read(f"{self.gold_root}/gold/fact_tests")
+        return self._read(f"{self.facts_root}/gold/fact_tests")
+
+    @property
+    def dims(self) -> dict[str, DataFrame]:
+        return {t: self.dim(t) for t in [t for _, t, _ in DIMENSIONS] + ["dim_test"]}
 
     def dim(self, name: str) -> DataFrame:
-        return self._read(f"{self.gold_root}/gold/{name}")
+        return self._read(f"{self.dimensions_root}/gold/{name}")
 
 
 def code_version() -> str:
@@ -191,25 +209,39 @@ def write_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> d
     return out
 
 
-def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str,
-               publishable: bool = True) -> None:
-    """Write the dimensions and both facts under ``<root>/gold`` from Silver.
+def _put(df: DataFrame, root: str, name: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(f"{root}/gold/{name}")
+    return df.sparkSession.read.parquet(f"{root}/gold/{name}")
+
+
+def write_results(silver: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write the result rows without surrogate keys under ``<root>/gold``, and read them back."""
+    rows = result_rows(silver["tests"], silver["test_details"], silver["grading_groups"])
+    return _put(rows.select(*RESULT_COLUMNS), root, "results")
+
+
+def write_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write the five dimensions under ``<root>/gold`` and read them back."""
+    dims = {t: _put(dimension(silver[e], e, k), root, t) for e, t, k in DIMENSIONS}
+    return dims | {"dim_test": _put(dim_test(silver["test_details"]), root, "dim_test")}
+
+
+def write_facts(spark: SparkSession, silver: dict[str, DataFrame], dims: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write ``fact_tests`` and the results with their lineage under ``<root>/gold``; the latter, read back.
 
     Each step reads the previous step's files. Tests are joined to their details
-    once and stored, as numbering reads them twice. ``publishable`` also writes
-    ``fact_test_results`` in its published column layout.
+    once and stored, as numbering reads them twice.
     """
-    def put(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/gold/{name}")
-        return spark.read.parquet(f"{root}/gold/{name}")
-
-    dims = {t: put(dimension(silver[e], e, k), t) for e, t, k in DIMENSIONS}
-    dims["dim_test"] = put(dim_test(silver["test_details"]), "dim_test")
-    unkeyed = enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"]).checkpoint()
-    facts = put(with_dense_key(unkeyed, "fact_test_key"), "fact_tests")
-    results = put(fact_results_with_lineage(facts, dims), "fact_results_lineage")
-    if publishable:
-        put(results.select(*FACT_RESULT_COLUMNS), "fact_test_results")
+    unkeyed = _put(enriched_tests(silver["tests"], silver["test_details"], dims["dim_grading_group"]), root,
+                   "unnumbered_tests")
+    facts = _put(with_dense_key(unkeyed, "fact_test_key"), root, "fact_tests")
+    return _put(fact_results_with_lineage(facts, dims), root, "fact_results_lineage")
+
+
+def write_star(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> None:
+    """Write the dimensions and both facts under ``<root>/gold`` from Silver, as they are published."""
+    results = write_facts(spark, silver, write_dimensions(spark, silver, root), root)
+    _put(results.select(*FACT_RESULT_COLUMNS), root, "fact_test_results")
 
 
 def gold_layers(spark: SparkSession, source_dir: str) -> StoredLayers:
