@@ -48,12 +48,14 @@ def required_split(tables: dict[str, DataFrame], entities=ENTITIES) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def dealt_by_data(df: DataFrame) -> DataFrame:
-    """Rows shuffled so that equal data tuples lie together; grouping by all data columns needs no other shuffle.
+def dealt_by_data(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows shuffled so that equal data tuples lie together; grouping by all ``keys`` needs no other shuffle.
 
-    Grouping rewrites fractional values (-0.0 is 0.0), so only the other columns count.
+    They are the data columns if none are given. Grouping rewrites fractional
+    values (-0.0 is 0.0), so only the other columns count.
     """
-    exact = [c for c, kind in df.dtypes if c not in LINEAGE and kind not in ("double", "float")]
+    keys = data_columns(df) if keys is None else keys
+    exact = [c for c, kind in df.dtypes if c in keys and kind not in ("double", "float")]
     return df.repartition(*exact) if exact else df
 
 

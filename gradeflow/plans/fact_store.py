@@ -3,9 +3,10 @@
 A load may hold new tests, test details and grading bands, in any order. New tests
 add rows; new details or bands change rows of tests that arrived long ago. Both
 are worked out as differences, so a load joins only the tests it concerns and
-writes only the months whose rows it changes:
+writes only to the months whose rows it changes. A load of new tests adds files to
+them; one that changes known rows rewrites its months whole:
 
-``<root>/loads/<load>/fact/exam_month=...``   the months' rows after the load
+``<root>/loads/<load>/fact/exam_month=...``   the rows it added to the month, or all of the month's
 ``<root>/loads/<load>/tests/exam_month=...``  the distinct tests behind them
 ``<root>/loads/<load>/test_details``,
 ``<root>/loads/<load>/grading_groups``         all of these so far, if the load changed them
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from gradeflow.domain import LEVEL_ID
 from gradeflow.functions.columns import parse_day_first
-from gradeflow.operators.cleaning import data_columns, silver_entity
+from gradeflow.operators.cleaning import data_columns, dealt_by_data, normalise_values, silver_entity
 from gradeflow.operators.star import RESULT_COLUMNS as STORED_COLUMNS
 from gradeflow.operators.star import result_rows
 from gradeflow.plans import stages, storage
@@ -37,7 +38,7 @@ from gradeflow.sources.tables import read_optional
 
 MONTH = "exam_month"
 STAGE = "fact_refresh"
-LOADS = ("load_id string, finished_at timestamp_ntz, dimensions_in string, "
+LOADS = ("load_id string, finished_at timestamp_ntz, dimensions_in string, rewritten boolean, "
          "months array<struct<exam_month: date, added_rows: long, removed_rows: long, rows_after: long>>")
 # The small entities that fact rows depend on, and what they are joined by.
 KEYS = {"test_details": "assessment_type", "grading_groups": LEVEL_ID}
@@ -72,6 +73,15 @@ def new_rows(rows: DataFrame, known: DataFrame | None) -> DataFrame:
     return rows if known is None else rows.join(known, same_row(rows, known, rows.columns), "left_anti")
 
 
+def new_tests(tests: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Distinct rows that are not known yet, found with one shuffle of both tables."""
+    both = tests.withColumn("_known", F.lit(False))
+    if known is not None:
+        both = both.unionByName(known.withColumn("_known", F.lit(True)))
+    return (dealt_by_data(both, tests.columns).groupBy(*tests.columns).agg(F.max("_known").alias("_known"))
+            .filter("NOT _known").drop("_known"))
+
+
 class FactStore:
     """One stored fact; ``load`` merges a batch of raw entity rows, ``read`` gives the current rows.
 
@@ -93,10 +103,14 @@ class FactStore:
         return self._loads
 
     def _month_folders(self, part: str, months: Iterable[dt.date | None] | None = None) -> list[str]:
-        """Where the latest load that wrote each month left it; one folder per month."""
-        latest = {m[MONTH]: load["load_id"] for load in self._finished() for m in load["months"]}
-        wanted = latest if months is None else [m for m in set(months) if m in latest]
-        return [f"{self.root}/loads/{latest[m]}/{part}/{MONTH}={m or NO_MONTH}" for m in wanted]
+        """The months' folders: of the last load that rewrote each, and of those that added to it since."""
+        current: dict[dt.date | None, list[str]] = {}
+        for load in self._finished():
+            for m in (m[MONTH] for m in load["months"]):
+                earlier = [] if load["rewritten"] else current.get(m, [])
+                current[m] = [*earlier, f"{self.root}/loads/{load['load_id']}/{part}/{MONTH}={m or NO_MONTH}"]
+        wanted = current if months is None else [m for m in set(months) if m in current]
+        return [folder for m in wanted for folder in current[m]]
 
     def _read_months(self, part: str, months: Iterable[dt.date | None] | None = None,
                      schema: StructType | None = None) -> DataFrame | None:
@@ -154,35 +168,51 @@ class FactStore:
         now = [self.spark.read.parquet(f"{self.root}/loads/{kept_in}/{entity}") for entity in KEYS]
 
         month = F.trunc(parse_day_first("assessment_date"), "month").alias(MONTH)
-        months = {r[0] for r in batch["tests"].select(month).distinct().collect()}
-        tests = silver_entity(batch["tests"], "tests")
-        tests = tests.select(*data_columns(tests))
+        tests = normalise_values(batch["tests"].select(*data_columns(batch["tests"])))
         stored_as, tests = tests.schema, tests.select("*", month)
-        new = new_rows(tests, self._read_months("tests", months, stored_as)).checkpoint()
-
-        # Rows that the load can change: those of new tests, and of known ones whose details or bands changed.
-        difference = fact_rows(new, *now).withColumns({"_change": F.lit(1), "_new": F.lit(True)})
+        months = {r[0] for r in tests.select(MONTH).distinct().collect()}
+        new = new_tests(tests, self._read_months("tests", months, stored_as))
         known = self._read_months("tests", schema=stored_as) if any(changed.values()) else None
-        if known is not None:
+        if known is None:
+            changes = self._add(new, now, folder)
+        else:
             concerned = known.filter(reduce(Column.__or__, [F.col(key).isin(changed[e]) for e, key in KEYS.items()]))
             before = [dimensions[entity].old for entity in KEYS]
-            for change, rows in ((1, fact_rows(concerned, *now)), (-1, fact_rows(concerned, *before))):
-                difference = difference.unionByName(rows.withColumns({"_change": F.lit(change), "_new": F.lit(False)}))
+            changes = self._rewrite(new.checkpoint(), concerned, before, now, folder)
+        rows_before = {m[MONTH]: m["rows_after"] for load in self._finished() for m in load["months"]}
+        rows = [MonthChange(r[MONTH], r["added"], r["removed"], rows_before.get(r[MONTH], 0) + r["added"] - r["removed"])
+                for r in changes]
+        storage.append_rows(self.spark, [(load_id, storage.utc_now(), kept_in, known is not None, rows)], LOADS, f"{self.root}/_loads")
+        self._loads.append({"load_id": load_id, "dimensions_in": kept_in, "rewritten": known is not None,
+                            "months": [r._asdict() for r in rows]})
+        return [r for r in rows if r.added_rows or r.removed_rows]
+
+    def _add(self, new: DataFrame, now: list[DataFrame], folder: str) -> list:
+        """Store new tests and their fact rows beside the months' known ones; rows added per month."""
+        self._write_months(new, f"{folder}/tests")
+        rows = fact_rows(self.spark.read.schema(new.schema).parquet(f"{folder}/tests"), *now)
+        # Each file of tests holds one month, so the rows lie by month already.
+        rows.write.partitionBy(MONTH).parquet(f"{folder}/fact")
+        return (self.spark.read.schema(rows.schema).parquet(f"{folder}/fact").groupBy(MONTH)
+                .agg(F.count(F.lit(1)).alias("added"), F.lit(0).alias("removed")).collect())
+
+    def _rewrite(self, new: DataFrame, concerned: DataFrame, before: list[DataFrame], now: list[DataFrame],
+                 folder: str) -> list:
+        """Write the months anew whose rows change with new tests, or as known tests' details or bands do."""
+        difference = fact_rows(new, *now).withColumns({"_change": F.lit(1), "_new": F.lit(True)})
+        for change, rows in ((1, fact_rows(concerned, *now)), (-1, fact_rows(concerned, *before))):
+            difference = difference.unionByName(rows.withColumns({"_change": F.lit(change), "_new": F.lit(False)}))
         changes = (difference.groupBy(MONTH, *STORED_COLUMNS).agg(F.sum("_change").alias("n"), F.max("_new").alias("new"))
                    .groupBy(MONTH).agg(F.sum(F.greatest("n", F.lit(0))).alias("added"),
                                        F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"), F.max("new").alias("new"))
                    .filter("added > 0 OR removed > 0 OR new").collect())
         if changes:
+            stored_as = new.drop(MONTH).schema
             known = self._read_months("tests", [r[MONTH] for r in changes], stored_as)
             self._write_months(new if known is None else known.unionByName(new), f"{folder}/tests")
-            written = self.spark.read.schema(tests.schema).parquet(f"{folder}/tests")
+            written = self.spark.read.schema(new.schema).parquet(f"{folder}/tests")
             self._write_months(fact_rows(written, *now), f"{folder}/fact")
-        rows_before = {m[MONTH]: m["rows_after"] for load in self._finished() for m in load["months"]}
-        rows = [MonthChange(r[MONTH], r["added"], r["removed"], rows_before.get(r[MONTH], 0) + r["added"] - r["removed"])
-                for r in changes]
-        storage.append_rows(self.spark, [(load_id, storage.utc_now(), kept_in, rows)], LOADS, f"{self.root}/_loads")
-        self._loads.append({"load_id": load_id, "dimensions_in": kept_in, "months": [r._asdict() for r in rows]})
-        return [r for r in rows if r.added_rows or r.removed_rows]
+        return changes
 
     @staticmethod
     def _write_months(rows: DataFrame, path: str) -> None:
@@ -204,6 +234,13 @@ def load_quarters(store: FactStore, tables: dict[str, DataFrame], run_id: str, a
 def loads_by_quarter(tables: dict[str, DataFrame]) -> list[tuple[dt.date, dict[str, DataFrame]]]:
     """The tables' rows by the calendar quarter in which they arrived, in order of time."""
     quarter = F.date_trunc("quarter", "loaded_at").cast("date")
-    starts = reduce(DataFrame.union, [df.select(quarter.alias("q")) for df in tables.values()]).distinct().collect()
-    return [(start, {e: df.filter(quarter == F.lit(start)) for e, df in tables.items()})
-            for start in sorted(r["q"] for r in starts)]
+    starts = sorted(r["q"] for r in reduce(DataFrame.union, [df.select(quarter.alias("q")) for df in tables.values()])
+                    .distinct().collect())
+
+    def arrived(df: DataFrame, start: dt.date) -> DataFrame:
+        """A range of times, unlike a quarter, lets files skip the rows of other loads."""
+        kind = df.schema["loaded_at"].dataType
+        first, after = F.lit(start).cast(kind), F.add_months(F.lit(start), 3).cast(kind)
+        return df.filter((F.col("loaded_at") >= first) & (F.col("loaded_at") < after))
+
+    return [(start, {e: arrived(df, start) for e, df in tables.items()}) for start in starts]

@@ -77,6 +77,16 @@ def test_only_changed_months_are_written(spark):
     assert april.count() == 4 and all("exam_month=2023-04-01" in f for f in april.inputFiles())
 
 
+def test_new_tests_leave_a_months_known_files(spark):
+    kept = store(spark)
+    test = lambda student: (student, "t", "k", "A", "1", "3/4/2023", 50.0)
+    kept.load(batch_of(spark, [test("s1")], [("A", "Algebra")], [("1", "low")]))
+    first = set(kept.read().inputFiles())
+    assert [c[1:] for c in kept.load(batch_of(spark, [test("s1"), test("s2"), test("s2")]))] == [(1, 0, 2)]
+    assert first < set(kept.read().inputFiles())
+    assert sorted(r["student_id"] for r in kept.read().collect()) == ["s1", "s2"]
+
+
 class Stop(Exception):
     """Stands for a lost driver."""
 
