@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gradeflow.operators import cleaning, history
-from gradeflow.operators.keys import with_dense_key
+from gradeflow.operators.keys import with_dense_key, with_stored_place
 
 AT = dt.datetime(2024, 1, 1)
 SCHEMA = ("student_id string, student_name string, source_file string, sheet_name string, "
@@ -38,6 +38,14 @@ def test_dense_keys_with_buckets_smaller_than_rows(spark):
     assert keys == list(range(1, 301))
 
 
+def test_stored_rows_are_numbered_across_files(spark, tmp_path):
+    spark.range(0, 300, numPartitions=5).selectExpr("id % 7 AS a").filter("a <> 3").write.parquet(f"{tmp_path}/rows")
+    numbered = with_stored_place(spark.read.parquet(f"{tmp_path}/rows"), "k")
+    assert numbered.columns == ["a", "k"]
+    assert sorted(r["k"] for r in numbered.collect()) == list(range(1, 258))
+    assert "hashpartitioning(a" not in numbered._jdf.queryExecution().toString()
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows)
 def test_valid_plus_rejected_is_input(spark, data):

@@ -28,3 +28,21 @@ def test_reports_do_not_build_the_facts(spark, data_dir, monkeypatch, job):
     # Builds are kept by code version: under a new one nothing is there yet.
     monkeypatch.setattr(layers, "code_version", lambda: f"test-{job.__name__}")
     assert job(spark, os.path.join(data_dir, "sf0.01")).columns
+
+
+def test_checks_look_up_keys_for_failing_rows_only(spark, data_dir, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("the keys of all results were looked up")
+
+    monkeypatch.setattr(layers, "write_keyed_results", refuse)
+    monkeypatch.setattr(layers, "code_version", lambda: "test-checks")
+    failed = {r["dataset"]: r["failed_records"] for r in jobs.quality_checks(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    assert failed["fact_test_results"] > 0
+
+
+def test_repeated_ids_leave_tests_alone(spark, data_dir, monkeypatch):
+    stored, write = [], layers.write_silver
+    monkeypatch.setattr(layers, "write_silver", lambda s, raw, root: stored.extend(raw) or write(s, raw, root))
+    monkeypatch.setattr(layers, "code_version", lambda: "test-ids")
+    assert jobs.dq_unique(spark, os.path.join(data_dir, "sf0.001")).columns
+    assert sorted(stored) == ["grading_groups", "schools", "students", "test_details"]
