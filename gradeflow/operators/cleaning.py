@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gradeflow.domain import (DATA_COLUMNS, ENTITIES, LEVEL_ID, LEVEL_ID_ALT, LINEAGE,
                               NEEDED_COLUMNS, REQUIRED_COLUMN)
 from gradeflow.functions.columns import flag, nan_to_null
+from gradeflow.operators.dealing import dealt
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -48,27 +49,28 @@ def required_split(tables: dict[str, DataFrame], entities=ENTITIES) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def dealt_by_data(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def dealt_by_data(df: DataFrame, keys: list[str] | None = None, rows: int = 0) -> DataFrame:
     """Rows shuffled so that equal data tuples lie together; grouping by all ``keys`` needs no other shuffle.
 
     They are the data columns if none are given. Grouping rewrites fractional
-    values (-0.0 is 0.0), so only the other columns count.
+    values (-0.0 is 0.0), so only the other columns count. ``rows`` is the number of rows, if known.
     """
     keys = data_columns(df) if keys is None else keys
     exact = [c for c, kind in df.dtypes if c in keys and kind not in ("double", "float")]
-    return df.repartition(*exact) if exact else df
+    return dealt(df, *exact, rows=rows) if exact else df
 
 
-def dedupe(df: DataFrame, copies: str | None = None) -> DataFrame:
+def dedupe(df: DataFrame, copies: str | None = None, rows: int = 0) -> DataFrame:
     """Rows equal in all data columns count once, keeping the earliest arrival's lineage.
 
     Equality treats nulls as equal, keeps text exact and reads NaN as null.
     The earliest lineage is the least (loaded_at, source_file, sheet_name,
     row_number). Most tuples arrive once, so combining them before the shuffle
     would only sort each file's rows in memory for nothing: rows are dealt out
-    first and grouped in the shuffle's partitions, whose size the session bounds.
+    first and grouped in the shuffle's partitions. With ``rows``, the number of
+    rows, there are enough of them for each to fit in memory.
     """
-    df = dealt_by_data(normalise_values(df))
+    df = dealt_by_data(normalise_values(df), rows=rows)
     keys = data_columns(df)
     earliest = F.min(F.struct("loaded_at", "source_file", "sheet_name", "row_number")).alias("_first")
     aggs = [earliest] + ([F.count(F.lit(1)).alias(copies)] if copies else [])
@@ -77,10 +79,10 @@ def dedupe(df: DataFrame, copies: str | None = None) -> DataFrame:
                       *([copies] if copies else []))
 
 
-def silver_entity(df: DataFrame, entity: str) -> DataFrame:
-    """Silver rows of one entity: required id present, repeats removed."""
+def silver_entity(df: DataFrame, entity: str, rows: int = 0) -> DataFrame:
+    """Silver rows of one entity: required id present, repeats removed. ``rows``: how many ``df`` has, if known."""
     valid, _ = split_valid_invalid(df, REQUIRED_COLUMN[entity])
-    return dedupe(valid)
+    return dedupe(valid, rows=rows)
 
 
 def rejected_rows(tables: dict[str, DataFrame], entities=ENTITIES) -> dict[str, DataFrame]:

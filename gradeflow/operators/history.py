@@ -89,7 +89,7 @@ def late_arrivals(tests: DataFrame, lateness_days: int = 30) -> DataFrame:
 
 def resent_rows(tests: DataFrame) -> DataFrame:
     """Data tuples delivered in two or more workbooks, with their copies and arrival span."""
-    rows = dealt_by_data(normalise_values(tests))
+    rows = dealt_by_data(normalise_values(tests), rows=tests.count())
     keys = data_columns(rows)
     per_file = (rows.groupBy(*keys, "source_file").agg(
         F.count_distinct(*[F.col(c) for c in LINEAGE if c != "source_file"]).alias("_copies"),

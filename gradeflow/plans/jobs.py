@@ -163,7 +163,8 @@ def required_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct test data tuples with the earliest arrival's lineage and copy count."""
-    return cleaning.dedupe(read_entity(spark, source_dir, "tests"), copies="copies")
+    tests = read_entity(spark, source_dir, "tests")
+    return cleaning.dedupe(tests, copies="copies", rows=tests.count())
 
 
 def schema_guard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +198,8 @@ def dq_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_valid_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assessment date texts that are missing, unparseable or in the future."""
-    tests = cleaning.silver_entity(read_entity(spark, source_dir, "tests"), "tests")
+    raw = read_entity(spark, source_dir, "tests")
+    tests = cleaning.silver_entity(raw, "tests", raw.count())
     return quality.invalid_dates(tests, as_of=DEFAULT_AS_OF)
 
 
@@ -626,7 +628,8 @@ def pass_risk_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 def at_risk_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was known of each student at half-yearly cutoffs, and whether they failed afterwards."""
     from gradeflow.operators import training_set
-    return training_set.at_risk_training_set(cleaning.dedupe(read_entity(spark, source_dir, "tests")))
+    tests = read_entity(spark, source_dir, "tests")
+    return training_set.at_risk_training_set(cleaning.dedupe(tests, rows=tests.count()))
 
 
 def test_difficulty_irt(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -239,7 +239,7 @@ def write_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> d
     out = {}
     for e, df in raw.items():
         path = f"{root}/silver/{e}"
-        cleaning.silver_entity(df, e).select(*cleaning.entity_columns(e, df)) \
+        cleaning.silver_entity(df, e, df.count()).select(*cleaning.entity_columns(e, df)) \
             .write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         out[e] = spark.read.parquet(path)
     return out

@@ -159,7 +159,7 @@ def silver_stage(spark: SparkSession, raw: dict[str, DataFrame], folders: Folder
         stats = {r["entity"]: (r["input_rows"], r["rejected_rows"]) for r in stats_df.collect()}
         for entity in ENTITIES:
             df = raw[entity]
-            silver = cleaning.silver_entity(df, entity)
+            silver = cleaning.silver_entity(df, entity, stats[entity][0])
             storage.overwrite(silver.select(*cleaning.entity_columns(entity, silver)),
                               folders.silver(entity))
         kept_parts = [spark.read.parquet(folders.silver(e)).select(F.lit(e).alias("entity"))

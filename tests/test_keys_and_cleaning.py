@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gradeflow.operators import cleaning, history
+from gradeflow.operators.dealing import TASK_ROWS
 from gradeflow.operators.keys import with_dense_key, with_stored_place
 
 AT = dt.datetime(2024, 1, 1)
@@ -107,3 +108,10 @@ def test_quarantine_union_casts_conflicting_types(spark):
                                     entities=("grading_groups", "students"))
     assert dict(out.dtypes)["score_min"] == "string"
     assert out.count() == 2
+
+
+def test_many_rows_are_deduplicated_by_many_tasks(spark):
+    df = frame(spark, [("s1", "Ada", "a.xlsx", 2), ("s1", "Ada", "b.xlsx", 3), ("s2", "Bo", "a.xlsx", 4)])
+    once = cleaning.dedupe(df, rows=30 * TASK_ROWS)
+    assert once.rdd.getNumPartitions() == 30
+    assert sorted((r["student_id"], r["source_file"]) for r in once.collect()) == [("s1", "a.xlsx"), ("s2", "a.xlsx")]
