@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeflow.operators.dealing import dealt
+
 # Rows of one key that a task sorts; a key with more of them is spread over several.
 SLOT_ROWS = 1_000_000
 
@@ -38,7 +40,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, valid_fr
     right = (versions.join(F.broadcast(hot), key, "left")
              .select(key, F.explode(F.sequence(F.lit(0), slots - 1)).alias("_slot"), F.col(valid_from).alias("_time"),
                      F.struct(*added).alias("_version")))
-    merged = left.unionByName(right, allowMissingColumns=True)
+    merged = dealt(left.unionByName(right, allowMissingColumns=True), key, "_slot", rows=rows.count())
     # At equal times rows come before versions, but after those without a beginning.
     in_time = Window.partitionBy(key, "_slot").orderBy(F.col("_time").asc_nulls_first(), F.col("_row").isNull(), "_version")
     joined = (merged.withColumn("_valid", F.last("_version", ignorenulls=True).over(in_time))

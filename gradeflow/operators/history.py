@@ -143,19 +143,18 @@ def student_table(state: tuple[DataFrame, DataFrame]) -> DataFrame:
         F.coalesce("name_versions", F.lit(0)).cast("long").alias("name_versions")))
 
 
-def tests_batch_state(batch: DataFrame) -> DataFrame:
-    """A batch of test rows as per-tuple arrival counts."""
-    rows = normalise_values(batch)
-    keys = [c for c in data_columns(rows)]
-    return rows.groupBy(*keys).agg(F.min("loaded_at").alias("first_loaded_at"),
+def tests_batch_state(batch: DataFrame, rows: int = 0) -> DataFrame:
+    """A batch of test rows as per-tuple arrival counts. ``rows``: how many there are, if known."""
+    dealt = dealt_by_data(normalise_values(batch), rows=rows)
+    return dealt.groupBy(*data_columns(dealt)).agg(F.min("loaded_at").alias("first_loaded_at"),
                                    F.max("loaded_at").alias("last_loaded_at"),
                                    F.count(F.lit(1)).alias("copies"))
 
 
 def combine_arrivals(states: DataFrame) -> DataFrame:
-    """Merge per-batch arrival counts of test tuples into one row per tuple."""
+    """Merge per-batch arrival counts of test tuples into one row per tuple; null counts add nothing."""
     keys = [c for c in states.columns if c not in ("first_loaded_at", "last_loaded_at", "copies")]
-    return states.groupBy(*keys).agg(
+    return dealt_by_data(states, keys, states.count()).groupBy(*keys).agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"), F.sum("copies").alias("copies"))
 

@@ -9,11 +9,16 @@ folder, and iterate until convergence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.domain import PASS_MARK
 from gradeflow.operators.components import connected_components
+from gradeflow.operators.dealing import dealt
 
 
 # Sketches --------------------------------------------------------------------
@@ -76,6 +81,27 @@ def school_components(teachers: DataFrame) -> DataFrame:
 
 # Item response ---------------------------------------------------------------
 
+def best_abilities(student: np.ndarray, difficulty: np.ndarray, n: np.ndarray, k: np.ndarray, students: int,
+                   precision: float) -> np.ndarray:
+    """The ability of each student that fits ``k`` passes in ``n`` attempts best, by Newton steps of at most two units."""
+    theta = np.zeros(students)
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(difficulty - theta[student]))
+        slope = np.bincount(student, k - n * p, students) - theta * precision
+        step = np.clip(slope / (np.bincount(student, n * p * (1.0 - p), students) + precision), -2.0, 2.0)
+        theta += step
+        if np.abs(step).max(initial=0.0) < 1e-6:
+            break
+    return theta
+
+
+def _responses(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Of each response in a batch of students: the student's place, the test, attempts and passes."""
+    lists = [batch.column(c) for c in ("tests", "n", "k")]
+    student = np.repeat(np.arange(batch.num_rows), np.diff(lists[0].offsets.to_numpy()))
+    return student, *[a.flatten().to_numpy() for a in lists]
+
+
 def rasch_fit(fact: DataFrame, prior_sd: float = 2.0, tolerance: float = 1e-3,
               pass_mark: float = PASS_MARK, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Jointly estimate test difficulty and student ability from pass/fail results.
@@ -85,58 +111,61 @@ def rasch_fit(fact: DataFrame, prior_sd: float = 2.0, tolerance: float = 1e-3,
     and all-fail students and tests finite, and difficulties are centred on
     zero after every round, which fixes the scale's origin and removes the
     slowly converging common shift. Responses are first reduced to
-    (student, test, attempts, passes). Steps are held to two units, so that an
-    estimate cannot overshoot, and repeated until none moves by more than
-    ``tolerance``; an error says if that takes over ``max_rounds`` rounds.
-    Returns (tests, students).
+    (student, test, attempts, passes) and stored with one row per student, so a
+    round reads them once and shuffles only sums per test. Steps are held to two
+    units, so that an estimate cannot overshoot, and repeated until no difficulty
+    moves by more than ``tolerance``; an error says if that takes over
+    ``max_rounds`` rounds. There are few tests: their difficulties are held as one
+    vector, like a model's coefficients. Returns (tests, students).
     """
-    def step(slope: F.Column, curve: F.Column) -> F.Column:
-        return F.greatest(F.lit(-2.0), F.least(F.lit(2.0), slope / curve))
-
-    pairs = (fact.filter(F.col("student_id").isNotNull() & F.col("test_id").isNotNull()
-                         & F.col("score").isNotNull())
-             .groupBy("student_id", "test_id").agg(
-                 F.count(F.lit(1)).alias("n"),
-                 F.count_if(F.col("score") >= F.lit(pass_mark)).alias("k"))
-             .checkpoint())
+    passed = F.count_if(F.col("score") >= F.lit(pass_mark)).cast("int").alias("k")
+    attempts = F.count(F.lit(1)).cast("int").alias("n")
+    known = fact.filter(F.col("student_id").isNotNull() & F.col("test_id").isNotNull() & F.col("score").isNotNull())
+    tests = known.groupBy("test_id").agg(attempts, passed).orderBy("test_id").collect()
+    session = fact.sparkSession
+    places = session.createDataFrame([(r["test_id"], i) for i, r in enumerate(tests)], "test_id string, test int")
+    rows = known.join(F.broadcast(places), "test_id").select("student_id", "test", "score")
+    people = (dealt(rows, "student_id", rows=fact.count()).groupBy("student_id", "test").agg(attempts, passed)
+              .groupBy("student_id").agg(F.collect_list("test").alias("tests"), F.collect_list("n").alias("n"),
+                                         F.collect_list("k").alias("k")).checkpoint())
     precision = 1.0 / (prior_sd * prior_sd)
-    theta = pairs.select("student_id").distinct().withColumn("theta", F.lit(0.0)).checkpoint()
-    b = pairs.select("test_id").distinct().withColumn("b", F.lit(0.0)).checkpoint()
-
-    def newton(resp: DataFrame, key: str) -> DataFrame:
-        p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
-        return resp.withColumn("_p", p).groupBy(key).agg(
-            F.sum(F.col("k") - F.col("n") * F.col("_p")).alias("g"),
-            F.sum(F.col("n") * F.col("_p") * (1 - F.col("_p"))).alias("h"))
-
-    for _ in range(max_rounds):
-        step_t = newton(pairs.join(theta, "student_id").join(b, "test_id"), "student_id")
-        new_theta = theta.join(step_t, "student_id").select(
-            "student_id", "theta",
-            (F.col("theta") + step(F.col("g") - F.col("theta") * precision, F.col("h") + precision))
-            .alias("_new"))
-        new_theta = new_theta.checkpoint()
-        step_b = newton(pairs.join(new_theta.select("student_id", F.col("_new").alias("theta")),
-                                   "student_id").join(b, "test_id"), "test_id")
-        new_b = b.join(step_b, "test_id").select(
-            "test_id", "b",
-            (F.col("b") + step(-F.col("g") - F.col("b") * precision, F.col("h") + precision))
-            .alias("_new")).checkpoint()
-        shift = new_b.agg(F.avg("_new")).first()[0] or 0.0
-        moved = (new_theta.select(F.abs(F.col("_new") - shift - F.col("theta")).alias("d"))
-                 .unionByName(new_b.select(F.abs(F.col("_new") - shift - F.col("b")).alias("d")))
-                 .agg(F.max("d")).first()[0])
-        theta = new_theta.select("student_id", (F.col("_new") - shift).alias("theta"))
-        b = new_b.select("test_id", (F.col("_new") - shift).alias("b"))
-        if moved is None or moved < tolerance:
+
+    def slopes(b: np.ndarray) -> DataFrame:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            g, h = np.zeros(len(b)), np.zeros(len(b))
+            for batch in batches:
+                student, test, n, k = _responses(batch)
+                theta = best_abilities(student, b[test], n, k, batch.num_rows, precision)
+                p = 1.0 / (1.0 + np.exp(b[test] - theta[student]))
+                g += np.bincount(test, k - n * p, len(b))
+                h += np.bincount(test, n * p * (1.0 - p), len(b))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(b), dtype="int32")), pa.array(g), pa.array(h)],
+                                             ["test", "g", "h"])
+        sums = people.select("tests", "n", "k").mapInArrow(of_task, "test int, g double, h double")
+        return sums.groupBy("test").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).orderBy("test")
+
+    b, shift = np.zeros(len(tests)), 0.0
+    for _ in range(max_rounds if tests else 0):
+        g, h = np.array([(r["g"], r["h"]) for r in slopes(b).collect()]).T
+        new = b + np.clip((-g - b * precision) / (h + precision), -2.0, 2.0)
+        shift = new.mean()
+        moved, b = np.abs(new - shift - b).max(), new - shift
+        if moved < tolerance:
             break
     else:
-        raise RuntimeError(f"no convergence in {max_rounds} rounds: an estimate still moves by {moved:.3g}")
-    tests = b.join(pairs.groupBy("test_id").agg(F.sum("n").alias("results"),
-                                                F.sum("k").alias("passes")), "test_id")
-    tests = tests.select("test_id", F.col("b").alias("difficulty"), "results",
-                         (F.col("passes") / F.col("results")).alias("pass_rate"))
-    return tests, theta.select("student_id", F.col("theta").alias("ability"))
+        if tests:
+            raise RuntimeError(f"no convergence in {max_rounds} rounds: an estimate still moves by {moved:.3g}")
+
+    def abilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            student, test, n, k = _responses(batch)
+            theta = best_abilities(student, b[test], n, k, batch.num_rows, precision) - shift
+            yield pa.RecordBatch.from_arrays([batch.column("student_id"), pa.array(theta)], ["student_id", "ability"])
+
+    difficulties = session.createDataFrame(
+        [(r["test_id"], float(d), r["n"], r["k"] / r["n"]) for r, d in zip(tests, b, strict=True)],
+        "test_id string, difficulty double, results long, pass_rate double")
+    return difficulties, people.mapInArrow(abilities, "student_id string, ability double")
 
 
 # Pass-risk model -------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.domain import PASS_MARK
 from gradeflow.functions.columns import flag, pass_rate, round2
+from gradeflow.operators.dealing import dealt
 
 
 def _partials(fact: DataFrame, key: str) -> DataFrame:
@@ -175,7 +176,9 @@ def student_progress(fact: DataFrame, as_of) -> DataFrame:
     rows = fact.filter(F.col("student_id").isNotNull() & F.col("score").isNotNull()
                        & F.col("exam_date").isNotNull()
                        & (F.col("exam_date") <= F.lit(str(as_of)).cast("date")))
-    daily = rows.groupBy("student_id", "exam_date").agg(F.avg("score").alias("_mean"))
+    # Few students have two results on a day: averaging before the shuffle would save nothing.
+    by_student = dealt(rows.select("student_id", "exam_date", "score"), "student_id", rows=fact.count())
+    daily = by_student.groupBy("student_id", "exam_date").agg(F.avg("score").alias("_mean"))
     per = daily.groupBy("student_id").agg(
         F.min("exam_date").alias("first_date"), F.max("exam_date").alias("last_date"),
         F.min_by("_mean", "exam_date").alias("_first"), F.max_by("_mean", "exam_date").alias("_last"),

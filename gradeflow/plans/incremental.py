@@ -117,11 +117,11 @@ class TestsAppender:
         if until is not None:
             rows = rows.filter(F.col("loaded_at") <= F.lit(until))
         rows = normalise_values(rows)
-        top = rows.agg(F.max("loaded_at")).first()[0]
+        top, size = rows.agg(F.max("loaded_at"), F.count(F.lit(1))).first()
         if top is None:
             return 0
         load_id = uuid.uuid4().hex
-        batch = self._write(history.tests_batch_state(rows), "arrivals", load_id)
+        batch = self._write(history.tests_batch_state(rows, size), "arrivals", load_id)
         keys = data_columns(rows)
         new = batch.select(*keys)
         known = self._read("silver")
@@ -138,11 +138,9 @@ class TestsAppender:
 
     def table(self) -> DataFrame:
         """One row per distinct tuple with first and last arrival and its copies."""
-        silver = self._read("silver")
-        keys = silver.columns
-        agg = history.combine_arrivals(self._read("arrivals"))
-        return silver.join(agg, _null_safe_cond(silver, agg, keys)).select(
-            *[silver[k] for k in keys], "first_loaded_at", "last_loaded_at", "copies")
+        # Silver's rows meet their arrivals in one grouping, which needs one shuffle and no sort.
+        silver, arrivals = self._read("silver"), self._read("arrivals")
+        return history.combine_arrivals(silver.unionByName(arrivals, allowMissingColumns=True))
 
 
 def _null_safe_cond(left: DataFrame, right: DataFrame, keys):

@@ -31,22 +31,25 @@ def follow_student(key: tuple[str], batches: Iterator[pd.DataFrame], state: Grou
     """Go on with a student's run of fails over newly arrived results."""
     counted, alerts, run, times, scores = state.get if state.exists else ([], 0, 0, [], [])
     counted, times, scores, raised = set(counted), list(times), list(scores), []
-    for row in pd.concat(batches).sort_values(ARRIVAL).itertuples():
-        if row.mark in counted:
+    # Students have few results each: plain tuples take less time than a data frame's own sorting.
+    rows = [row for batch in batches for row in zip(*[batch[c] for c in [*ARRIVAL, "mark", "score"]], strict=True)]
+    for loaded_at, *_, mark, score in sorted(rows, key=lambda row: row[:len(ARRIVAL)]):
+        if mark in counted:
             continue
-        counted.add(row.mark)
-        if row.score >= PASS_MARK:
+        counted.add(mark)
+        if score >= PASS_MARK:
             run, times, scores = 0, [], []
             continue
         run += 1
         if run <= FAILS:
-            times.append(row.loaded_at)
-            scores.append(row.score)
+            times.append(loaded_at)
+            scores.append(score)
         if run == FAILS:
             alerts += 1
             raised.append((*key, alerts, times[0], times[-1], sum(scores) / FAILS))
     state.update((sorted(counted), alerts, run, times, scores))
-    yield pd.DataFrame(raised, columns=[field.split()[0] for field in ALERT.split(", ")])
+    if raised:
+        yield pd.DataFrame(raised, columns=[field.split()[0] for field in ALERT.split(", ")])
 
 
 def raise_fail_alerts(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> None:

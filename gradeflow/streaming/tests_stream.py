@@ -1,8 +1,8 @@
 """Test rows read as a stream.
 
 Rows are identified by their lineage (workbook, sheet, row, arrival time); a row
-delivered twice counts once, however long after the first time. The identities
-of accepted rows are stored by arrival month, and each micro-batch is compared with
+delivered twice counts once, however long after the first time. Accepted rows
+are stored by arrival month, and each micro-batch is compared with
 the months its own rows arrived in, so what a batch reads does not grow with the
 stream's age. Everything is written into folders named by the micro-batch and
 overwritten on replay, so a restart from the checkpoint neither loses nor repeats
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gradeflow.domain import DEFAULT_AS_OF, LEVEL_ID, LINEAGE
 from gradeflow.functions.columns import as_of_date, flag, parse_day_first, round2
 from gradeflow.operators.cleaning import silver_entity
+from gradeflow.operators.dealing import dealt
 from gradeflow.operators.quality import level_bands, score_failure
 from gradeflow.sources.tables import read_entity, read_optional, table_path
 
@@ -43,19 +44,19 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 
 def new_rows(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """The batch's rows that no earlier batch had, each once; stores their identities."""
+    """The batch's rows that no earlier batch had, each once; stores them and reads them back."""
     session, path = batch.sparkSession, f"{root}/accepted"
     month = F.trunc(F.to_date("loaded_at"), "month").alias("arrival_month")
-    rows = batch.dropDuplicates(list(LINEAGE))
+    rows = dealt(batch, *LINEAGE, rows=batch.count()).dropDuplicates(list(LINEAGE))
     accepted = read_optional(session, path)
     if accepted is not None:
         months = batch.select(month).distinct()
         known = accepted.filter(F.col("batch_id") < batch_id).join(months, "arrival_month", "left_semi")
         rows = rows.join(known.select(*LINEAGE), list(LINEAGE), "left_anti")
     # Small months share a task, large ones are split.
-    (rows.select(*LINEAGE, month).hint("rebalance", "arrival_month").write.mode("overwrite")
+    (rows.select("*", month).hint("rebalance", "arrival_month").write.mode("overwrite")
      .partitionBy("arrival_month").parquet(_batch_dir(path, batch_id)))
-    return rows
+    return session.read.schema(rows.schema).parquet(_batch_dir(path, batch_id)).select(*rows.columns)
 
 
 def _run(stream: DataFrame, root: str, write: Callable[[DataFrame, int], None]) -> None:
