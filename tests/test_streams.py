@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.domain import LINEAGE
 from gradeflow.sources.tables import read_entity
-from gradeflow.streaming import tests_stream
+from gradeflow.streaming import fail_alerts, tests_stream
 from tests.conftest import as_bag
 
 
@@ -96,3 +96,20 @@ def test_exam_day_after_its_arrival_makes_no_others_late(spark):
     files = [[("5/3/2024", dt.datetime(2024, 3, 6, 9)), ("5/6/2024", dt.datetime(2024, 3, 6, 9))],
              [("10/3/2024", dt.datetime(2024, 3, 11, 9)), ("1/1/2024", dt.datetime(2024, 3, 11, 9))]]
     assert exam_days(spark, files) == {dt.date(2024, 3, 5): 1, dt.date(2024, 6, 5): 1, dt.date(2024, 3, 10): 1}
+
+
+def test_fail_alerts_keep_state_by_group_of_students(spark, monkeypatch):
+    monkeypatch.setattr(fail_alerts, "GROUPS", 2)
+    source, out = scratch(), scratch()
+    cols = "student_id string, standard_score double, source_file string, sheet_name string, row_number long, loaded_at timestamp_ntz"
+    # Made-up results: the first ten students fail a third time in the second file, which also sends one result again.
+    first = [(f"s{n}", 40.0 + k, "a.xlsx", "tests", 2 * n + k, dt.datetime(2024, 1, 1 + k)) for n in range(20) for k in range(2)]
+    second = [(f"s{n}", 42.0, "b.xlsx", "tests", n, dt.datetime(2024, 2, 1)) for n in range(10)]
+    for rows in (first, [*second, ("s15", 40.0, "b.xlsx", "tests", 99, dt.datetime(2024, 2, 1))]):
+        spark.createDataFrame(rows, cols).coalesce(1).write.mode("append").parquet(f"{source}/tests.parquet")
+        fail_alerts.raise_fail_alerts(spark, source, out)
+    alerts = fail_alerts.raised_alerts(spark, out).collect()
+    assert sorted(r["student_id"] for r in alerts) == [f"s{n}" for n in range(10)]
+    assert {(r["alert_no"], r["first_failed_at"], r["alerted_at"], r["avg_score"]) for r in alerts} == {
+        (1, dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), 41.0)}
+    assert spark.read.format("statestore").load(f"{out}/_checkpoint").count() == 2
