@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from gradeflow.operators import dealing, insights, reports
+from gradeflow.operators import dealing, insights, reports, star
 from gradeflow.operators.asof import as_of_join
 from gradeflow.plans import incremental
 from gradeflow.streaming import fail_alerts, tests_stream
@@ -38,6 +38,19 @@ def test_as_of_join_of_many_rows(spark, small_tasks):
     assert [r["k"] for r in joined.filter("value = 'v'").collect()] == ["k3"]
 
 
+def test_keys_are_looked_up_by_many_tasks(spark, small_tasks):
+    fact = spark.createDataFrame([(f"s{n}" if n else None, n) for n in range(20)], "student_id string, place int")
+    dim = spark.createDataFrame([("s3", 7), ("s3", 5)], "student_id string, student_key int")
+    # As with students too many for a broadcast.
+    keyed = star.lookup_key(fact, dim, "student_id", "student_key", "place", 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert keyed.rdd.getNumPartitions() >= 20
+        assert {r["place"]: r["student_key"] for r in keyed.collect()} == {n: 5 if n == 3 else None for n in range(20)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_appended_tests_are_grouped_by_many_tasks(spark, small_tasks, results, tmp_path):
     appender = incremental.TestsAppender(spark, str(tmp_path))
     assert appender.load(results) == 20
